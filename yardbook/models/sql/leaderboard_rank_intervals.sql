@@ -1,0 +1,25 @@
+-- uses: clean_results
+WITH players AS (
+    SELECT season, player_id, count(*) AS played, count(sg_total) AS n, avg(sg_total) AS a,
+           var_pop(sg_total) * n AS squares
+    FROM clean_results
+    GROUP BY season, player_id
+    HAVING n > 0
+), seasons AS (
+    SELECT season, coalesce(sum(squares) / nullif(sum(n - 1), 0), 0) AS luck
+    FROM players
+    GROUP BY season
+), regulars AS (
+    SELECT season, player_id, n AS measured_starts, round(a, 9) AS avg_sg_total,
+           round(a - 1.39 * sqrt(luck / n), 9) AS avg_low,
+           round(a + 1.39 * sqrt(luck / n), 9) AS avg_high
+    FROM players JOIN seasons USING (season)
+    WHERE played >= 10
+)
+SELECT own.*,
+       (1 + count(*) FILTER (other.avg_sg_total > own.avg_sg_total))::INTEGER AS board_rank,
+       (1 + count(*) FILTER (other.avg_low > own.avg_high))::INTEGER AS best_rank,
+       (count(*) FILTER (other.avg_high >= own.avg_low))::INTEGER AS worst_rank
+FROM regulars own JOIN regulars other ON other.season = own.season
+WHERE own.player_id IS NOT NULL
+GROUP BY ALL
