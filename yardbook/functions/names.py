@@ -12,6 +12,9 @@ _PLAIN_LETTERS = {
     if letter.islower() and len(decomposed := unicodedata.normalize("NFD", letter)) > 1
 }
 
+# Accents that are written as a mark after their letter.
+_ACCENTS = r"[\u0300-\u036f]"
+
 # Shorter words, such as East and West or region codes, are told apart by a single letter.
 _SHORTEST_MISSPELT_WORD = 5
 
@@ -19,7 +22,7 @@ _SHORTEST_MISSPELT_WORD = 5
 def plain_name(name: Column) -> Column:
     """A name's words in lower case, without accents, punctuation or odd white space."""
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
-    letters = F.regexp_replace(F.translate(F.lower(name), accented, plain), "[̀-ͯ]", "")
+    letters = F.regexp_replace(F.translate(F.lower(name), accented, plain), _ACCENTS, "")
     return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

@@ -22,12 +22,15 @@ def clean(results: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
     """Keep the results that can be trusted, and add the numeric ``finish_position``.
 
     Nothing tells which row of a repeated tournament and player is right, so all of them go. That
-    is decided before the season cut: a twin in an early season discredits a row too. ``pos`` goes
-    because it often contradicts ``finish``.
+    is decided before the season cut: a twin in an early season discredits a row too.
     """
+    return tidy(drop_repeated_keys(results, RESULT_KEY), first_season)
+
+
+def tidy(results: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
+    """The cleaning rules that judge each row alone. ``pos`` often contradicts ``finish``."""
     return (
-        drop_repeated_keys(results, RESULT_KEY)
-        .where(is_reported(first_season))
+        results.where(is_reported(first_season))
         .drop("pos", *FILLER_COLUMNS)
         .withColumn("finish_position", finish_position(F.col("finish")))
     )

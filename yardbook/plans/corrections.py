@@ -48,9 +48,9 @@ def apply_feed(results: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def store_results(results: DataFrame, location: str) -> SeasonTable:
-    """Start a results table that remembers which message, if any, each row came from."""
+    """Open or start a results table that remembers which message, if any, each row came from."""
     envelope = {name: F.lit(None).cast(kind) for name, kind in ENVELOPE_COLUMNS.items()}
-    return SeasonTable.create(results.drop(*FILLER_COLUMNS).withColumns(envelope), location)
+    return SeasonTable.open(location, results.drop(*FILLER_COLUMNS).withColumns(envelope))
 
 
 def upsert_feed(table: SeasonTable, feed: DataFrame) -> set[int | None]:
@@ -89,7 +89,7 @@ def merge_result_feed(spark: SparkSession, data_dir: str, output_folder: str = "
     table = store_results(read_results(spark, data_dir), f"{output_folder}/results")
     feed = read_feed(spark, data_dir)
     upsert_feed(table, feed)
-    rejected_messages(feed).write.parquet(f"{output_folder}/rejected")
+    rejected_messages(feed).write.parquet(f"{output_folder}/rejected", mode="overwrite")
     return table.read().drop("sent_at")
 
 
@@ -127,7 +127,7 @@ def refresh_player_seasons(
     """Store the player table by season, then rewrite just the seasons that the feed changes."""
     location = f"{output_folder or new_folder(spark, 'refreshed')}/player_season_stats"
     results, feed = read_results(spark, data_dir), read_feed(spark, data_dir)
-    table = SeasonTable.create(player_season_table(clean(results)), location)
+    table = SeasonTable.open(location, player_season_table(clean(results)))
     refresh_seasons(table, apply_feed(results, feed), players=feed.where(has_key(RESULT_KEY)))
     return table.read()
 

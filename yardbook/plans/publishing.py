@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
-from yardbook.functions.measures import total
+from yardbook.operators.keys import drop_repeated_keys
 from yardbook.operators.profiling import profile_columns
-from yardbook.plans.cleaning import audit_cleaning, clean, clean_results
+from yardbook.plans.cleaning import clean_results, is_reported, tidy
 from yardbook.plans.courses import course_table
 from yardbook.plans.player_seasons import player_season_table
 from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS, RESULT_KEY, SG_MEASURES
 from yardbook.sources.exports import read_exports, restore_exports
 from yardbook.sources.published import publish_table, read_published, read_published_csv
 from yardbook.sources.tables import read_export_lines
-from yardbook.workspace import Scratch, checkpoint, new_folder
+from yardbook.workspace import Scratch, new_folder
 
 PLAYER_TABLE = "player_season_stats"
 COURSE_TABLE = "course_difficulty"
@@ -44,13 +44,26 @@ def publish(
     """Load the exports, clean them, publish the tables, and report ``stage`` and ``row_count``.
 
     Outputs of an earlier run are replaced, and a run that stopped is mended by running it again.
-    The exports are parsed once, into a narrow working table that all later steps read.
+    The exports are parsed once and rid of repeats once, into narrow working tables, and the stages
+    are counted while those are written.
     """
+    exports = read_exports(spark, input_folder).select(*_USED_COLUMNS)
     with Scratch(spark) as scratch:
-        loaded = scratch.store("loaded", read_exports(spark, input_folder).select(*_USED_COLUMNS))
-        publish_cleaned(clean(loaded, first_season), output_folder, min_tournaments, tables)
-        outputs = read_outputs(spark, output_folder, tables)
-        return checkpoint(_report(audit_cleaning(loaded, first_season), outputs))
+        loaded, read = scratch.store_with("loaded", exports, rows=F.count("*"))
+        unique, kept = scratch.store_with(
+            "unique",
+            drop_repeated_keys(loaded, RESULT_KEY),
+            rows=F.count("*"),
+            reported=F.count_if(is_reported(first_season)),
+        )
+        publish_cleaned(tidy(unique, first_season), output_folder, min_tournaments, tables)
+    stages = {
+        "loaded": read["rows"],
+        "dropped_repeats": read["rows"] - kept["rows"],
+        "before_season_cut": kept["rows"],
+        "cleaned": kept["reported"],
+    }
+    return _report(spark, stages, read_outputs(spark, output_folder, tables))
 
 
 def publish_cleaned(
@@ -141,12 +154,10 @@ def published_table_profile(
     return profile_published(spark, output_folder)
 
 
-def _report(audit: DataFrame, outputs: Mapping[str, DataFrame]) -> DataFrame:
-    stages = audit.agg(
-        total("raw_rows").alias("loaded"),
-        total("dropped_repeats").alias("dropped_repeats"),
-        total("before_season_cut").alias("before_season_cut"),
-        total("cleaned_rows").alias("cleaned"),
-    ).unpivot([], None, "stage", "row_count")
+def _report(
+    spark: SparkSession, stages: Mapping[str, int], outputs: Mapping[str, DataFrame]
+) -> DataFrame:
+    counts = F.map_from_arrays(F.lit(list(stages)), F.lit(list(stages.values())))
     read_back = (rows.select(F.lit(name), F.count("*")) for name, rows in outputs.items())
-    return reduce(DataFrame.union, read_back, stages)
+    report = reduce(DataFrame.union, read_back, spark.tvf.explode(counts))
+    return report.toDF("stage", "row_count")

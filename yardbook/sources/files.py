@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# With these writer options a finished write leaves the marker, whatever the cluster's default.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+FINISHED_MARKER = "_SUCCESS"
+
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its missing parents."""
@@ -10,20 +14,35 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not make the folder {folder}")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether the location exists and is a folder."""
     system, path = _resolve(spark, location)
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+def entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with ``prefix``; none if the folder is missing."""
+    system, path = _resolve(spark, folder)
+    statuses = system.listStatus(path) if system.exists(path) else ()
+    names = (status.getPath().getName() for status in statuses)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """A location in the full form that Spark reports for the files that it reads."""
+    system, path = _resolve(spark, location)
+    qualified = system.makeQualified(path).toString()
+    return spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString()
 
 
 def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
-    """Rename a file or folder. With ``replace``, a file takes the place of the one at the target."""
+    """Rename a file or folder. With ``replace``, a file takes the place of one at the target."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, path = _resolve(spark, source)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

@@ -22,7 +22,7 @@ _CSV_FORMAT = {
 }
 
 # Spark reads "" as null unless it is given another null marker; this is a Unicode noncharacter.
-_UNUSED_NULL_MARKER = "￾"
+_UNUSED_NULL_MARKER = "\ufffe"
 
 
 def publish_table(
@@ -53,8 +53,8 @@ def publish_table(
     staging = staging_folder(folder, name)
     whole = stored.coalesce(1)
     _write_csv(whole.sortWithinPartitions(*nulls_last(*sort_by)) if sort_by else whole, staging)
-    (part,) = files.matching(spark, f"{staging}/part-*")
-    files.move(spark, part, target, replace=True)
+    (part,) = files.entries(spark, staging, "part-")
+    files.move(spark, f"{staging}/{part}", target, replace=True)
     files.remove(spark, staging)
 
 

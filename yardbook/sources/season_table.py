@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yardbook.sources import files
+
 # Spark's folder name for a null partition value.
 _NULL_SEASON = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,10 +35,15 @@ class SeasonTable:
     schema: StructType
 
     @classmethod
-    def create(cls, rows: DataFrame, location: str) -> "SeasonTable":
-        """Store ``rows`` as a new table. Every task writes its own files; nothing is shuffled."""
-        rows.write.partitionBy("season").parquet(location)
-        return cls(rows.sparkSession, location, rows.schema)
+    def open(cls, location: str, first_rows: DataFrame) -> "SeasonTable":
+        """The table at ``location``, which is filled with ``first_rows`` if it has no season yet.
+
+        Every task writes its own files, so a season of any size is not shuffled.
+        """
+        spark = first_rows.sparkSession
+        if not files.entries(spark, location, "season="):
+            first_rows.write.parquet(location, mode="append", partitionBy="season")
+        return cls(spark, location, first_rows.schema)
 
     def read(self) -> DataFrame:
         """The rows stored now."""

@@ -1,20 +1,38 @@
 """The three Parquet tables of a data folder. NaN is read as null, so no job has to expect it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardbook.operators.profiling import nan_to_null
+from yardbook.sources.exports import archive_exports, read_exports
+from yardbook.sources.layout import FILLER_COLUMNS, RESULT_COLUMNS
+
+_RESULTS = "raw_results.parquet"
+_FEED = "result_feed.parquet"
+_EXPORT_LINES = "export_lines.parquet"
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results: typed, but with repeats and with nulls in any column."""
-    return nan_to_null(spark.read.parquet(f"{data_dir}/raw_results.parquet"))
+    return nan_to_null(spark.read.parquet(f"{data_dir}/{_RESULTS}"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of messages that add or correct a result."""
-    return nan_to_null(spark.read.parquet(f"{data_dir}/result_feed.parquet"))
+    return nan_to_null(spark.read.parquet(f"{data_dir}/{_FEED}"))
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV exports, one row per line of each file."""
-    return spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    return spark.read.parquet(f"{data_dir}/{_EXPORT_LINES}")
+
+
+def import_exports(spark: SparkSession, location: str, data_dir: str) -> None:
+    """Start a data folder from CSV exports, for every job that does not need the feed.
+
+    Tables that the folder already holds are never replaced: the import fails instead.
+    """
+    filler = dict.fromkeys(FILLER_COLUMNS, F.lit(None).cast("string"))
+    results = read_exports(spark, location).withColumns(filler).select(*RESULT_COLUMNS)
+    results.write.parquet(f"{data_dir}/{_RESULTS}")
+    archive_exports(spark, location).write.parquet(f"{data_dir}/{_EXPORT_LINES}")

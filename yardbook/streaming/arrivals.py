@@ -1,7 +1,9 @@
 """Reading files as they land in a folder, and replaying an archive through that same path."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -32,6 +34,21 @@ def arriving_feed(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BY
     return nan_to_null(arriving_files(spark, batch_bytes).schema(FEED_SCHEMA).parquet(landing))
 
 
+def without_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late a copy comes, for one id of state per message.
+
+    Spark sends all copies of an id to the task that holds its state. They are thinned out where
+    they are read, so that a flood of one message does not land on that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+
+
 def resumable(rows: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that records its progress in ``folder``, and goes on from there after a stop."""
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress")
@@ -50,7 +67,7 @@ def delivery_of(key: str) -> Column:
 def replay(
     spark: SparkSession, hold: Callable[[str], None], follow: Callable[[str], DataStreamWriter]
 ) -> None:
-    """Backfill a stream's tables from an archive, by the same code that follows live arrivals.
+    """Build a stream's tables from an archive, by the same code that follows live arrivals.
 
     ``hold`` writes the whole archive to a given folder, in subfolders by ``delivery``. These land
     one at a time, and the stream that ``follow`` defines on the landing folder is resumed for each.
@@ -60,16 +77,19 @@ def replay(
         hold(held)
         files.make_folder(spark, landing)
         writer = follow(landing)
-        deliveries = files.matching(spark, f"{held}/delivery=*")
+        deliveries = files.entries(spark, held, "delivery=")
         for number, delivery in enumerate(deliveries):
-            files.move(spark, delivery, f"{landing}/{number}")
+            files.move(spark, f"{held}/{delivery}", f"{landing}/{number}")
             catch_up(writer)
         if not deliveries:
             catch_up(writer)
 
 
 def replay_feed(feed: DataFrame, follow: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Replay archived messages through the stream that ``follow`` defines on the arriving feed."""
+    """Replay archived messages through the stream that ``follow`` defines on the arriving feed.
+
+    ``feed`` is copied on the way, so it should hold just the columns that the stream reads.
+    """
     spark = feed.sparkSession
     dealt = feed.withColumn("delivery", delivery_of("message_id")).write.partitionBy("delivery")
     replay(spark, dealt.parquet, lambda landing: follow(arriving_feed(spark, landing)))

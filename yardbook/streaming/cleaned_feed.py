@@ -45,14 +45,16 @@ def cleaned_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The results that ``follow_cleaned`` has accepted and not withdrawn."""
     position = finish_position(F.col("finish")).alias("finish_position")
     kept = _table(spark, folder).read().where("kept")
-    return kept.select("message_id", *RESULT_KEY, "season", "course", "finish", position, "sg_total")
+    shown = ("season", "course", "finish", position, "sg_total")
+    return kept.select("message_id", *RESULT_KEY, *shown)
 
 
 @job
 def stream_clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed through the cleaning rules, and return what is left."""
     folder = new_folder(spark, "cleaned")
-    replay_feed(read_feed(spark, data_dir), lambda feed: follow_cleaned(feed, folder))
+    archive = read_feed(spark, data_dir).select("message_id", *RESULT_KEY, *_VALUES)
+    replay_feed(archive, lambda feed: follow_cleaned(feed, folder))
     return cleaned_messages(spark, folder)
 
 

@@ -40,11 +40,14 @@ class LiveTotals:
 
     def follow(self, feed: DataFrame, folder: str) -> DataStreamWriter:
         """Keep the totals in ``folder`` current with a stream of messages."""
-        messages = feed.select(*RESULT_KEY, *MESSAGE_ORDER, *self.columns)
-        return resumable(messages, folder).foreachBatch(
+        return resumable(self._narrow(feed), folder).foreachBatch(
             lambda batch, batch_id: self.apply_batch(batch, batch_id, folder)
         )
 
+    def replay(self, archive: DataFrame, folder: str) -> None:
+        """Build the totals in ``folder`` by streaming archived messages."""
+        replay_feed(self._narrow(archive), lambda feed: self.follow(feed, folder))
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Per group: ``row_count``, and ``NAME_sum`` and ``NAME_count`` of each amount."""
         return self._totals(spark, folder).read().where(F.col("row_count") > 0)
@@ -70,6 +73,9 @@ class LiveTotals:
             sums = (F.sum(name).alias(name) for name in terms.columns if name not in self.group_by)
             totals.upsert(terms.groupBy(*self.group_by).agg(*sums), batch_id)
 
+    def _narrow(self, feed: DataFrame) -> DataFrame:
+        return feed.select(*RESULT_KEY, *MESSAGE_ORDER, *self.columns)
+
     def _signed_terms(self, changes: DataFrame) -> DataFrame:
         terms = {"row_count": F.lit(1)}
         for name, amount in self.amounts().items():
@@ -132,7 +138,7 @@ def live_course_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 def stream_season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed into season totals, and return the leaderboard."""
     folder = new_folder(spark, "season-totals")
-    replay_feed(read_feed(spark, data_dir), lambda feed: SEASON_TOTALS.follow(feed, folder))
+    SEASON_TOTALS.replay(read_feed(spark, data_dir), folder)
     return live_leaderboard(spark, folder)
 
 
@@ -140,7 +146,7 @@ def stream_season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed into course totals, and return the course ranking."""
     folder = new_folder(spark, "course-totals")
-    replay_feed(read_feed(spark, data_dir), lambda feed: COURSE_TOTALS.follow(feed, folder))
+    COURSE_TOTALS.replay(read_feed(spark, data_dir), folder)
     return live_course_difficulty(spark, folder)
 
 

@@ -1,22 +1,21 @@
 """Watching the feed: weekly counts of its defects, and alerts on contradicted results."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import job
 from yardbook.functions.parsing import parse_date
+from yardbook.operators.joins import lookup
 from yardbook.operators.keys import has_key
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
+from yardbook.sources import files
 from yardbook.sources.layout import RESULT_COLUMNS, schema_of
 from yardbook.sources.tables import read_feed
-from yardbook.streaming.arrivals import replay_feed, resumable
+from yardbook.streaming.arrivals import replay_feed, resumable, without_redeliveries
 from yardbook.streaming.upsert_table import UpsertTable
-from yardbook.workspace import new_folder
+from yardbook.workspace import Scratch, new_folder
 
 # A result sent more than this many days after play is a late report.
 REPORTING_DAYS = 7
@@ -36,8 +35,7 @@ _ALERT_VALUES = {
 def follow_coverage(feed: DataFrame, folder: str) -> DataStreamWriter:
     """Keep counts of messages and their defects per week of sending, from Monday in UTC.
 
-    There is no watermark: a message counts in its week however late it arrives, and a redelivery
-    is recognised at any time. The price is one id of state per message.
+    There is no watermark: a message counts in its week however late it arrives.
     """
     sent_on = F.col("sent_at").cast("date")
     defects = {
@@ -45,10 +43,9 @@ def follow_coverage(feed: DataFrame, folder: str) -> DataStreamWriter:
         "missing_ids": ~has_key(RESULT_KEY),
         "late_reports": F.datediff(sent_on, parse_date(F.col("event_date"))) > REPORTING_DAYS,
     }
+    messages = feed.withColumns({"week_start": F.trunc(sent_on, "week"), **defects})
     weeks = (
-        feed.withColumns(defects)
-        .select("message_id", F.trunc(sent_on, "week").alias("week_start"), *defects)
-        .dropDuplicates(["message_id"])
+        without_redeliveries(messages.select("message_id", "week_start", *defects))
         .groupBy("week_start")
         .agg(F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in defects))
     )
@@ -65,56 +62,58 @@ def weekly_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def stream_weekly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed, and count missing SG, missing ids and late reports by week."""
     folder = new_folder(spark, "coverage")
-    replay_feed(read_feed(spark, data_dir), lambda feed: follow_coverage(feed, folder))
+    used = ("message_id", "sent_at", *RESULT_KEY, "event_date", "sg_total")
+    archive = read_feed(spark, data_dir).select(*used)
+    replay_feed(archive, lambda feed: follow_coverage(feed, folder))
     return weekly_coverage(spark, folder)
 
 
-@contextmanager
-def watched_results(cleaned: DataFrame) -> Iterator[DataFrame]:
-    """Hold the published results ready for ``follow_alerts`` for the length of a ``with`` block.
+def watched_results(cleaned: DataFrame) -> DataFrame:
+    """The part of the published results that messages are compared with."""
+    return cleaned.where(has_key(RESULT_KEY)).select(*RESULT_KEY, *_WATCHED)
 
-    They are cached partitioned and sorted by pair, so each batch shuffles only its own messages.
-    """
-    old = (F.col(name).alias(f"old_{name}") for name in _WATCHED)
-    results = cleaned.where(has_key(RESULT_KEY)).select(*RESULT_KEY, *old)
-    cached = results.repartition(*RESULT_KEY).sortWithinPartitions(*RESULT_KEY).persist()
-    try:
-        # Spark learns the layout of a cache only once it has been filled.
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+
+def find_contradictions(watched: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages that differ from their watched result, with the old and the new values."""
+    old, new = ({name: f"{side}_{name}" for name in _WATCHED} for side in ("old", "new"))
+    return (
+        lookup(watched.withColumnsRenamed(old), messages.withColumnsRenamed(new), RESULT_KEY)
+        .where(F.struct(*old.values()) != F.struct(*new.values()))
+        .select(*_ALERT_KEY, *_ALERT_VALUES)
+    )
 
 
 def follow_alerts(feed: DataFrame, watched: DataFrame, folder: str) -> DataStreamWriter:
-    """Append one alert for each message that differs from its row in ``watched_results``.
+    """Append one alert for each message that differs from its row in ``watched``.
 
-    Redeliveries are removed after the comparison, so only the ids of alerts are kept as state.
+    Every batch reads ``watched``, which should therefore be a stored table. The comparison is a
+    batch join, because a streaming one could neither broadcast the messages nor split a hot pair.
     """
-    old, new = (F.struct(*(f"{side}_{name}" for name in _WATCHED)) for side in ("old", "new"))
-    alerts = (
-        feed.select(*_ALERT_KEY, *(F.col(name).alias(f"new_{name}") for name in _WATCHED))
-        .join(watched, list(RESULT_KEY))
-        .where(old != new)
-        .select(*_ALERT_KEY, *_ALERT_VALUES)
-        .dropDuplicates(["message_id"])
-    )
-    return resumable(alerts, folder).format("parquet").option("path", f"{folder}/alerts")
+
+    def append(messages: DataFrame, batch_id: int) -> None:
+        alerts = find_contradictions(watched, messages)
+        alerts.write.parquet(f"{folder}/alerts/batch_id={batch_id}", mode="overwrite")
+
+    files.make_folder(feed.sparkSession, f"{folder}/alerts")
+    messages = feed.where(has_key(RESULT_KEY)).select(*_ALERT_KEY, *_WATCHED)
+    return resumable(without_redeliveries(messages), folder).foreachBatch(append)
 
 
 def raised_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that ``follow_alerts`` has stored."""
     values = (f"{name} {data_type}" for name, data_type in _ALERT_VALUES.items())
     schema = ", ".join([schema_of(*_ALERT_KEY), *values])
-    return spark.read.schema(schema).parquet(f"{folder}/alerts")
+    return spark.read.schema(schema).parquet(f"{folder}/alerts").drop("batch_id")
 
 
 @job
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed, and list the messages that contradict a published result."""
     folder = new_folder(spark, "alerts")
-    with watched_results(clean_results(spark, data_dir)) as watched:
-        replay_feed(read_feed(spark, data_dir), lambda feed: follow_alerts(feed, watched, folder))
+    archive = read_feed(spark, data_dir).select(*_ALERT_KEY, *_WATCHED)
+    with Scratch(spark) as scratch:
+        watched = scratch.store("watched", watched_results(clean_results(spark, data_dir)))
+        replay_feed(archive, lambda feed: follow_alerts(feed, watched, folder))
     return raised_alerts(spark, folder)
 
 

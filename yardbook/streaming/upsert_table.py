@@ -10,7 +10,7 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.keys import latest_per_key
 from yardbook.sources import files
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PREFIX = "batch-"
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,15 @@ class UpsertTable:
             unchanged = join_on(self.before(batch_id), rows, self.keys, "left_anti")
             rows = rows.unionByName(unchanged)
         versioned = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        versioned.write.option(_MARK_SUCCESS, True).parquet(self._path(batch_id), mode="overwrite")
+        writer = versioned.write.options(**files.MARK_FINISHED)
+        writer.parquet(self._path(batch_id), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was written in full."""
-        markers = files.matching(self.spark, f"{self._path('*')}/_SUCCESS")
-        finished = (int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
-        return self.before(max(finished, default=-1) + 1)
+        begun = files.entries(self.spark, self.folder, _PREFIX)
+        last = max((int(name.removeprefix(_PREFIX)) for name in begun), default=0)
+        finished = files.exists(self.spark, f"{self._path(last)}/{files.FINISHED_MARKER}")
+        return self.before(last + 1 if finished else last)
 
     def before(self, batch_id: int, only: DataFrame | None = None) -> DataFrame:
         """The table as a batch finds it, narrowed to the keys in ``only`` before any shuffle."""
@@ -53,5 +55,5 @@ class UpsertTable:
             versions = latest_per_key(versions, self.keys, ["batch_id"])
         return versions.drop("batch_id")
 
-    def _path(self, batch_id: int | str) -> str:
-        return f"{self.folder}/batch-{batch_id}"
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/{_PREFIX}{batch_id}"
