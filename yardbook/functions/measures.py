@@ -1,11 +1,18 @@
 """Aggregates and derived measures that must mean the same in every report."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMALS = 9
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The ``{name: expression}`` pairs as aliased columns, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def settled(value: Column | str) -> Column:
     """Drop the digits that depend on the order of summation, so that equal figures tie."""
     return F.round(value, DECIMALS)

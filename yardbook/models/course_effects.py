@@ -1,12 +1,14 @@
 """How hard a course is once the quality of the players who went there is taken out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.operators.components import link_by, with_component
 from yardbook.operators.fixed_point import solve
-from yardbook.operators.joins import join_on, lookup
+from yardbook.operators.joins import lookup
 from yardbook.operators.keys import has_key
 from yardbook.plans.cleaning import clean_results
 from yardbook.workspace import Scratch, checkpoint
@@ -21,57 +23,32 @@ def adjust_courses(cleaned: DataFrame, penalty: float = 10.0) -> DataFrame:
     """What an average player would score at each course, on a par of 72.
 
     Each score is modelled as the overall mean plus a player effect plus a course effect, fitted by
-    ridge regression with the given ``penalty``. A pass sets the players' effects from the courses'
-    and then the courses' from the players', over one row per player and course.
+    ridge regression with the given ``penalty``. The passes run over one row per player and course,
+    in which a number stands for the course's long name.
     """
-    scored = cleaned.where(
-        has_key(["player_id", "course"]) & (F.col("strokes") > 0) & (F.col("hole_par") > 0)
-    )
-    score = F.col("strokes") / F.col("hole_par") * STANDARD_PAR
-    starts = F.col("starts")
+    score = (F.col("strokes") / F.col("hole_par") * STANDARD_PAR).alias("score")
+    usable = has_key(["player_id", "course"]) & (F.col("strokes") > 0) & (F.col("hole_par") > 0)
+    scores = cleaned.where(usable).select("player_id", "course", score)
+    rows, average = F.col("row_count"), F.col("avg_score")
     with Scratch(cleaned.sparkSession) as scratch:
-        visits, figures = scratch.store_with(
-            "visits",
-            scored.groupBy("player_id", "course").agg(
-                F.count("*").alias("starts"), F.sum(score).alias("scores")
-            ),
-            mean=F.zeroifnull(F.sum("scores") / F.sum(starts)),
+        courses, figures = scratch.store_with(
+            "courses",
+            scores.groupBy("course")
+            .agg(F.count("*").alias("row_count"), F.avg("score").alias("avg_score"))
+            .withColumn("course_no", F.monotonically_increasing_id()),
+            mean=F.zeroifnull(F.sum(rows * average) / F.sum(rows)),
         )
         mean = figures["mean"]
-
-        def best_effect(other_effect: str):
-            unexplained = F.col("scores") - starts * (mean + F.col(other_effect))
-            return F.sum(unexplained) / (F.sum(starts) + penalty)
-
-        def improve(courses: DataFrame) -> DataFrame:
-            players = (
-                join_on(visits, courses.select("course", "value"), ["course"], "left")
-                .groupBy("player_id")
-                .agg(
-                    best_effect("value").alias("effect"),
-                    (penalty / (F.sum(starts) + penalty)).alias("held"),
-                )
-            )
-            # The part of a shift in the course effects that the players cannot absorb shows in
-            # the step. Dividing by that part bounds the error (Varah, 1975).
-            visible = (penalty + F.sum(starts * F.col("held"))) / (penalty + F.sum(starts))
-            targets = (
-                join_on(visits, players, ["player_id"], "left")
-                .groupBy("course")
-                .agg(best_effect("effect").alias("target"), visible.alias("visible"))
-            )
-            step = F.col("target") - F.col("value")
-            return courses.join(targets, "course").withColumns(
-                {"step": step, "error": F.abs(step) / F.col("visible")}
-            )
-
-        start = visits.groupBy("course").agg(
-            F.sum(starts).alias("row_count"),
-            (F.sum("scores") / F.sum(starts)).alias("avg_score"),
-            (F.sum(F.col("scores") - starts * mean) / (F.sum(starts) + penalty)).alias("value"),
+        visits = scratch.store(
+            "visits",
+            lookup(scores, courses.select("course", "course_no"), ["course"])
+            .groupBy("player_id", "course_no")
+            .agg(F.count("*").alias("starts"), F.sum(F.col("score") - mean).alias("over_mean")),
         )
-        solved = solve(scratch.store("start", start), improve, _TOLERANCE * mean, scratch)
-        return checkpoint(solved.withColumn("adjusted_score", mean + F.col("value")).drop("value"))
+        start = courses.withColumn("value", (average - mean) * rows / (rows + penalty))
+        solved = solve(start, partial(_improve, visits, penalty), _TOLERANCE * mean, scratch)
+        adjusted = (mean + F.col("value")).alias("adjusted_score")
+        return checkpoint(solved.select("course", rows, average, adjusted))
 
 
 @job
@@ -95,3 +72,30 @@ def group_courses(cleaned: DataFrame) -> DataFrame:
 def comparable_course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which courses can be compared at all: scores say nothing across two groups."""
     return group_courses(clean_results(spark, data_dir))
+
+
+def _improve(visits: DataFrame, penalty: float, courses: DataFrame) -> DataFrame:
+    """Set the players' effects from the courses' in ``value``, then the courses' from those."""
+    starts = F.col("starts")
+    weight = F.sum(starts) + penalty
+
+    def best_effect(other_effect: str) -> Column:
+        return F.sum(F.col("over_mean") - starts * F.col(other_effect)) / weight
+
+    players = (
+        lookup(visits, courses.select("course_no", "value"), ["course_no"])
+        .groupBy("player_id")
+        .agg(best_effect("value").alias("effect"), (penalty / weight).alias("held"))
+    )
+    # The part of a shift in the course effects that the players cannot absorb shows in the step.
+    # Dividing by that part bounds the error (Varah, 1975).
+    visible = (penalty + F.sum(starts * F.col("held"))) / weight
+    targets = (
+        lookup(visits, players, ["player_id"])
+        .groupBy("course_no")
+        .agg(best_effect("effect").alias("target"), visible.alias("visible"))
+    )
+    step = F.col("target") - F.col("value")
+    return courses.join(targets, "course_no").withColumns(
+        {"step": step, "error": F.abs(step) / F.col("visible")}
+    )

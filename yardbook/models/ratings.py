@@ -8,14 +8,16 @@ The games are never listed. Actual wins follow from a player's rank in the field
 wins from a histogram of the field's strengths, so the work is linear in the results.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.functions.measures import logistic
 from yardbook.operators.fixed_point import solve
-from yardbook.operators.joins import join_on, lookup
-from yardbook.operators.ranking import Ranking, with_ranks
+from yardbook.operators.joins import lookup
+from yardbook.operators.ranking import with_places
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
 from yardbook.workspace import Scratch, checkpoint
@@ -65,55 +67,59 @@ def head_to_head_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(cleaned: DataFrame) -> DataFrame:
-    """Each measured result with its ``opponents`` and the share of them beaten, ties halved."""
+    """Each measured result that had opponents, with the share of them beaten, ties halved."""
     scores = cleaned.select(*RESULT_KEY, "sg_total").dropna()
-    from_each_end = [Ranking("top", "sg_total"), Ranking("bottom", "sg_total", highest_first=False)]
-    ranked = with_ranks(scores, from_each_end, ["tournament_id"])
     opponents = F.col("opponents")
-    fields = ranked.groupBy("tournament_id").agg((F.count("*") - 1).alias("opponents"))
-    won = 0.5 + (F.col("bottom") - F.col("top")) / (2 * opponents)
-    contested = lookup(ranked, fields.where(opponents > 0), ["tournament_id"])
-    return contested.select(*RESULT_KEY, "opponents", won.alias("won"))
+    fields = scores.groupBy("tournament_id").agg((F.count("*") - 1).alias("opponents"))
+    placed = with_places(scores, "sg_total", ["tournament_id"])
+    contested = lookup(placed, fields.where(opponents > 0), ["tournament_id"])
+    beaten = (F.col("first_place") + F.col("last_place")) / 2 - 1
+    return contested.select(*RESULT_KEY, (beaten / opponents).alias("won"))
 
 
 def _expected_wins(entries: DataFrame, players: DataFrame) -> DataFrame:
     """What each player should have won, given the log-strengths in ``value``."""
-    # A player counts towards the two bins around their log-strength, the nearer getting more.
-    position, lower, upper_share = F.col("value") * _BINS, F.col("lower"), F.col("upper_share")
-    placed = join_on(entries, players.select("player_id", "value"), ["player_id"], "left")
-    placed = placed.withColumn("lower", F.floor(position)).withColumn("upper_share", position - lower)
-    histograms = (
-        placed.select(
-            "tournament_id",
-            F.stack(F.lit(2), lower, 1 - upper_share, lower + 1, upper_share).alias("bin", "weight"),
-        )
-        .groupBy("tournament_id", "bin")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("tournament_id")
-        .agg(
-            F.min("bin").alias("first_bin"),
-            F.max("bin").alias("last_bin"),
-            F.collect_list(F.struct("bin", "weight")).alias("bins"),
-        )
+    position = F.col("value") * _BINS
+    binned = players.select(
+        "player_id", F.floor(position).alias("bin"), (position - F.floor(position)).alias("excess")
+    )
+    entrants = lookup(entries, binned, ["player_id"])
+    index = (F.col("bin") - F.col("first_bin")).cast("int")
+    below, above = F.get("share_by_bin", index), F.get("share_by_bin", index + 1)
+    return (
+        lookup(entrants, _fields(entrants), ["tournament_id"])
+        .groupBy("player_id")
+        .agg(F.sum(below + F.col("excess") * (above - below)).alias("expected_wins"))
     )
 
-    def wins_from(own_bin: Column) -> Column:
-        return F.aggregate(
-            "bins",
-            F.lit(0.0),
-            lambda wins, other: wins + other["weight"] * logistic((own_bin - other["bin"]) / _BINS),
-        )
 
-    by_bin = F.transform(F.sequence("first_bin", "last_bin"), wins_from)
-    fields = histograms.select("tournament_id", "first_bin", by_bin.alias("wins_by_bin"))
-    index = (lower - F.col("first_bin")).cast("int")
-    below, above = F.get("wins_by_bin", index), F.get("wins_by_bin", index + 1)
-    # The histogram includes the player, who would win half of a game against themselves.
-    share = (below + upper_share * (above - below) - 0.5) / F.col("opponents")
+def _fields(entrants: DataFrame) -> DataFrame:
+    """Per tournament, the share of the field that an entrant beats, by bin from ``first_bin``."""
+
+    def share_by_bin(bins: np.ndarray, players: np.ndarray, excess: np.ndarray) -> np.ndarray:
+        # A player counts towards the two bins around their log-strength, the nearer getting more.
+        histogram = np.zeros(np.ptp(bins) + 2)
+        histogram[bins - bins.min()] += players - excess
+        histogram[bins - bins.min() + 1] += excess
+        leads = np.arange(1 - len(histogram), len(histogram)) / _BINS
+        wins = np.convolve(1 / (1 + np.exp(-leads)), histogram, "valid")
+        # The histogram includes the entrant, who would win half of a game against themselves.
+        return (wins - 0.5) / (players.sum() - 1)
+
+    @F.pandas_udf("array<double>")
+    def shares(bins: pd.Series, players: pd.Series, excess: pd.Series) -> pd.Series:
+        return pd.Series(map(share_by_bin, bins, players, excess))
+
     return (
-        join_on(placed, fields, ["tournament_id"], "left")
-        .groupBy("player_id")
-        .agg(F.sum(share).alias("expected_wins"))
+        entrants.groupBy("tournament_id", "bin")
+        .agg(F.count("*").alias("players"), F.sum("excess").alias("excess"))
+        .groupBy("tournament_id")
+        .agg(F.collect_list(F.struct("bin", "players", "excess")).alias("bins"))
+        .select(
+            "tournament_id",
+            F.array_min("bins.bin").alias("first_bin"),
+            shares("bins.bin", "bins.players", "bins.excess").alias("share_by_bin"),
+        )
     )
 
 

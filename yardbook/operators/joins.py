@@ -4,17 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from yardbook.functions.measures import total
-from yardbook.session import broadcast_bytes
+from yardbook.session import broadcast_bytes, shuffle_partitions
 from yardbook.workspace import checkpoint_with
 
 _WORD_BYTES = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table``, without shuffling ``rows`` if the table proves to be small."""
+    """Join ``rows`` to a table with a bounded number of rows per key, as its size allows."""
     return join_on(rows, sized(table), keys, how)
 
 
@@ -34,23 +34,32 @@ def join_on(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sized(table: DataFrame) -> DataFrame:
-    """Compute and measure a join side, and mark it for broadcast only if it is small enough."""
+def sized(table: DataFrame, may_be_skewed: bool = False) -> DataFrame:
+    """Compute and measure a join side, and hint the cheapest join that is safe for it."""
     table, figures = checkpoint_with(table, size=size_in_bytes(table))
-    return broadcast_if_small(table, figures["size"])
+    return with_join_hint(table, figures["size"], may_be_skewed)
 
 
-def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    """Choose the join for a table of ``size`` measured bytes: broadcast, or else sort-merge."""
-    return table.hint("broadcast" if size <= broadcast_bytes(table.sparkSession) else "merge")
+def with_join_hint(table: DataFrame, size: int, may_be_skewed: bool = False) -> DataFrame:
+    """Choose the join for a table of ``size`` measured bytes.
+
+    A small table is broadcast, so the other side is not shuffled. If each task's share of it is
+    small, the tasks hash their shares, so the other side is not sorted. Any other is merged.
+    """
+    spark = table.sparkSession
+    limit = broadcast_bytes(spark)
+    if size <= limit:
+        return table.hint("broadcast")
+    share = size / shuffle_partitions(spark)
+    return table.hint("merge" if may_be_skewed or share > limit else "shuffle_hash")
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate for the memory taken by a table of numbers, text and collections of numbers."""
+    """An aggregate for the memory taken by a table of numbers, text and arrays of numbers."""
     size = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType):
-            size += F.greatest(F.size(field.name), F.lit(0)) * 2 * _WORD_BYTES
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            size += (F.zeroifnull(F.array_size(field.name)) + 2) * _WORD_BYTES
     return total(size)

@@ -1,9 +1,9 @@
-"""Approximate nearest neighbours in a few dimensions, in work that is linear in the points.
+"""Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-The points of a group are laid along a Z-order curve, on which near points mostly stay near, and
-are compared only within short stretches of it. Several turned and shifted curves make up for the
-places where one of them parts true neighbours (Zhang, Li and Jestes, 2012). A stretch has a fixed
-length however the points crowd together.
+The points of a group are numbered along a Z-order curve, on which near points mostly stay near.
+Each point first takes the nearest ones in its own short block of the curve. The farthest of those
+sets its search radius. Runs of the curve are then wrapped in nested bounding boxes, and one join
+per level follows just the boxes that reach into that radius, down to any closer points.
 """
 
 from collections.abc import Sequence
@@ -13,80 +13,116 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.operators.ordering import with_row_numbers
+from yardbook.operators.joins import join_on, sized
+from yardbook.operators.ordering import first_rows_per_group, with_row_numbers
+from yardbook.session import shuffle_partitions
+from yardbook.workspace import checkpoint_with
 
-_CURVES = 4
-_STRETCH = 384
-_OVERLAP = 32
+# A box holds this many points or smaller boxes. A block is a box of the third level.
+_FAN_OUT = 8
+_BLOCK_LEVEL = 3
 
 
 def nearest_neighbours(
     points: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], count: int
 ) -> DataFrame:
-    """For each point, ``count`` others of its group: ``match_no``, ``neighbour`` and ``distance``.
+    """The ``count`` nearest others in each point's group: ``match_no``, ``neighbour``, ``distance``.
 
-    Distances are exact and Euclidean. ``key`` is unique within a group, there are at most five
-    ``features``, and ``points`` should be a checkpoint or a stored table.
+    Distances are Euclidean. ``key`` is unique within a group, there are at most five ``features``,
+    and ``points`` should be a checkpoint or a stored table.
     """
-    on_curves = points.select(
-        *group_by, key, *features, F.posexplode(_curve_places(points, features)).alias("curve", "z")
+    on_curve = points.select(*group_by, key, *features, _curve_place(points, features).alias("z"))
+    numbered = with_row_numbers(on_curve, [*group_by, "z", *features, key], "number").drop("z")
+    nearby, figures = checkpoint_with(
+        _nearest_in_block(numbered, group_by, key, features, count), points=F.count("*")
     )
-    numbered = with_row_numbers(on_curves, [*group_by, "curve", "z", *features, key], "number")
-    overlap = max(_OVERLAP, count)
-    first, last = (F.expr(f"(number {sign} {overlap}) div {_STRETCH}") for sign in "-+")
 
-    def closest_within(stretch: pd.DataFrame) -> pd.DataFrame:
-        axes = (stretch[feature].to_numpy() for feature in features)
-        squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes)
-        np.fill_diagonal(squared, np.nan)
-        wanted = min(count, len(stretch) - 1)
-        others = np.argpartition(squared, wanted, axis=1)[:, :wanted].ravel()
-        owners = np.repeat(np.arange(len(stretch)), wanted)
-        return stretch.iloc[owners][[*group_by, key]].assign(
-            neighbour=stretch[key].to_numpy()[others], distance=np.sqrt(squared[owners, others])
+    # A point with too few others in its block searches without a limit.
+    radius = F.coalesce(F.get("distance", count - 1), F.lit(float("inf"))).alias("radius")
+    searches = nearby.select(*group_by, key, *features, "block", radius, F.lit(0).alias("box"))
+    searcher = searches.drop("box").columns
+    levels = _nested_boxes(numbered, group_by, key, features, figures["points"])
+    for level, boxes in reversed(list(enumerate(levels))):
+        searches = (
+            join_on(searches, boxes, [*group_by, "box"])
+            .select(*searcher, F.col("content").alias("box"), _gap(features).alias("distance"))
+            .where(F.col("distance") < F.col("radius"))
         )
+        if level == _BLOCK_LEVEL:
+            searches = searches.where(F.col("box") != F.col("block"))
 
-    found = points.select(*group_by, key, F.col(key).alias("neighbour"), F.lit(0.0).alias("distance"))
-    candidates = (
-        numbered.withColumn("stretch", F.explode(F.sequence(first, last)))
-        .groupBy(*group_by, "curve", "stretch")
-        .applyInPandas(closest_within, found.schema)
+    closer = searches.select(*group_by, key, F.col("box").alias("neighbour"), "distance")
+    in_block = nearby.select(*group_by, key, F.inline(F.arrays_zip("neighbour", "distance")))
+    best = first_rows_per_group(
+        in_block.unionByName(closer), [key, *group_by], ["distance", "neighbour"], count
     )
-    # A point has at most ``count`` candidates from each of the few stretches that it lies in.
-    best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
-    return (
-        candidates.groupBy(*group_by, key)
-        .agg(best.alias("best"))
-        .select(*group_by, key, F.posexplode("best").alias("place", "match"))
-        .select(
-            *group_by, key, (F.col("place") + 1).alias("match_no"), "match.neighbour", "match.distance"
+    return best.select(*group_by, key, F.col("row_no").alias("match_no"), "neighbour", "distance")
+
+
+def _nearest_in_block(
+    numbered: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], count: int
+) -> DataFrame:
+    """Add the arrays ``neighbour`` and ``distance``, nearest first."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        axes = (block[feature].to_numpy() for feature in features)
+        squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes)
+        np.fill_diagonal(squared, -1)
+        nearest = np.argsort(squared, axis=1)[:, 1 : count + 1]
+        distances = np.sqrt(np.take_along_axis(squared, nearest, axis=1))
+        return block.assign(neighbour=list(block[key].to_numpy()[nearest]), distance=list(distances))
+
+    blocks = numbered.withColumn("block", F.expr(f"number div {_FAN_OUT**_BLOCK_LEVEL}"))
+    compared = blocks.withColumns({"neighbour": F.array(key), "distance": F.array(F.lit(0.0))})
+    # Few bytes but much work: with a set number of partitions, Spark does not merge them.
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), "block", *group_by)
+    return spread.groupBy("block", *group_by).applyInPandas(compare, compared.schema)
+
+
+def _nested_boxes(
+    numbered: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], points: int
+) -> list[DataFrame]:
+    """Per level, from the points up to box 0: each ``content`` of a ``box``, with its bounds."""
+    bounds = {f"{end}_{feature}": feature for feature in features for end in ("min", "max")}
+    contents = numbered.select(
+        *group_by,
+        F.expr(f"number div {_FAN_OUT}").alias("box"),
+        F.col(key).alias("content"),
+        *(F.col(feature).alias(bound) for bound, feature in bounds.items()),
+    )
+    levels = [sized(contents)]
+    while len(levels) <= _BLOCK_LEVEL or _FAN_OUT ** len(levels) <= points:
+        contents = levels[-1].groupBy(*group_by, F.col("box").alias("content"))
+        contents = contents.agg(
+            *(F.min(f"min_{feature}").alias(f"min_{feature}") for feature in features),
+            *(F.max(f"max_{feature}").alias(f"max_{feature}") for feature in features),
         )
+        levels.append(sized(contents.withColumn("box", F.expr(f"content div {_FAN_OUT}"))))
+    return levels
+
+
+def _gap(features: Sequence[str]) -> Column:
+    """The distance from a point to the nearest spot within the bounds beside it."""
+    gaps = (
+        F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0))
+        for axis in features
     )
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
-def _curve_places(points: DataFrame, features: Sequence[str]) -> Column:
-    """An array with each point's place on every curve."""
+def _curve_place(points: DataFrame, features: Sequence[str]) -> Column:
+    """A point's place on the curve: the leading binary digits of its coordinates, interleaved."""
     dimensions = len(features)
-    deciles = points.agg(*(F.percentile_approx(f, [0.1, 0.9], 100) for f in features)).first()
+    deciles = points.agg(*(F.percentile_approx(axis, [0.1, 0.9], 100) for axis in features)).first()
     low, high = np.transpose([ends or [0.0, 0.0] for ends in deciles])
     # One scale for all axes keeps the distances in proportion.
     scale = float((high - low).max()) or 1.0
-    centred = [(F.col(f) - float(middle)) / scale for f, middle in zip(features, (low + high) / 2)]
-
-    random = np.random.default_rng(0)
-    places = []
-    for _ in range(_CURVES):
-        turn, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-        axes = (sum(value * weight for value, weight in zip(centred, row)) for row in turn.tolist())
-        # The arctangent brings even far outliers into the unit interval, leaving room to shift.
-        units = [F.atan(axis) / (2 * np.pi) + random.uniform(0.26, 0.74) for axis in axes]
-        places.append(_interleave(units))
-    return F.array(*places)
-
-
-def _interleave(units: Sequence[Column]) -> Column:
-    """Weave the leading binary digits of values from the unit interval into one number."""
-    # Reading binary digits in base 2**d sets them d bits apart.
-    cells = (F.floor(unit * 2 ** (60 // len(units))) for unit in units)
-    spread = (F.conv(F.bin(cell), 2 ** len(units), 10).cast("bigint") for cell in cells)
-    return sum(F.shiftleft(bits, axis) for axis, bits in enumerate(spread))
+
+    place = F.lit(0)
+    for shift, (feature, middle) in enumerate(zip(features, ((low + high) / 2).tolist())):
+        # The arctangent brings even far outliers into the unit interval.
+        unit = F.atan((F.col(feature) - middle) / scale) / 4 + 0.5
+        digits = F.bin(F.floor(unit * 2 ** (60 // dimensions)))
+        # Reading binary digits in base 2**d sets them d bits apart.
+        place += F.shiftleft(F.conv(digits, 2**dimensions, 10).cast("bigint"), shift)
+    return place

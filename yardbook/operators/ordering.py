@@ -5,20 +5,17 @@ the sort order, one per shuffle partition, that are equally long however the gro
 Each slice is worked on alone, and a table with one row per slice carries the rest across.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from yardbook.functions.measures import named
 from yardbook.operators.joins import join_on
-from yardbook.session import task_rows
 from yardbook.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-# Short enough to keep all cores busy on small tables, long enough for the overlap not to matter.
-_BLOCK_ROWS = 4096
-
 
 def nulls_last(*columns: str) -> list[Column]:
     """An ascending order with missing values at the end."""
@@ -76,52 +73,20 @@ def with_totals_before(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*group_by, "_slice"]
-    earlier_slices = _rows_before(group_by, ["_slice"])
-    carried = {
-        f"_carried_{name}": F.sum(F.sum(amount)).over(earlier_slices)
-        for name, amount in amounts.items()
-    }
-    # Only the first group of a slice can have begun in an earlier one: one row per slice at most.
-    carries = (
-        sliced.groupBy(*piece)
-        .agg(*(amount.alias(name) for name, amount in carried.items()))
-        .where(F.coalesce(*carried).isNotNull())
-    )
-    earlier_rows = _rows_before(piece, order_by)
-    totals = [
-        (F.zeroifnull(f"_carried_{name}") + F.zeroifnull(F.sum(amount).over(earlier_rows))).alias(
-            name
-        )
-        for name, amount in amounts.items()
-    ]
-    return join_on(sliced, F.broadcast(carries), piece, "left").select(*rows.columns, *totals)
-
+    earlier_slices, earlier_rows = rows_before(group_by, ["_slice"]), rows_before(piece, order_by)
+    carried, totals = {}, {}
+    for name, amount in amounts.items():
+        carried[f"_carried_{name}"] = F.sum(F.sum(amount)).over(earlier_slices)
+        in_slice = F.sum(amount).over(earlier_rows)
+        totals[name] = F.zeroifnull(f"_carried_{name}") + F.zeroifnull(in_slice)
 
-def with_recent_history(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    order_by: Order,
-    depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window ``columns`` that look back at most ``depth`` rows within the group.
-
-    The ordered table is cut into blocks of a fixed length, and each block borrows the last
-    ``depth`` rows of the one before it.
-    """
-    block_rows = max(min(task_rows(rows.sparkSession), _BLOCK_ROWS), depth)
-    numbered = with_row_numbers(rows, [*group_by, *order_by], "_number")
-    own_block = F.expr(f"_number div {block_rows}")
-    lent_to = F.expr(f"(_number + {depth}) div {block_rows}")
-    window = Window.partitionBy("_block", *group_by).orderBy("_number")
-    return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, lent_to)))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == own_block)
-        .drop("_number", "_block")
-    )
+    # Only the first group of a slice can have begun in an earlier one: one row per slice at most.
+    carries = sliced.groupBy(*piece).agg(*named(carried)).where(F.coalesce(*carried).isNotNull())
+    with_carries = join_on(sliced, F.broadcast(carries), piece, "left")
+    return with_carries.select(*rows.columns, *named(totals))
 
 
-def _rows_before(group_by: Sequence[str], order_by: Order) -> WindowSpec:
+def rows_before(group_by: Sequence[str], order_by: Order) -> WindowSpec:
+    """The window of all earlier rows of the group. Its caller must know the group to be small."""
     ordered = Window.partitionBy(*group_by).orderBy(*order_by)
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

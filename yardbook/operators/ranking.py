@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yardbook.operators.joins import lookup
 from yardbook.operators.ordering import with_totals_before
+from yardbook.operators.skew import by_group_size
 from yardbook.session import task_rows
 from yardbook.workspace import checkpoint_with
 
@@ -42,13 +43,13 @@ def with_ranks(
 ) -> DataFrame:
     """Add an integer rank column for each ranking, within each group or over the whole table.
 
-    The rows are computed and counted first. Groups that fit one task are ranked by a window, and
-    larger ones by counting the better scores across the cluster.
+    The rows are computed and counted first. A small table is ranked in place. Of a larger one
+    only the scores travel, and every ranking of every group is a separate piece of work.
     """
     with_id = rows.withColumn("_row", F.monotonically_increasing_id())
     fixed, figures = checkpoint_with(with_id, row_count=F.count("*"))
-    fits = _groups_fit_a_task(fixed, figures["row_count"], group_by)
-    ranked = (_rank_by_window if fits else _rank_by_counting)(fixed, rankings, group_by)
+    is_small = figures["row_count"] * len(rankings) <= task_rows(rows.sparkSession)
+    ranked = (_rank_in_place if is_small else _rank_scores_apart)(fixed, rankings, group_by)
     return ranked.select(*rows.columns, *(ranking.name for ranking in rankings))
 
 
@@ -71,14 +72,21 @@ def top_ranked(
     return with_ranks(contenders, [ranking], group_by).where(F.col(ranking.name) <= places)
 
 
-def _groups_fit_a_task(rows: DataFrame, row_count: int, group_by: Sequence[str]) -> bool:
-    limit = task_rows(rows.sparkSession)
-    if row_count <= limit or not group_by:
-        return row_count <= limit
-    return rows.groupBy(*group_by).count().where(F.col("count") > limit).isEmpty()
+def with_places(rows: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``first_place`` and ``last_place`` that a row's tie spans, lowest score first.
+
+    Their mean is the mid-rank of rank statistics. Null scores tie for last. ``rows`` is read more
+    than once, so its scores must not depend on the order of a summation.
+    """
+    return by_group_size(
+        rows,
+        group_by,
+        small=lambda groups: _place_by_window(groups, score, group_by),
+        large=lambda groups: _place_by_counting(groups, score, group_by),
+    )
 
 
-def _rank_by_window(
+def _rank_in_place(
     rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str]
 ) -> DataFrame:
     def rank(ranking: Ranking) -> Column:
@@ -89,11 +97,10 @@ def _rank_by_window(
     return rows.withColumns({ranking.name: rank(ranking) for ranking in rankings})
 
 
-def _rank_by_counting(
+def _rank_scores_apart(
     rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str]
 ) -> DataFrame:
-    """Rank distinct scores rather than rows, so that a tie of any size collapses to one count."""
-    entry = [
+    entries = [
         F.struct(
             F.lit(number).alias("_ranking"),
             ranking.score().alias("_score"),
@@ -101,18 +108,35 @@ def _rank_by_counting(
         )
         for number, ranking in enumerate(rankings)
     ]
-    entries = rows.select("*", F.inline(F.array(*entry)))
-    board = [*group_by, "_ranking", "_competes"]
-    ties = entries.where("_competes").groupBy(*board, "_score").agg(F.count("*").alias("_tied"))
-    places = with_totals_before(ties, board, [F.asc_nulls_last("_score")], {"_better": "_tied"})
-    places = places.select(*board, "_score", (F.col("_better") + 1).cast("int").alias("_rank"))
-
-    if len(rankings) == 1:
-        ranked = lookup(entries, places, [*board, "_score"], "left")
-        return ranked.withColumnRenamed("_rank", rankings[0].name)
-    rank_columns = [
-        F.max(F.when(F.col("_ranking") == number, F.col("_rank"))).alias(ranking.name)
+    board = ["_ranking", *group_by]
+
+    def scores(groups: DataFrame) -> DataFrame:
+        return groups.select("_row", *group_by, F.inline(F.array(*entries))).where("_competes")
+
+    placed = by_group_size(
+        rows,
+        group_by,
+        small=lambda groups: _place_by_window(scores(groups), "_score", board),
+        large=lambda groups: _place_by_counting(scores(groups), "_score", board),
+    )
+    rank = F.col("first_place").cast("int")
+    rank_columns = (
+        F.max(F.when(F.col("_ranking") == number, rank)).alias(ranking.name)
         for number, ranking in enumerate(rankings)
-    ]
-    ranked = lookup(entries.where("_competes"), places, [*board, "_score"])
-    return rows.join(ranked.groupBy("_row").agg(*rank_columns).hint("merge"), "_row", "left")
+    )
+    return rows.join(placed.groupBy("_row").agg(*rank_columns).hint("merge"), "_row", "left")
+
+
+def _place_by_window(rows: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*group_by).orderBy(F.asc_nulls_last(score))
+    first, last = F.rank().over(ordered).cast("bigint"), F.count("*").over(ordered)
+    return rows.withColumns({"first_place": first, "last_place": last})
+
+
+def _place_by_counting(rows: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
+    """Order distinct scores rather than rows, so that a tie of any size collapses to one count."""
+    ties = rows.groupBy(*group_by, score).agg(F.count("*").alias("_tied"))
+    places = with_totals_before(ties, group_by, [F.asc_nulls_last(score)], {"_ahead": "_tied"})
+    first, last = F.col("_ahead") + 1, F.col("_ahead") + F.col("_tied")
+    places = places.select(*group_by, score, first.alias("first_place"), last.alias("last_place"))
+    return lookup(rows, places, [*group_by, score])

@@ -4,11 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.functions.measures import logistic
+
+# A fit ends with the step that gains less than about this much log-likelihood per case.
+_NEGLIGIBLE_GAIN = 1e-5
+_MAX_NEWTON_STEPS = 50
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -47,13 +51,26 @@ def fit_ridge(
 def fit_logistic(
     cases: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> LinearModel:
-    """Fit the log-odds that a 0/1 ``label`` is 1.
+    """Fit the log-odds that a 0/1 ``label`` is 1 by Newton's method, with one aggregation a step.
 
-    Unless both labels occur there is nothing to separate, and the model is the smoothed base rate.
+    The ``penalty`` on the squared weights covers the intercept too. The fit is therefore finite
+    even if all labels are equal, and gives even odds without any cases.
     """
-    count, ones = cases.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if ones in (0, count):
-        return LinearModel(float(np.log((ones + 1) / (count - ones + 1))), {})
-    vectors = cases.select(array_to_vector(F.array(*features)).alias("features"), label)
-    fitted = LogisticRegression(labelCol=label, regParam=penalty / count, tol=1e-4).fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    inputs = [F.lit(1.0), *map(F.col, features)]
+    chance = F.col("_chance")
+    slopes = F.array(*(F.sum((F.col(label) - chance) * x) for x in inputs))
+    curvatures = F.array(*(F.sum(chance * (1 - chance) * (x * y)) for x in inputs for y in inputs))
+
+    weights, model = np.zeros(len(inputs)), LinearModel(0.0, {})
+    for _ in range(_MAX_NEWTON_STEPS):
+        scored = cases.withColumn("_chance", logistic(model.score()))
+        count, slope, curvature = scored.agg(F.count("*"), slopes, curvatures).first()
+        if not count:
+            return model
+        curvature = np.reshape(curvature, (len(inputs), -1)) + penalty * np.eye(len(inputs))
+        step = np.linalg.solve(curvature, slope - penalty * weights)
+        weights += step
+        model = LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
+        if step @ curvature @ step / count < _NEGLIGIBLE_GAIN:
+            return model
+    raise RuntimeError(f"The fit has not settled after {_MAX_NEWTON_STEPS} steps.")

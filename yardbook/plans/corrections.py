@@ -16,7 +16,7 @@ from yardbook.plans.cleaning import clean, is_reported
 from yardbook.plans.courses import hardest_first
 from yardbook.plans.player_seasons import (
     player_season_table,
-    summarise_seasons,
+    summarise_seasons_with_names,
     with_season_ranks,
     with_trend,
 )
@@ -108,7 +108,8 @@ def refresh_seasons(
     """
     players = sized(players.select("player_id").distinct())
     their_results = join_on(results, players, ["player_id"], "left_semi")
-    current = checkpoint(with_trend(summarise_seasons(clean(their_results, first_season))))
+    summaries = summarise_seasons_with_names(clean(their_results, first_season))
+    current = checkpoint(with_trend(summaries))
 
     stored = table.read().select(*current.columns)
     previous = join_on(stored, players, ["player_id"], "left_semi")

@@ -8,8 +8,8 @@ from yardbook.functions.measures import settled, settled_mean
 from yardbook.functions.parsing import parse_date
 from yardbook.operators.joins import lookup
 from yardbook.operators.keys import has_key
-from yardbook.operators.ordering import with_recent_history, with_totals_before
 from yardbook.operators.ranking import Ranking, with_ranks
+from yardbook.operators.sequences import with_recent_history, with_run_numbers
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import EVENT, PLAYER_SEASON
 
@@ -49,10 +49,9 @@ def rolling_form(spark: SparkSession, data_dir: str, starts: int = 10) -> DataFr
 def find_cut_streaks(cleaned: DataFrame) -> DataFrame:
     """Each player's longest run of cuts made, the earliest if several tie, and the current one."""
     made, length = F.col("made_cut").eqNullSafe(1), F.col("length")
-    # Starts with the same number of misses before them are one streak and the miss that ends it.
-    numbered = with_totals_before(
-        dated_starts(cleaned, "made_cut"), ["player_id"], _SCHEDULE, {"run": (~made).cast("int")}
-    )
+    # A run is a streak together with the miss that ends it.
+    dated = dated_starts(cleaned, "made_cut")
+    numbered = with_run_numbers(dated, ["player_id"], _SCHEDULE, ends_run=~made, name="run")
     runs = numbered.groupBy("player_id", "run").agg(
         F.count("*").alias("starts"),
         F.count_if(made).alias("length"),

@@ -10,7 +10,12 @@ from yardbook.functions.measures import settled, settled_mean, settled_sum
 from yardbook.operators.ordering import first_rows_per_group, nulls_last, with_previous
 from yardbook.operators.ranking import Ranking, top_ranked, with_ranks
 from yardbook.plans.cleaning import clean_results
-from yardbook.plans.player_seasons import is_known_player, is_regular, summarise_seasons
+from yardbook.plans.player_seasons import (
+    is_known_player,
+    is_regular,
+    summarise_seasons,
+    summarise_seasons_with_names,
+)
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON, SG_MEASURES
 
 _ENTRANT = (*PLAYER_SEASON, "player", "tournaments_played")
@@ -164,7 +169,7 @@ def rank_movers(
 @job
 def biggest_movers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each season's most improved and most declined regulars."""
-    return rank_movers(_summaries(spark, data_dir), places)
+    return rank_movers(summarise_seasons(clean_results(spark, data_dir)), places)
 
 
 def leaders_by_minimum(summaries: DataFrame, minimums: Sequence[int]) -> DataFrame:
@@ -187,8 +192,9 @@ def leaders_by_minimum(summaries: DataFrame, minimums: Sequence[int]) -> DataFra
 @job
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the choice of tournament minimum changes the average leaderboard."""
-    return leaders_by_minimum(_summaries(spark, data_dir), minimums=(1, 5, 10, 15, 20))
+    summaries = summarise_seasons(clean_results(spark, data_dir))
+    return leaders_by_minimum(summaries, minimums=(1, 5, 10, 15, 20))
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_seasons(clean_results(spark, data_dir))
+    return summarise_seasons_with_names(clean_results(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
-from yardbook.functions.measures import settled, settled_mean, settled_sum
+from yardbook.functions.measures import named, settled
 from yardbook.operators.ordering import with_previous
 from yardbook.operators.profiling import describe
 from yardbook.operators.ranking import Ranking, with_ranks
@@ -30,18 +30,25 @@ def summarise_seasons(cleaned: DataFrame) -> DataFrame:
     """One row per season and player. Spark computes only the columns that a caller goes on to use.
 
     ``tournaments_played`` counts starts whether measured or not, so a sum is not always the mean
-    times that count. Of several spellings of the name, the first in sort order is shown.
+    times that count.
     """
-    position = F.col("finish_position")
-    return cleaned.groupBy(*PLAYER_SEASON).agg(
-        F.min("player").alias("player"),
-        F.count("*").alias("tournaments_played"),
-        *(settled_mean(measure).alias(f"avg_{measure}") for measure in SG_MEASURES),
-        *(settled_sum(measure).alias(f"sum_{measure}") for measure in SG_MEASURES),
-        F.count_if(position == 1).alias("wins"),
-        F.count_if(position <= 5).alias("top_5_finishes"),
-        F.count_if(position <= 10).alias("top_10_finishes"),
-        F.sum("made_cut").alias("cuts_made"),
+    tallies = cleaned.groupBy(*PLAYER_SEASON).agg(*named(_tallies()))
+    return tallies.select(*PLAYER_SEASON, *_summary_columns())
+
+
+def summarise_seasons_with_names(cleaned: DataFrame) -> DataFrame:
+    """The same summaries with ``player``: of several spellings, the first in sort order.
+
+    An aggregate of text makes Spark sort its input. So the results are first tallied per spelling,
+    by hashing, and only those tallies are sorted.
+    """
+    tallies = _tallies()
+    return (
+        cleaned.groupBy(*PLAYER_SEASON, "player")
+        .agg(*named(tallies))
+        .groupBy("player_id", "season")
+        .agg(F.min("player").alias("player"), *(F.sum(name).alias(name) for name in tallies))
+        .select(*PLAYER_SEASON, "player", *_summary_columns())
     )
 
 
@@ -72,7 +79,7 @@ def with_season_ranks(
 
 def player_season_table(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS) -> DataFrame:
     """The published player table: the summary, then twelve ranks, then the trend."""
-    table = with_season_ranks(with_trend(summarise_seasons(cleaned)), min_tournaments)
+    table = with_season_ranks(with_trend(summarise_seasons_with_names(cleaned)), min_tournaments)
     return table.select(*table.drop(*TREND_COLUMNS).columns, *TREND_COLUMNS)
 
 
@@ -101,7 +108,7 @@ def split_by_game(summaries: DataFrame) -> DataFrame:
 @job
 def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player trends page: short game, long game and total, season by season."""
-    return split_by_game(summarise_seasons(clean_results(spark, data_dir)))
+    return split_by_game(summarise_seasons_with_names(clean_results(spark, data_dir)))
 
 
 @job
@@ -110,7 +117,7 @@ def rank_threshold_check(
 ) -> DataFrame:
     """The short player-seasons, which must have a rank by total and none by average."""
     shown = (*PLAYER_SEASON, "player", "tournaments_played")
-    summaries = summarise_seasons(clean_results(spark, data_dir))
+    summaries = summarise_seasons_with_names(clean_results(spark, data_dir))
     narrow = summaries.select(*shown, "avg_sg_total", "sum_sg_total")
     return (
         with_season_ranks(narrow, min_tournaments, ["sg_total"])
@@ -132,3 +139,24 @@ def events_played_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"p{percent}" for percent in percents),
         F.col("max_value").cast("bigint").alias("max_events"),
     )
+
+
+def _tallies() -> dict[str, Column]:
+    """The counts and sums behind a summary. Those of parts add up to those of the whole."""
+    position = F.col("finish_position")
+    return {
+        "tournaments_played": F.count("*"),
+        **{f"sum_{measure}": F.sum(measure) for measure in SG_MEASURES},
+        **{f"count_{measure}": F.count(measure) for measure in SG_MEASURES},
+        "wins": F.count_if(position == 1),
+        "top_5_finishes": F.count_if(position <= 5),
+        "top_10_finishes": F.count_if(position <= 10),
+        "cuts_made": F.sum("made_cut"),
+    }
+
+
+def _summary_columns() -> list[Column | str]:
+    means = {f"avg_{sg}": settled(F.try_divide(f"sum_{sg}", f"count_{sg}")) for sg in SG_MEASURES}
+    sums = {f"sum_{sg}": settled(f"sum_{sg}") for sg in SG_MEASURES}
+    finishes = ("wins", "top_5_finishes", "top_10_finishes", "cuts_made")
+    return ["tournaments_played", *named(means | sums), *finishes]

@@ -7,7 +7,7 @@ a small matrix, and returns only the pairs that met often enough.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +18,33 @@ from yardbook.operators.ordering import with_row_numbers
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
 from yardbook.session import task_rows
-from yardbook.workspace import checkpoint
+from yardbook.workspace import checkpoint, checkpoint_with
 
 SQUAD_SIZE = 256
 
 _SQUADS = ("squad_a", "squad_b")
-_TALLY_SCHEMA = "a bigint, b bigint, meetings bigint, ahead bigint, behind bigint, margin double"
+_PLAYERS = ("player_a", "player_b")
+_COUNTS = ("meetings", "a_better", "b_better")
+_TALLY_SCHEMA = ", ".join([*(f"{name} bigint" for name in _PLAYERS + _COUNTS), "margin double"])
 
 
-def tally_meetings(cleaned: DataFrame, min_meetings: int, squad_size: int = SQUAD_SIZE) -> DataFrame:
+def tally_meetings(
+    cleaned: DataFrame, min_meetings: int, squad_size: int = SQUAD_SIZE
+) -> DataFrame:
     """The exact record of every two players measured together at least ``min_meetings`` times."""
     scores = cleaned.select(*RESULT_KEY, "sg_total").dropna()
     cards = _deal_cards(scores, min_meetings, squad_size)
     cards_per_task = max(task_rows(cleaned.sparkSession) // squad_size, 1)
-    tallies = _tally(_common_cards(cards, min_meetings, cards_per_task), min_meetings)
-
-    def by_lower_id(if_a: Column, if_b: Column) -> Column:
-        return F.sum(F.when(F.col("a") < F.col("b"), if_a).otherwise(if_b))
-
-    meetings, ahead, behind, margin = map(F.col, ("meetings", "ahead", "behind", "margin"))
-    return (
-        tallies.groupBy(F.least("a", "b").alias("player_a"), F.greatest("a", "b").alias("player_b"))
-        .agg(
-            F.sum(meetings).alias("meetings"),
-            by_lower_id(ahead, behind).alias("a_better"),
-            by_lower_id(behind, ahead).alias("b_better"),
-            F.sum(meetings - ahead - behind).alias("draws"),
-            settled(by_lower_id(margin, -margin) / F.sum(meetings)).alias("avg_margin"),
-        )
-        .where(meetings >= min_meetings)
+    common_cards, in_parts = _common_cards(cards, min_meetings, cards_per_task)
+    tallies = _tally(common_cards, min_meetings)
+    if in_parts:
+        sums = (F.sum(name).alias(name) for name in (*_COUNTS, "margin"))
+        tallies = tallies.groupBy(*_PLAYERS).agg(*sums).where(F.col("meetings") >= min_meetings)
+    return tallies.select(
+        *_PLAYERS,
+        *_COUNTS,
+        (F.col("meetings") - F.col("a_better") - F.col("b_better")).alias("draws"),
+        settled(F.col("margin") / F.col("meetings")).alias("avg_margin"),
     )
 
 
@@ -73,11 +71,14 @@ def _deal_cards(scores: DataFrame, min_meetings: int, squad_size: int) -> DataFr
     )
 
 
-def _common_cards(cards: DataFrame, min_meetings: int, cards_per_task: int) -> DataFrame:
+def _common_cards(
+    cards: DataFrame, min_meetings: int, cards_per_task: int
+) -> tuple[DataFrame, bool]:
     """The two cards of each tournament shared by two squads that may hold a qualifying pair.
 
     Players who meet n times meet at least once outside the n - 1 most crowded tournaments. So those
     never bring squads together; their cards only join the squads that have met elsewhere.
+    A long common history is dealt into parts, and the second result says whether any was.
     """
     by_squads = cards.groupBy("tournament_id").count().orderBy(F.desc("count"), "tournament_id")
     crowded_ids = F.broadcast(checkpoint(by_squads.limit(max(min_meetings - 1, 0))))
@@ -87,16 +88,17 @@ def _common_cards(cards: DataFrame, min_meetings: int, cards_per_task: int) -> D
     met = _side(ordinary, "a").join(_side(ordinary, "b").hint("merge"), "tournament_id")
     met = met.where(F.col("squad_a") <= F.col("squad_b"))
     parts = F.ceil(F.count("*") / cards_per_task).alias("parts")
-    squad_pairs = checkpoint(met.groupBy(*_SQUADS).agg(parts))
+    is_long = F.col("parts") > 1
+    squad_pairs, found = checkpoint_with(met.groupBy(*_SQUADS).agg(parts), long=F.count_if(is_long))
     with_first = lookup(squad_pairs.drop("parts"), _side(crowded, "a"), ["squad_a"])
     met_in_crowd = lookup(with_first, _side(crowded, "b"), ["tournament_id", "squad_b"])
 
-    long_histories = squad_pairs.where(F.col("parts") > 1)
-    return (
-        lookup(met.unionByName(met_in_crowd), long_histories, _SQUADS, "left")
+    common = (
+        lookup(met.unionByName(met_in_crowd), squad_pairs.where(is_long), _SQUADS, "left")
         .fillna(1, "parts")
         .withColumn("part", F.pmod(F.xxhash64("tournament_id"), F.col("parts")))
     )
+    return common, found["long"] > 0
 
 
 def _side(cards: DataFrame, side: str) -> DataFrame:
@@ -104,25 +106,44 @@ def _side(cards: DataFrame, side: str) -> DataFrame:
 
 
 def _tally(common_cards: DataFrame, min_meetings: int) -> DataFrame:
-    def tally_squads(cards: pd.DataFrame) -> pd.DataFrame:
-        squad_a = np.unique(np.concatenate(cards.players_a.tolist()))
-        squad_b = np.unique(np.concatenate(cards.players_b.tolist()))
-        meetings, ahead, behind = np.zeros((3, len(squad_a), len(squad_b)), dtype=np.int64)
-        margin = np.zeros(meetings.shape)
-        for card in cards.itertuples():
-            cells = np.ix_(squad_a.searchsorted(card.players_a), squad_b.searchsorted(card.players_b))
-            lead = np.subtract.outer(card.scores_a, card.scores_b)
-            meetings[cells] += 1
-            ahead[cells] += lead > 0
-            behind[cells] += lead < 0
-            margin[cells] += lead
+    def score_sheet(cards: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+        """A squad's ids, and its scores by player and card: NaN where a player was absent."""
+        players = cards[f"players_{side}"].combine_chunks()
+        scores = cards[f"scores_{side}"].combine_chunks()
+        squad, seats = np.unique(players.flatten(), return_inverse=True)
+        sheet = np.full((len(squad), len(cards)), np.nan)
+        sheet[seats, np.repeat(np.arange(len(cards)), players.value_lengths())] = scores.flatten()
+        return squad, sheet
+
+    def tally_squads(cards: pa.Table) -> pa.Table:
+        (squad_a, sheet_a), (squad_b, sheet_b) = score_sheet(cards, "a"), score_sheet(cards, "b")
+        played_a, played_b = ~np.isnan(sheet_a), ~np.isnan(sheet_b)
+        meetings = (played_a.astype(float) @ played_b.astype(float).T).astype(np.int64)
 
         # A task that sees only a part of two squads' history cannot rule any pair out.
-        first = cards.iloc[0]
-        kept = meetings >= (max(min_meetings, 1) if first.parts == 1 else 1)
-        a, b = np.nonzero(np.triu(kept, 1) if first.squad_a == first.squad_b else kept)
-        figures = {"meetings": meetings, "ahead": ahead, "behind": behind, "margin": margin}
-        players = pd.DataFrame({"a": squad_a[a], "b": squad_b[b]})
-        return players.assign(**{name: matrix[a, b] for name, matrix in figures.items()})
-
-    return common_cards.groupBy(*_SQUADS, "part").applyInPandas(tally_squads, _TALLY_SCHEMA)
+        kept = meetings >= (max(min_meetings, 1) if cards["parts"][0].as_py() == 1 else 1)
+        if cards["squad_a"][0] == cards["squad_b"][0]:
+            kept = np.triu(kept, 1)
+
+        ahead, behind = np.zeros((2, *kept.shape), dtype=np.int64)
+        margin = np.zeros(kept.shape)
+        for seat in np.flatnonzero(kept.any(axis=1)):
+            rivals, starts = kept[seat], played_a[seat]
+            lead = sheet_a[seat, starts] - sheet_b[:, starts][rivals]
+            ahead[seat, rivals], behind[seat, rivals] = (lead > 0).sum(1), (lead < 0).sum(1)
+            margin[seat, rivals] = np.nansum(lead, axis=1)
+
+        a, b = np.nonzero(kept)
+        a, b = squad_a[a], squad_b[b]
+        return pa.table(
+            {
+                "player_a": np.minimum(a, b),
+                "player_b": np.maximum(a, b),
+                "meetings": meetings[kept],
+                "a_better": np.where(a < b, ahead[kept], behind[kept]),
+                "b_better": np.where(a < b, behind[kept], ahead[kept]),
+                "margin": np.where(a < b, margin[kept], -margin[kept]),
+            }
+        )
+
+    return common_cards.groupBy(*_SQUADS, "part").applyInArrow(tally_squads, _TALLY_SCHEMA)

@@ -45,3 +45,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given to order."""
     return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of pieces that the session shuffles a large table into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import job
 from yardbook.functions.measures import settled, strokes_vs_par
-from yardbook.operators.joins import broadcast_if_small, size_in_bytes
+from yardbook.operators.joins import size_in_bytes, with_join_hint
 from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import is_reported
 from yardbook.plans.corrections import MESSAGE_ORDER, latest_messages, message_version
@@ -61,14 +61,14 @@ class LiveTotals:
             offered, figures = scratch.store_with(
                 "offered", latest_messages(messages), size=size_in_bytes(messages)
             )
-            standing = winners.before(batch_id, only=broadcast_if_small(offered, figures["size"]))
+            standing = winners.before(batch_id, only=with_join_hint(offered, figures["size"]))
             changes, figures = scratch.store_with(
                 "changes", _changes(offered, standing), size=size_in_bytes(messages)
             )
             winners.upsert(changes.where("added").drop("added"), batch_id)
 
             counted = changes.where(is_reported())
-            groups = broadcast_if_small(counted.select(*self.group_by).distinct(), figures["size"])
+            groups = with_join_hint(counted.select(*self.group_by).distinct(), figures["size"])
             terms = self._signed_terms(counted).unionByName(totals.before(batch_id, only=groups))
             sums = (F.sum(name).alias(name) for name in terms.columns if name not in self.group_by)
             totals.upsert(terms.groupBy(*self.group_by).agg(*sums), batch_id)

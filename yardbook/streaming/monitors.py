@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import job
 from yardbook.functions.parsing import parse_date
-from yardbook.operators.joins import lookup
+from yardbook.operators.joins import join_on, sized
 from yardbook.operators.keys import has_key
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
@@ -76,8 +76,9 @@ def watched_results(cleaned: DataFrame) -> DataFrame:
 def find_contradictions(watched: DataFrame, messages: DataFrame) -> DataFrame:
     """The messages that differ from their watched result, with the old and the new values."""
     old, new = ({name: f"{side}_{name}" for name in _WATCHED} for side in ("old", "new"))
+    arrived = sized(messages.withColumnsRenamed(new), may_be_skewed=True)
     return (
-        lookup(watched.withColumnsRenamed(old), messages.withColumnsRenamed(new), RESULT_KEY)
+        join_on(watched.withColumnsRenamed(old), arrived, RESULT_KEY)
         .where(F.struct(*old.values()) != F.struct(*new.values()))
         .select(*_ALERT_KEY, *_ALERT_VALUES)
     )

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from yardbook.functions.measures import named
 from yardbook.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -87,5 +88,4 @@ class Scratch:
 
 def _observe(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return rows.observe(observation, *named), observation
+    return rows.observe(observation, *named(figures)), observation
