@@ -11,7 +11,7 @@ from yardbook.catalog import Job, all_jobs
 from yardbook.plans.cleaning import clean_results
 from yardbook.plans.publishing import publish
 from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS
-from yardbook.session import build_session
+from yardbook.session import SMALL_DATA_SETTINGS, build_session
 from yardbook.sources.published import publish_table
 from yardbook.sources.tables import import_exports
 from yardbook.streaming.arrivals import arriving_feed, catch_up
@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.command == "follow" and arguments.stream == "alerts" and not arguments.data_dir:
         parser.error("the alerts stream needs --data-dir")
-    spark = SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
+    settings = (SMALL_DATA_SETTINGS if arguments.small else {}) | dict(arguments.conf)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     arguments.action(spark, arguments)
 
 
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each job's keyword parameters become its options."""
     parser = argparse.ArgumentParser(prog="yardbook", description="Golf analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--small", action="store_true", help="tune for little data on one machine")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -91,6 +93,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     function = all_jobs()[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(function)}
     result = function(spark, arguments.data_dir, **options)
+    if arguments.where:
+        result = result.where(arguments.where)
     if arguments.save:
         publish_table(result, arguments.save, arguments.job)
     else:
@@ -118,6 +122,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataStreamWri
 
 def _add_job_arguments(command: argparse.ArgumentParser, function: Job) -> None:
     command.add_argument("data_dir")
+    command.add_argument("--where", metavar="CONDITION", help="a SQL filter on the result")
     command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet and CSV")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print this many")
     for option in _options(function):

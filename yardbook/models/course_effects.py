@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from yardbook.catalog import job
 from yardbook.operators.components import link_by, with_component
 from yardbook.operators.fixed_point import solve
-from yardbook.operators.joins import lookup
+from yardbook.operators.joins import HotKeys, find_hot_keys, lookup
 from yardbook.operators.keys import has_key
 from yardbook.plans.cleaning import clean_results
 from yardbook.workspace import Scratch, checkpoint
 
 STANDARD_PAR = 72
 
-# The error allowed in an adjusted score, as a share of the mean score.
+# The error allowed in an adjusted score, as a share of that score.
 _TOLERANCE = 3e-5
 
 
@@ -46,9 +46,11 @@ def adjust_courses(cleaned: DataFrame, penalty: float = 10.0) -> DataFrame:
             .agg(F.count("*").alias("starts"), F.sum(F.col("score") - mean).alias("over_mean")),
         )
         start = courses.withColumn("value", (average - mean) * rows / (rows + penalty))
-        solved = solve(start, partial(_improve, visits, penalty), _TOLERANCE * mean, scratch)
-        adjusted = (mean + F.col("value")).alias("adjusted_score")
-        return checkpoint(solved.select("course", rows, average, adjusted))
+        adjusted = mean + F.col("value")
+        hot = {key: find_hot_keys(visits, [key]) for key in ("player_id", "course_no")}
+        improve = partial(_improve, visits, hot, penalty)
+        solved = solve(start, improve, _TOLERANCE * F.abs(adjusted), scratch)
+        return checkpoint(solved.select("course", rows, average, adjusted.alias("adjusted_score")))
 
 
 @job
@@ -74,7 +76,9 @@ def comparable_course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_courses(clean_results(spark, data_dir))
 
 
-def _improve(visits: DataFrame, penalty: float, courses: DataFrame) -> DataFrame:
+def _improve(
+    visits: DataFrame, hot: dict[str, HotKeys], penalty: float, courses: DataFrame
+) -> DataFrame:
     """Set the players' effects from the courses' in ``value``, then the courses' from those."""
     starts = F.col("starts")
     weight = F.sum(starts) + penalty
@@ -83,7 +87,7 @@ def _improve(visits: DataFrame, penalty: float, courses: DataFrame) -> DataFrame
         return F.sum(F.col("over_mean") - starts * F.col(other_effect)) / weight
 
     players = (
-        lookup(visits, courses.select("course_no", "value"), ["course_no"])
+        lookup(visits, courses.select("course_no", "value"), ["course_no"], hot=hot["course_no"])
         .groupBy("player_id")
         .agg(best_effect("value").alias("effect"), (penalty / weight).alias("held"))
     )
@@ -91,7 +95,7 @@ def _improve(visits: DataFrame, penalty: float, courses: DataFrame) -> DataFrame
     # Dividing by that part bounds the error (Varah, 1975).
     visible = (penalty + F.sum(starts * F.col("held"))) / weight
     targets = (
-        lookup(visits, players, ["player_id"])
+        lookup(visits, players, ["player_id"], hot=hot["player_id"])
         .groupBy("course_no")
         .agg(best_effect("effect").alias("target"), visible.alias("visible"))
     )

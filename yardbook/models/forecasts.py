@@ -128,11 +128,10 @@ def _records(entries: DataFrame) -> DataFrame:
     pasts = seasons.withColumns({name: F.collect_list(name).over(earlier) for name in outcomes})
 
     def faded(name: str, part: str) -> Column:
-        return F.aggregate(
-            name,
-            F.lit(0.0),
-            lambda so_far, past: so_far + past[part] * _FADE ** (F.col("season") - past["season"] - 1),
-        )
+        def add(so_far: Column, past: Column) -> Column:
+            return so_far + past[part] * _FADE ** (F.col("season") - past["season"] - 1)
+
+        return F.aggregate(name, F.lit(0.0), add)
 
     return pasts.withColumns(
         {name: faded(name, "sum") / (faded(name, "count") + _AVERAGE_STARTS) for name in outcomes}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from yardbook.catalog import job
 from yardbook.functions.measures import logistic
 from yardbook.operators.fixed_point import solve
-from yardbook.operators.joins import lookup
+from yardbook.operators.joins import HotKeys, find_hot_keys, lookup
 from yardbook.operators.ranking import with_places
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
@@ -38,13 +38,14 @@ def rate_players(cleaned: DataFrame, prior_games: float = 10.0) -> DataFrame:
     games, wins = F.col("starts") + prior_games, F.col("wins") + prior_games / 2
     with Scratch(cleaned.sparkSession) as scratch:
         entries = scratch.store("entries", _entries(cleaned))
+        hot = {key: find_hot_keys(entries, [key]) for key in RESULT_KEY}
 
         def improve(players: DataFrame) -> DataFrame:
             against_prior = logistic(F.col("value"))
             expected = F.col("expected_wins") + prior_games * against_prior
             # Only the prior games resist a shift of all strengths, so they bound the error.
             resistance = prior_games * against_prior * (1 - against_prior)
-            return players.join(_expected_wins(entries, players), "player_id").withColumns(
+            return players.join(_expected_wins(entries, players, hot), "player_id").withColumns(
                 {
                     "step": _log_odds(wins, games) - _log_odds(expected, games),
                     "error": F.abs(wins - expected) / resistance,
@@ -56,7 +57,7 @@ def rate_players(cleaned: DataFrame, prior_games: float = 10.0) -> DataFrame:
             .agg(F.count("*").alias("starts"), F.sum("won").alias("wins"))
             .withColumn("value", _log_odds(wins, games))
         )
-        solved = solve(scratch.store("start", start), improve, _TOLERANCE, scratch)
+        solved = solve(scratch.store("start", start), improve, F.lit(_TOLERANCE), scratch)
         return checkpoint(solved.select("player_id", "starts", F.exp("value").alias("strength")))
 
 
@@ -77,17 +78,17 @@ def _entries(cleaned: DataFrame) -> DataFrame:
     return contested.select(*RESULT_KEY, (beaten / opponents).alias("won"))
 
 
-def _expected_wins(entries: DataFrame, players: DataFrame) -> DataFrame:
+def _expected_wins(entries: DataFrame, players: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
     """What each player should have won, given the log-strengths in ``value``."""
     position = F.col("value") * _BINS
     binned = players.select(
         "player_id", F.floor(position).alias("bin"), (position - F.floor(position)).alias("excess")
     )
-    entrants = lookup(entries, binned, ["player_id"])
+    entrants = lookup(entries, binned, ["player_id"], hot=hot["player_id"])
     index = (F.col("bin") - F.col("first_bin")).cast("int")
     below, above = F.get("share_by_bin", index), F.get("share_by_bin", index + 1)
     return (
-        lookup(entrants, _fields(entrants), ["tournament_id"])
+        lookup(entrants, _fields(entrants), ["tournament_id"], hot=hot["tournament_id"])
         .groupBy("player_id")
         .agg(F.sum(below + F.col("excess") * (above - below)).alias("expected_wins"))
     )

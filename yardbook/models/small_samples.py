@@ -90,10 +90,10 @@ def plausible_ranks(
     board = with_ranks(regulars, [Ranking("board_rank", "avg_sg_total")], ["season"])
     is_high = F.col("is_high")
     ends = board.withColumn("is_high", F.explode(F.lit([True, False])))
-    downwards = [F.when(is_high, F.col("avg_high")).otherwise(F.col("avg_low")).desc(), is_high.desc()]
+    end = F.when(is_high, F.col("avg_high")).otherwise(F.col("avg_low"))
     passed = {"highs": is_high.cast("int"), "lows": (~is_high).cast("int")}
     return (
-        with_totals_before(ends, ["season"], [*downwards, "player_id"], passed)
+        with_totals_before(ends, ["season"], [end.desc(), is_high.desc(), "player_id"], passed)
         .where(is_known_player())
         .groupBy(*board.columns)
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.operators.joins import join_on, lookup
+from yardbook.operators.joins import lookup
 from yardbook.workspace import Scratch
 
 
@@ -45,7 +45,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
-    return join_on(edges, lowest, ["low"], "left").select(
+    return lookup(edges, lowest, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -54,7 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node's smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.col("low") != F.col("lowest")
-    return join_on(edges, lowest, ["high"]).select(
+    return lookup(edges, lowest, ["high"]).select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         moved.alias("moved"),

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.workspace import Scratch
@@ -15,11 +15,11 @@ _MEMORY = 8
 def solve(
     start: DataFrame,
     improve: Callable[[DataFrame], DataFrame],
-    tolerance: float,
+    tolerance: Column,
     scratch: Scratch,
     max_passes: int = 300,
 ) -> DataFrame:
-    """Improve the ``value`` column of ``start`` until it is within ``tolerance`` of the solution.
+    """Improve the ``value`` column of ``start`` until each row is within its ``tolerance``.
 
     ``improve`` adds two columns to the table: the ``step`` that plain iteration would take, and an
     ``error`` whose maximum bounds the distance to the solution. Every pass reads all the data, so
@@ -37,10 +37,10 @@ def solve(
         state, figures = scratch.store_with(
             "state",
             stepped.select(*start.columns, *history, "error"),
-            error=F.zeroifnull(F.max("error")),
+            unsettled=F.max("error") > F.min(tolerance),
             products=F.array(*with_latest),
         )
-        if figures["error"] <= tolerance:
+        if not figures["unsettled"]:
             return state.select(*start.columns)
 
         products = np.pad(products, (0, 1))
@@ -49,7 +49,7 @@ def solve(
         recent, products = [recent[index] for index in kept], products[np.ix_(kept, kept)]
         blend = (F.col(f"next_{other}") * w for other, w in zip(recent, _blend_weights(products)))
         state = state.drop("error").withColumn("value", sum(blend))
-    raise RuntimeError(f"No solution within {tolerance} after {max_passes} passes.")
+    raise RuntimeError(f"No solution within the tolerance after {max_passes} passes.")
 
 
 def _worth_keeping(products: np.ndarray) -> list[int]:

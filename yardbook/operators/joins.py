@@ -4,18 +4,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from yardbook.functions.measures import total
-from yardbook.session import broadcast_bytes, shuffle_partitions
+from yardbook.session import broadcast_bytes, shuffle_partitions, task_rows
 from yardbook.workspace import checkpoint_with
 
+# Hashes of the keys that have more rows than one task should get.
+HotKeys = list[int]
+
+# Any further key has under 1% of the rows, and is left to adaptive execution.
+_MOST_HOT_KEYS = 100
+
+# A key that just fills a task shows up this often in the sample.
+_SIGHTINGS = 100
+
 _WORD_BYTES = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with a bounded number of rows per key, as its size allows."""
-    return join_on(rows, sized(table), keys, how)
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table with a bounded number of rows per key. Null matches null.
+
+    The table is computed and measured first. If it is small it is broadcast, and ``rows`` stay
+    where they are. Otherwise both are shuffled, and the rows of a hot key are spread over all
+    tasks. A loop can find the ``hot`` keys once and pass them in.
+    """
+    table, figures = checkpoint_with(table, size=size_in_bytes(table))
+    size = figures["size"]
+    if size > broadcast_bytes(rows.sparkSession):
+        hot = find_hot_keys(rows, keys) if hot is None else hot
+        if hot:
+            rows, table = _salted(rows, table, keys, hot)
+            keys = [*keys, "_salt"]
+    return join_on(rows, with_join_hint(table, size), keys, how).drop("_salt")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys, judged by a sample. They decide where rows are joined, never the result.
+
+    Adaptive execution looks for skew too, but in compressed bytes, and the rows of one key
+    compress many times better than others.
+    """
+    limit = task_rows(rows.sparkSession)
+    fraction = min(_SIGHTINGS / limit, 1.0)
+    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    hot = sightings.groupBy("key").count().where(F.col("count") > limit * fraction)
+    return [row.key for row in hot.orderBy(F.desc("count")).head(_MOST_HOT_KEYS)]
 
 
 def join_on(
@@ -23,9 +63,9 @@ def join_on(
 ) -> DataFrame:
     """Join on ``keys`` as grouping compares them: null matches null.
 
-    The null-safe comparison also lets adaptive execution split a hot key over many tasks. It does
-    that only where both sides come straight from a shuffle, which a table just aggregated by the
-    same keys would not, under a plain equality.
+    The null-safe comparison also lets adaptive execution split a large partition. It does that
+    only where both sides come straight from a shuffle, which a table just aggregated by the same
+    keys would not, under a plain equality.
     """
     if not keys:
         raise ValueError("A join needs at least one key.")
@@ -46,20 +86,34 @@ def with_join_hint(table: DataFrame, size: int, may_be_skewed: bool = False) ->
     A small table is broadcast, so the other side is not shuffled. If each task's share of it is
     small, the tasks hash their shares, so the other side is not sorted. Any other is merged.
     """
-    spark = table.sparkSession
-    limit = broadcast_bytes(spark)
+    limit = broadcast_bytes(table.sparkSession)
     if size <= limit:
         return table.hint("broadcast")
-    share = size / shuffle_partitions(spark)
+    share = size / shuffle_partitions(table.sparkSession)
     return table.hint("merge" if may_be_skewed or share > limit else "shuffle_hash")
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate for the memory taken by a table of numbers, text and arrays of numbers."""
-    size = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
+    """An aggregate for the memory taken by a table of text and of plain or nested numbers."""
+    words, varying = len(table.columns) + 1, []
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name))
+            varying.append(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
-            size += (F.zeroifnull(F.array_size(field.name)) + 2) * _WORD_BYTES
-    return total(size)
+            varying.append((F.array_size(field.name) + 2) * _WORD_BYTES)
+        elif isinstance(field.dataType, StructType):
+            words += len(field.dataType) + 1
+    return total(sum(map(F.zeroifnull, varying), F.lit(words * _WORD_BYTES).cast("bigint")))
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of a hot key many values of ``_salt``, and the table a copy for each."""
+    # A hash depends on the type of its value, so both sides use the types of ``rows``.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % salts),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -26,32 +26,33 @@ _BLOCK_LEVEL = 3
 def nearest_neighbours(
     points: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], count: int
 ) -> DataFrame:
-    """The ``count`` nearest others in each point's group: ``match_no``, ``neighbour``, ``distance``.
+    """Each point's ``count`` nearest in its group, as ``match_no``, ``neighbour``, ``distance``.
 
     Distances are Euclidean. ``key`` is unique within a group, there are at most five ``features``,
     and ``points`` should be a checkpoint or a stored table.
     """
-    on_curve = points.select(*group_by, key, *features, _curve_place(points, features).alias("z"))
-    numbered = with_row_numbers(on_curve, [*group_by, "z", *features, key], "number").drop("z")
+    points = points.select(*group_by, key, *features)
+    on_curve = points.withColumn("_place", _curve_place(points, features))
+    numbered = with_row_numbers(on_curve, [*group_by, "_place", *features, key], "_number")
     nearby, figures = checkpoint_with(
         _nearest_in_block(numbered, group_by, key, features, count), points=F.count("*")
     )
 
     # A point with too few others in its block searches without a limit.
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(float("inf"))).alias("radius")
-    searches = nearby.select(*group_by, key, *features, "block", radius, F.lit(0).alias("box"))
-    searcher = searches.drop("box").columns
+    radius = F.coalesce(F.get("distance", count - 1), F.lit(float("inf"))).alias("_radius")
+    searches = nearby.select(*group_by, key, *features, "_block", radius, F.lit(0).alias("_box"))
+    searcher = searches.drop("_box").columns
     levels = _nested_boxes(numbered, group_by, key, features, figures["points"])
     for level, boxes in reversed(list(enumerate(levels))):
         searches = (
-            join_on(searches, boxes, [*group_by, "box"])
-            .select(*searcher, F.col("content").alias("box"), _gap(features).alias("distance"))
-            .where(F.col("distance") < F.col("radius"))
+            join_on(searches, boxes, [*group_by, "_box"])
+            .select(*searcher, F.col("_content").alias("_box"), _gap(features).alias("distance"))
+            .where(F.col("distance") < F.col("_radius"))
         )
         if level == _BLOCK_LEVEL:
-            searches = searches.where(F.col("box") != F.col("block"))
+            searches = searches.where(F.col("_box") != F.col("_block"))
 
-    closer = searches.select(*group_by, key, F.col("box").alias("neighbour"), "distance")
+    closer = searches.select(*group_by, key, F.col("_box").alias("neighbour"), "distance")
     in_block = nearby.select(*group_by, key, F.inline(F.arrays_zip("neighbour", "distance")))
     best = first_rows_per_group(
         in_block.unionByName(closer), [key, *group_by], ["distance", "neighbour"], count
@@ -70,44 +71,46 @@ def _nearest_in_block(
         np.fill_diagonal(squared, -1)
         nearest = np.argsort(squared, axis=1)[:, 1 : count + 1]
         distances = np.sqrt(np.take_along_axis(squared, nearest, axis=1))
-        return block.assign(neighbour=list(block[key].to_numpy()[nearest]), distance=list(distances))
+        neighbours = block[key].to_numpy()[nearest]
+        return block.assign(neighbour=list(neighbours), distance=list(distances))
 
-    blocks = numbered.withColumn("block", F.expr(f"number div {_FAN_OUT**_BLOCK_LEVEL}"))
+    blocks = numbered.withColumn("_block", F.expr(f"_number div {_FAN_OUT**_BLOCK_LEVEL}"))
     compared = blocks.withColumns({"neighbour": F.array(key), "distance": F.array(F.lit(0.0))})
     # Few bytes but much work: with a set number of partitions, Spark does not merge them.
-    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), "block", *group_by)
-    return spread.groupBy("block", *group_by).applyInPandas(compare, compared.schema)
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), "_block", *group_by)
+    return spread.groupBy("_block", *group_by).applyInPandas(compare, compared.schema)
 
 
 def _nested_boxes(
     numbered: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], points: int
 ) -> list[DataFrame]:
-    """Per level, from the points up to box 0: each ``content`` of a ``box``, with its bounds."""
-    bounds = {f"{end}_{feature}": feature for feature in features for end in ("min", "max")}
+    """Per level, from the points up to box 0: each ``_content`` of a ``_box``, with its bounds."""
+    bounds = {f"_{end}_{feature}": feature for feature in features for end in ("min", "max")}
     contents = numbered.select(
         *group_by,
-        F.expr(f"number div {_FAN_OUT}").alias("box"),
-        F.col(key).alias("content"),
+        F.expr(f"_number div {_FAN_OUT}").alias("_box"),
+        F.col(key).alias("_content"),
         *(F.col(feature).alias(bound) for bound, feature in bounds.items()),
     )
     levels = [sized(contents)]
     while len(levels) <= _BLOCK_LEVEL or _FAN_OUT ** len(levels) <= points:
-        contents = levels[-1].groupBy(*group_by, F.col("box").alias("content"))
+        contents = levels[-1].groupBy(*group_by, F.col("_box").alias("_content"))
         contents = contents.agg(
-            *(F.min(f"min_{feature}").alias(f"min_{feature}") for feature in features),
-            *(F.max(f"max_{feature}").alias(f"max_{feature}") for feature in features),
+            *(F.min(f"_min_{feature}").alias(f"_min_{feature}") for feature in features),
+            *(F.max(f"_max_{feature}").alias(f"_max_{feature}") for feature in features),
         )
-        levels.append(sized(contents.withColumn("box", F.expr(f"content div {_FAN_OUT}"))))
+        levels.append(sized(contents.withColumn("_box", F.expr(f"_content div {_FAN_OUT}"))))
     return levels
 
 
 def _gap(features: Sequence[str]) -> Column:
     """The distance from a point to the nearest spot within the bounds beside it."""
-    gaps = (
-        F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0))
-        for axis in features
-    )
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    squared = F.lit(0.0)
+    for feature in features:
+        own, low, high = F.col(feature), F.col(f"_min_{feature}"), F.col(f"_max_{feature}")
+        gap = F.greatest(low - own, own - high, F.lit(0.0))
+        squared += gap * gap
+    return F.sqrt(squared)
 
 
 def _curve_place(points: DataFrame, features: Sequence[str]) -> Column:

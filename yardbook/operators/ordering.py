@@ -5,6 +5,7 @@ the sort order, one per shuffle partition, that are equally long however the gro
 Each slice is worked on alone, and a table with one row per slice carries the rest across.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,11 +59,14 @@ def with_row_numbers(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
             {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    slices = ordered.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_id"))
-    last_number = F.sum("_rows").over(Window.orderBy("_slice"))
-    shifts = slices.select("_slice", (last_number - F.col("_id")).alias("_shift"))
-    numbered = ordered.join(F.broadcast(shifts), "_slice")
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    # Three numbers per shuffle partition, whatever the size of the table.
+    slices = ordered.groupBy("_slice").agg(F.count("*"), F.max("_id")).collect()
+    shifts, last_number = [0] * max((row["_slice"] + 1 for row in slices), default=0), 0
+    for slice_no, row_count, last_id in sorted(slices):
+        last_number += row_count
+        shifts[slice_no] = last_number - last_id
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return ordered.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 
 def with_totals_before(

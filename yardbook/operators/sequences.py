@@ -47,7 +47,7 @@ def with_recent_history(
 def with_run_numbers(
     rows: DataFrame, group_by: Sequence[str], order_by: Order, ends_run: Column, name: str
 ) -> DataFrame:
-    """Number each group's runs from 0. A row for which ``ends_run`` holds is the last of its run."""
+    """Number each group's runs from 0. A row where ``ends_run`` holds is the last of its run."""
 
     def whole(groups: DataFrame) -> DataFrame:
         return groups.withColumn(name, F.count_if(ends_run).over(rows_before(group_by, order_by)))

@@ -1,4 +1,4 @@
-"""Checks that the stored results agree with themselves and with each other."""
+"""Checks that the stored results, and the table made of them, agree with themselves."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from yardbook.catalog import job
 from yardbook.functions.parsing import is_placed, parse_date
 from yardbook.operators.keys import count_keys, has_key
+from yardbook.plans.player_seasons import is_known_player, is_regular, player_season_stats
+from yardbook.rules import MIN_TOURNAMENTS
 from yardbook.sources.tables import read_results
 
 # SG is delivered with two or three decimals, so parts may miss their sum by this much.
@@ -48,7 +50,21 @@ def result_rules() -> list[Rule]:
     ]
 
 
-def check_rules(results: DataFrame, rules: list[Rule]) -> DataFrame:
+def player_table_rules(min_tournaments: int = MIN_TOURNAMENTS) -> list[Rule]:
+    """What readers of the player table take for granted. Faulty results can break the last two."""
+    played, top_10, cuts = map(F.col, ("tournaments_played", "top_10_finishes", "cuts_made"))
+    nested = F.col("top_5_finishes").between(F.col("wins"), top_10) & (top_10 <= played)
+    qualifies = is_regular(min_tournaments) & is_known_player()
+    return [
+        Rule("average_rank", ("season",), F.col("avg_sg_total_rank").isNotNull() != qualifies),
+        Rule("total_rank", ("season",), F.col("sum_sg_total_rank").isNull()),
+        Rule("finish_counts", ("season",), ~nested),
+        Rule("cut_count", ("cuts_made",), ~cuts.between(top_10, played)),
+        _sum_rule("total_sum", "avg_sg_total", parts=("avg_sg_putt", "avg_sg_t2g")),
+    ]
+
+
+def check_rules(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     """Count the checked and the failed rows per season and rule, in one scan."""
     outcomes = [
         F.struct(
@@ -58,7 +74,7 @@ def check_rules(results: DataFrame, rules: list[Rule]) -> DataFrame:
         )
         for rule in rules
     ]
-    per_season = results.groupBy("season").agg(F.array(*outcomes).alias("outcomes"))
+    per_season = rows.groupBy("season").agg(F.array(*outcomes).alias("outcomes"))
     return per_season.select("season", F.inline("outcomes"))
 
 
@@ -68,6 +84,15 @@ def result_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_rules(read_results(spark, data_dir), result_rules())
 
 
+@job
+def player_table_checks(
+    spark: SparkSession, data_dir: str, min_tournaments: int = MIN_TOURNAMENTS
+) -> DataFrame:
+    """How many rows of the player table would puzzle a reader, by season and rule."""
+    table = player_season_stats(spark, data_dir, min_tournaments)
+    return check_rules(table, player_table_rules(min_tournaments))
+
+
 def find_name_variants(results: DataFrame) -> DataFrame:
     """The players with several spellings, and the one on most rows; the first sorted wins a tie."""
     commonest = F.min(F.struct(-F.col("copies"), "player"))

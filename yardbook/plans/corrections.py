@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.functions.measures import settled_mean
-from yardbook.operators.joins import join_on, lookup, sized
+from yardbook.operators.joins import lookup
 from yardbook.operators.keys import has_key, latest_per_key
 from yardbook.operators.ranking import with_ranks
 from yardbook.plans.cleaning import clean, is_reported
@@ -61,19 +61,18 @@ def upsert_feed(table: SeasonTable, feed: DataFrame) -> set[int | None]:
     """
     stored = table.read()
     winners = checkpoint(latest_messages(feed).select(*stored.columns))
-    offered = sized(winners.select(*RESULT_KEY, message_version().alias("offered")))
-    compared = join_on(stored, offered, RESULT_KEY, "left")
-    outdated = F.coalesce(message_version() < F.col("offered"), F.lit(False))
-
-    contested = checkpoint(
-        compared.where(F.col("offered").isNotNull()).select(
-            *RESULT_KEY, "season", "offered", *MESSAGE_ORDER
-        )
-    )
-    settled_pairs = contested.where(~outdated).select(*RESULT_KEY)
-    arriving = lookup(winners, settled_pairs, RESULT_KEY, "left_anti")
-    seasons = seasons_of(contested.where(outdated).select("season").union(arriving.select("season")))
-    table.replace(seasons, compared.where(~outdated).drop("offered").unionByName(arriving))
+    offered = winners.select(*RESULT_KEY, message_version().alias("offered"))
+    outdated = (message_version() < F.col("offered")).alias("outdated")
+    named_rows = lookup(stored, offered, RESULT_KEY)
+    contested = checkpoint(named_rows.select(*RESULT_KEY, "season", outdated))
+
+    leaving, up_to_date = contested.where("outdated"), contested.where(~F.col("outdated"))
+    arriving = lookup(winners, up_to_date.select(*RESULT_KEY), RESULT_KEY, "left_anti")
+    seasons = seasons_of(leaving.select("season").union(arriving.select("season")))
+    if seasons:
+        affected = stored.where(in_seasons(seasons))
+        staying = lookup(affected, arriving.select(*RESULT_KEY), RESULT_KEY, "left_anti")
+        table.replace(seasons, staying.unionByName(arriving))
     return seasons
 
 
@@ -106,18 +105,18 @@ def refresh_seasons(
     are computed again. A season is ranked and written anew only if one of its rows came out
     differently, be it through the trend from an earlier season.
     """
-    players = sized(players.select("player_id").distinct())
-    their_results = join_on(results, players, ["player_id"], "left_semi")
+    players = checkpoint(players.select("player_id").distinct())
+    their_results = lookup(results, players, ["player_id"], "left_semi")
     summaries = summarise_seasons_with_names(clean(their_results, first_season))
     current = checkpoint(with_trend(summaries))
 
     stored = table.read().select(*current.columns)
-    previous = join_on(stored, players, ["player_id"], "left_semi")
+    previous = lookup(stored, players, ["player_id"], "left_semi")
     seasons = seasons_of(_in_only_one(previous, current))
     if seasons:
-        others = join_on(stored, players, ["player_id"], "left_anti")
-        summaries = others.unionByName(current).where(in_seasons(seasons))
-        table.replace(seasons, with_season_ranks(summaries, min_tournaments))
+        others = lookup(stored.where(in_seasons(seasons)), players, ["player_id"], "left_anti")
+        everyone = others.unionByName(current.where(in_seasons(seasons)))
+        table.replace(seasons, with_season_ranks(everyone, min_tournaments))
     return seasons
 
 
@@ -146,12 +145,12 @@ def compare_course_ranks(results: DataFrame, feed: DataFrame) -> DataFrame:
         "course", "sg_total", F.lit(True).alias("before"), F.col("replaced").isNull().alias("after")
     )
     arrived = winners.where(is_reported()).select("course", "sg_total", F.lit(False), F.lit(True))
-    status = F.when(~F.bool_or(before), "added").when(~F.bool_or(after), "removed").otherwise("both")
+    status = F.when(~F.bool_or(before), "added").when(~F.bool_or(after), "removed")
     courses = (
         stored.union(arrived)
         .groupBy("course")
         .agg(
-            status.alias("status"),
+            status.otherwise("both").alias("status"),
             settled_mean(F.when(before, F.col("sg_total"))).alias("avg_before"),
             settled_mean(F.when(after, F.col("sg_total"))).alias("avg_after"),
         )

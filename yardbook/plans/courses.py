@@ -63,7 +63,7 @@ def rank_courses_by_season(cleaned: DataFrame) -> DataFrame:
     compared = with_previous(summaries, "course", "season", {"before": "avg_strokes_vs_par"})
     return (
         with_ranks(compared, [hardest_first()], ["season"])
-        .withColumn("strokes_vs_par_delta", settled(F.col("avg_strokes_vs_par") - F.col("before")))
+        .withColumn("strokes_vs_par_delta", F.col("avg_strokes_vs_par") - F.col("before"))
         .drop("before")
     )
 
@@ -120,7 +120,7 @@ def compare_with_elsewhere(cleaned: DataFrame, min_starts: int) -> DataFrame:
             settled(gained / starts).alias("avg_here"),
             settled(elsewhere).alias("avg_elsewhere"),
         )
-        .withColumn("course_fit", settled(F.col("avg_here") - F.col("avg_elsewhere")))
+        .withColumn("course_fit", F.col("avg_here") - F.col("avg_elsewhere"))
     )
 
 

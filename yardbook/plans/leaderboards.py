@@ -88,7 +88,8 @@ def top_three_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_averages(summaries: DataFrame, count: int) -> DataFrame:
     """At most ``count`` players a season by mean SG, without a minimum; the lower id wins a tie."""
     best_first = F.desc_nulls_last("avg_sg_total")
-    best = first_rows_per_group(summaries, ["season"], [best_first, *nulls_last("player_id")], count)
+    order = [best_first, *nulls_last("player_id")]
+    best = first_rows_per_group(summaries, ["season"], order, count)
     season_rank = F.rank().over(Window.partitionBy("season").orderBy(best_first))
     return best.select(
         "season",

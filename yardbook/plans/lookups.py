@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.plans.cleaning import clean_results
+from yardbook.plans.player_seasons import player_season_stats
 from yardbook.rules import SKILLS
 from yardbook.sources.tables import read_results
 
 
 def search_players(rows: DataFrame, pattern: str) -> DataFrame:
     """The seasons and spellings of the names that contain a regular expression, in any case."""
-    return rows.where(F.col("player").rlike(f"(?iu){pattern}")).select("season", "player").distinct()
+    matching = rows.where(F.col("player").rlike(f"(?iu){pattern}"))
+    return matching.select("season", "player").distinct()
 
 
 @job
@@ -43,3 +45,11 @@ def player_season_lookup(
         "sg_total",
         *SKILLS,
     )
+
+
+@job
+def player_summary_lookup(
+    spark: SparkSession, data_dir: str, season: int = 2022, player: str = "Tovrik Quellmar"
+) -> DataFrame:
+    """What the player table says about one name in one season, with its ranks among everyone."""
+    return rows_matching(player_season_stats(spark, data_dir), season=season, player=player)

@@ -56,7 +56,7 @@ def with_trend(summaries: DataFrame) -> DataFrame:
     """Compare ``avg_sg_total`` with the player's nearest earlier season, however long ago."""
     previous, delta = TREND_COLUMNS
     compared = with_previous(summaries, "player_id", "season", {previous: "avg_sg_total"})
-    return compared.withColumn(delta, settled(F.col("avg_sg_total") - F.col(previous)))
+    return compared.withColumn(delta, F.col("avg_sg_total") - F.col(previous))
 
 
 def with_season_ranks(
@@ -99,8 +99,8 @@ def split_by_game(summaries: DataFrame) -> DataFrame:
         "player",
         "tournaments_played",
         "avg_sg_total",
-        settled(F.col("avg_sg_putt") + F.col("avg_sg_arg")).alias("short_game"),
-        settled(F.col("avg_sg_app") + F.col("avg_sg_ott")).alias("long_game"),
+        (F.col("avg_sg_putt") + F.col("avg_sg_arg")).alias("short_game"),
+        (F.col("avg_sg_app") + F.col("avg_sg_ott")).alias("long_game"),
         "sg_total_delta",
     )
 

@@ -25,13 +25,6 @@ TABLES = (PLAYER_TABLE, COURSE_TABLE)
 # The order of the rows in each CSV, so that two runs can be compared line by line.
 _CSV_ORDER = {PLAYER_TABLE: ("season", "player_id"), COURSE_TABLE: ("difficulty_rank", "course")}
 
-# The only export columns that reach a published table.
-_USED_COLUMNS = (
-    *RESULT_KEY,
-    *("season", "player", "course", "strokes", "hole_par", "made_cut", "finish"),
-    *SG_MEASURES,
-)
-
 
 def publish(
     spark: SparkSession,
@@ -47,7 +40,7 @@ def publish(
     The exports are parsed once and rid of repeats once, into narrow working tables, and the stages
     are counted while those are written.
     """
-    exports = read_exports(spark, input_folder).select(*_USED_COLUMNS)
+    exports = read_used_columns(spark, input_folder)
     with Scratch(spark) as scratch:
         loaded, read = scratch.store_with("loaded", exports, rows=F.count("*"))
         unique, kept = scratch.store_with(
@@ -66,6 +59,12 @@ def publish(
     return _report(spark, stages, read_outputs(spark, output_folder, tables))
 
 
+def read_used_columns(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The exports, narrowed to the fifteen columns that reach a published table."""
+    facts = ("season", "player", "course", "strokes", "hole_par", "made_cut", "finish")
+    return read_exports(spark, input_folder).select(*RESULT_KEY, *facts, *SG_MEASURES)
+
+
 def publish_cleaned(
     cleaned: DataFrame,
     output_folder: str,

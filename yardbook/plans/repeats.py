@@ -8,6 +8,7 @@ from yardbook.operators.joins import lookup
 from yardbook.operators.keys import compare_repeats, count_keys, measure_uniqueness, repeated_keys
 from yardbook.operators.ordering import first_rows
 from yardbook.rules import RESULT_KEY
+from yardbook.sources.layout import FILLER_COLUMNS
 from yardbook.sources.tables import read_results
 
 
@@ -25,6 +26,13 @@ def most_repeated_keys(spark: SparkSession, data_dir: str, count: int = 10) -> D
     return most.withColumnRenamed("copies", "row_count")
 
 
+@job
+def most_repeated_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The whole rows of the most repeated pairs, for reading side by side."""
+    worst = most_repeated_keys(spark, data_dir, count)
+    return lookup(read_results(spark, data_dir).drop(*FILLER_COLUMNS), worst, RESULT_KEY)
+
+
 @job
 def repeated_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning drops as a repeat, with the fields that may tell which is right."""
@@ -38,3 +46,18 @@ def repeated_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which repeats are harmless copies, and in which columns the others disagree."""
     return compare_repeats(read_results(spark, data_dir), RESULT_KEY)
+
+
+@job
+def repeat_conflict_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many repeated pairs each column disagrees, and so might tell the right row."""
+    conflicts = repeated_key_conflicts(spark, data_dir).where(F.col("versions") > 1)
+    columns = F.split("differing_columns", ",")
+    return (
+        conflicts.select(F.explode(columns).alias("column_name"), F.size(columns).alias("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("conflicting_pairs"),
+            F.count_if(F.col("columns") == 1).alias("sole_conflicts"),
+        )
+    )

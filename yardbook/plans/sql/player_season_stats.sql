@@ -1,7 +1,8 @@
 -- uses: season_summaries
 WITH average_ranks AS (
     SELECT season, player_id,
-           rank() OVER (PARTITION BY season ORDER BY COLUMNS('^(avg_.*)') DESC)::INTEGER AS "\1_rank"
+           rank() OVER (PARTITION BY season ORDER BY COLUMNS('^(avg_.*)') DESC)::INTEGER
+               AS "\1_rank"
     FROM season_summaries
     WHERE tournaments_played >= 10
 )

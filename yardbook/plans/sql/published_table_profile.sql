@@ -3,7 +3,8 @@ WITH counts AS (
     SELECT 'player_season_stats' AS table_name, *
     FROM (UNPIVOT (SELECT count(*) AS n, count(COLUMNS(*)) FROM player_season_stats)
           ON COLUMNS(* EXCLUDE n) INTO NAME column_name VALUE present)
-    JOIN (SELECT row_number() OVER () AS place, column_name FROM (DESCRIBE FROM player_season_stats))
+    JOIN (SELECT row_number() OVER () AS place, column_name
+          FROM (DESCRIBE FROM player_season_stats))
     USING (column_name)
     UNION ALL
     SELECT 'course_difficulty', *

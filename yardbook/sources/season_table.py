@@ -55,8 +55,6 @@ class SeasonTable:
         ``rows`` may be derived from this table: Spark swaps the folders only after every task
         has succeeded.
         """
-        if not seasons:
-            return
         rows = rows.where(in_seasons(seasons)).select(*self.schema.names)
         written = Observation()
         folder_name = F.coalesce(F.col("season").cast("string"), F.lit(_NULL_SEASON))

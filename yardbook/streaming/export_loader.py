@@ -15,7 +15,8 @@ from yardbook.workspace import new_folder
 def follow_exports(spark: SparkSession, landing: str, folder: str) -> DataStreamWriter:
     """Append the rows of each export in ``landing``, with its name, to a table exactly once."""
     reader = arriving_files(spark).options(**exports.EXPORT_FORMAT).schema(exports.CELL_SCHEMA)
-    rows = reader.csv(landing).select(*exports.typed_columns(), exports.export_name().alias("file_name"))
+    file_name = exports.export_name().alias("file_name")
+    rows = reader.csv(landing).select(*exports.typed_columns(), file_name)
     return resumable(rows, folder).format("parquet").option("path", f"{folder}/results")
 
 

@@ -154,8 +154,8 @@ def _changes(offered: DataFrame, standing: DataFrame) -> DataFrame:
     """The offered messages that win, with ``added`` true, and those that they oust, with false."""
 
     def packed(messages: DataFrame, name: str, added: bool) -> DataFrame:
-        row = F.struct(*messages.columns, F.lit(added).alias("added"))
-        return messages.select(*RESULT_KEY, message_version().alias(f"{name}_version"), row.alias(name))
+        row = F.struct(*messages.columns, F.lit(added).alias("added")).alias(name)
+        return messages.select(*RESULT_KEY, message_version().alias(f"{name}_version"), row)
 
     return (
         packed(offered, "new", added=True)
