@@ -7,20 +7,14 @@ import pytest
 
 from tests.made_up import awkward_tables, write_tables
 from tests.support import settings
-from yardbook.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from yardbook.session import BROADCAST_BYTES, SMALL_DATA_SETTINGS, TASK_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    # A failed task is tried a second time, as it would be on a cluster.
+    session = build_session("local[*,2]", SMALL_DATA_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -56,6 +50,15 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["sample", "damaged and huge"])
+def data_dir(request):
+    """Run a test on the sample tables, and on the damaged ones ``as_if_huge``."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -22,7 +22,12 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
+_LINE_COLUMNS = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
 
 _ODD_VALUES = {
     "finish": ["TT3", "t3", "3.0", "03", "0", "T", " 5", "7\n", "", "99999999999", "１２", "W/D"],
@@ -114,6 +119,7 @@ def awkward_tables(seed=0):
     results += [result(901, 78, 0.5, season=2021), result(950, 79, season=2024, course="Isle")]
     results += [result(951, 80, sg, season=2024, course="Isle") for sg in (None, 1.0)]
     results += [result(952, 81, NAN, season=2022, player="Tovrik Quellmar")] * 2
+    results += [result(953, 81, season=2022, player="Tovrik Quellmar")]
 
     news = chance.choices(sound[-500:], k=250) + sound[300:301] + tour(seed, seasons=[2023])
     feed = [
@@ -165,7 +171,7 @@ def _start(chance, season, event, day, player, talent, tracked):
 
 
 def _damaged(chance, row):
-    odd = {name: chance.choice(values) for name, values in _ODD_VALUES.items() if chance.random() < 0.02}
+    odd = {name: chance.choice(_ODD_VALUES[name]) for name in _ODD_VALUES if chance.random() < 0.02}
     return row | odd | {name: None for name in row if chance.random() < 0.02}
 
 

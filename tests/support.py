@@ -1,11 +1,18 @@
 """Helpers for comparing Spark's results with what DuckDB or plain Python finds."""
 
+from collections import defaultdict
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 
+from tests.made_up import feed_table, result_table
+from yardbook.catalog import expected_sql
+from yardbook.operators.profiling import nan_to_null
+from yardbook.plans.cleaning import clean
+
 TABLES = ("raw_results", "result_feed", "export_lines")
 
 # Two engines may settle a mean on either side of its ninth decimal.
@@ -19,6 +26,44 @@ def run_sql(data_dir, statement) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def cleaned_by_sql(data_dir):
+    """The cleaned results as dictionaries, found without Spark."""
+    return run_sql(data_dir, expected_sql("clean_results")).to_pylist()
+
+
+def as_results(spark, rows):
+    return nan_to_null(spark.createDataFrame(result_table(rows)))
+
+
+def as_cleaned(spark, rows):
+    return clean(as_results(spark, rows))
+
+
+def as_feed(spark, messages):
+    return nan_to_null(spark.createDataFrame(feed_table(messages)))
+
+
+def grouped(rows, *keys):
+    """Dictionaries gathered by the tuple of their values for ``keys``."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
+def present(rows, name):
+    return [row[name] for row in rows if row[name] is not None]
+
+
+def having(rows, *names):
+    return [row for row in rows if all(row[name] is not None for name in names)]
+
+
+def visible_entries(folder):
+    """The names in a folder, checksum files aside."""
+    return sorted(path.name for path in Path(folder).iterdir() if path.suffix != ".crc")
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """Same names, types and rows, in any row order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
