@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     # A failed task is tried a second time, as it would be on a cluster.
     session = build_session("local[*,2]", SMALL_DATA_SETTINGS | warehouse)
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

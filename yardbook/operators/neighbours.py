@@ -39,7 +39,8 @@ def nearest_neighbours(
     )
 
     # A point with too few others in its block searches without a limit.
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(float("inf"))).alias("_radius")
+    has_enough = F.size("distance") == count
+    radius = F.when(has_enough, F.array_max("distance")).otherwise(float("inf")).alias("_radius")
     searches = nearby.select(*group_by, key, *features, "_block", radius, F.lit(0).alias("_box"))
     searcher = searches.drop("_box").columns
     levels = _nested_boxes(numbered, group_by, key, features, figures["points"])
@@ -63,13 +64,14 @@ def nearest_neighbours(
 def _nearest_in_block(
     numbered: DataFrame, group_by: Sequence[str], key: str, features: Sequence[str], count: int
 ) -> DataFrame:
-    """Add the arrays ``neighbour`` and ``distance``, nearest first."""
+    """Add each point's nearest in its block, as the arrays ``neighbour`` and ``distance``."""
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         axes = (block[feature].to_numpy() for feature in features)
         squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes)
         np.fill_diagonal(squared, -1)
-        nearest = np.argsort(squared, axis=1)[:, 1 : count + 1]
+        wanted = min(count, len(block) - 1)
+        nearest = np.argpartition(squared, [0, wanted], axis=1)[:, 1 : wanted + 1]
         distances = np.sqrt(np.take_along_axis(squared, nearest, axis=1))
         neighbours = block[key].to_numpy()[nearest]
         return block.assign(neighbour=list(neighbours), distance=list(distances))

@@ -22,14 +22,18 @@ _REGISTER_BITS = 14
 def estimate_quantiles(cleaned: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Quantiles of each SG measure per season, within 0.1% of their true position."""
     shares = [percent / 100 for percent in percents]
-    sketches = (
-        cleaned.unpivot("season", list(SG_MEASURES), "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("season", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimates"),
+    per_measure = (
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("value_count"),
+            F.percentile_approx(measure, shares, _QUANTILE_ACCURACY).alias("estimates"),
         )
+        for measure in SG_MEASURES
+    )
+    sketches = (
+        cleaned.groupBy("season")
+        .agg(F.array(*per_measure).alias("measures"))
+        .select("season", F.inline("measures"))
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     return sketches.select("*", by_percent.alias("percent", "estimate")).select(

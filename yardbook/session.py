@@ -38,6 +38,8 @@ SMALL_DATA_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
+    # The log shares the console here, and Spark warns of every header that it was told to ignore.
+    "spark.log.level": "ERROR",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -16,6 +16,7 @@ from yardbook.workspace import Scratch
 # Bounds the work, and the size of any one key, that a single batch can bring.
 BATCH_BYTES = 64 * 1024**3
 
+# A replay cuts its archive into this many pieces.
 DELIVERIES = 3
 
 # By default Spark ignores a file that is a week older than the newest that it has seen.
@@ -59,11 +60,6 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def delivery_of(key: str) -> Column:
-    """Deal rows into the deliveries of a replay. No stream depends on the order of arrival."""
-    return F.pmod(F.xxhash64(key), F.lit(DELIVERIES))
-
-
 def replay(
     spark: SparkSession, hold: Callable[[str], None], follow: Callable[[str], DataStreamWriter]
 ) -> None:
@@ -86,10 +82,14 @@ def replay(
 
 
 def replay_feed(feed: DataFrame, follow: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Replay archived messages through the stream that ``follow`` defines on the arriving feed.
+    """Replay archived messages, in their stored order, through the stream that ``follow`` defines.
 
     ``feed`` is copied on the way, so it should hold just the columns that the stream reads.
     """
     spark = feed.sparkSession
-    dealt = feed.withColumn("delivery", delivery_of("message_id")).write.partitionBy("delivery")
+    ordered = feed.withColumn("position", F.monotonically_increasing_id())
+    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
+    cuts = ordered.approxQuantile("position", shares, relativeError=0.01)
+    delivery = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
+    dealt = ordered.select(*feed.columns, delivery.alias("delivery")).write.partitionBy("delivery")
     replay(spark, dealt.parquet, lambda landing: follow(arriving_feed(spark, landing)))

@@ -8,7 +8,7 @@ from yardbook.catalog import job
 from yardbook.sources import exports
 from yardbook.sources.layout import FILLER_COLUMNS, RESULT_SCHEMA
 from yardbook.sources.tables import read_export_lines
-from yardbook.streaming.arrivals import arriving_files, delivery_of, replay, resumable
+from yardbook.streaming.arrivals import DELIVERIES, arriving_files, replay, resumable
 from yardbook.workspace import new_folder
 
 
@@ -31,7 +31,7 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived exports into a table, and summarise it by file and season."""
     lines, folder = read_export_lines(spark, data_dir), new_folder(spark, "loaded")
     subfolders = {
-        "delivery": delivery_of("file_name"),
+        "delivery": F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES)),
         "export": exports.export_subfolder(F.col("file_name")),
     }
     replay(

@@ -22,6 +22,7 @@ from yardbook.streaming.upsert_table import UpsertTable
 from yardbook.workspace import Scratch, new_folder
 
 # Decimal sums are exact, so a result that is taken back leaves no rounding error behind.
+# An amount that does not fit, being infinite or beyond 10**13, counts as missing.
 _AMOUNT, _SUM = "decimal(28,15)", "decimal(38,15)"
 
 
