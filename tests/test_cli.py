@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +52,11 @@ def test_every_job_is_a_command_with_its_parameters_as_options():
     assert (chosen.places, chosen.min_tournaments) == (5, 10)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("command", ["follow alerts landing tables", "--conf key import a b"])
 def test_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit):

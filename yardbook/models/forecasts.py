@@ -92,7 +92,7 @@ def forecast_cuts(cleaned: DataFrame, season: int = HELD_OUT_SEASON) -> DataFram
     fields = entrants.groupBy(*EVENT).agg(
         F.avg("form").alias("field_form"), F.log(F.count("*")).alias("field_size")
     )
-    cases = lookup(entrants.where(F.col("made_cut").isNotNull()), fields, EVENT)
+    cases = checkpoint(lookup(entrants.where(F.col("made_cut").isNotNull()), fields, EVENT))
     features = ["form", "cut_record", "field_form", "field_size"]
     model = fit_logistic(cases.where(F.col("season") < season), features, "made_cut", penalty=1.0)
     probability = settled(logistic(model.score())).alias("probability")

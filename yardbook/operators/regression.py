@@ -54,7 +54,8 @@ def fit_logistic(
     """Fit the log-odds that a 0/1 ``label`` is 1 by Newton's method, with one aggregation a step.
 
     The ``penalty`` on the squared weights covers the intercept too. The fit is therefore finite
-    even if all labels are equal, and gives even odds without any cases.
+    even if all labels are equal, and gives even odds without any cases. ``cases`` is read once
+    per step, so it should be a checkpoint or a stored table.
     """
     inputs = [F.lit(1.0), *map(F.col, features)]
     chance = F.col("_chance")
