@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # With these writer options a finished write leaves the marker, whatever the cluster's default.
@@ -41,6 +43,13 @@ def uri(spark: SparkSession, location: str) -> str:
     return spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as sink:
+        sink.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Rename a file or folder. With ``replace``, a file takes the place of one at the target."""
     hadoop = spark._jvm.org.apache.hadoop.fs
