@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings, sorted_rows
-from yardbook.operators.joins import join_on, lookup, sized
+from yardbook.operators.joins import HotKeys, join_on, lookup, sized
 from yardbook.session import BROADCAST_BYTES, TASK_ROWS
 
 
@@ -46,7 +48,7 @@ def test_adaptive_execution_splits_a_key_that_was_not_salted(spark, as_if_huge,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with settings(spark, tiny_tasks):
-        unsalted = lookup(rows, rows.groupBy("key").count(), ["key"], hot=[])
+        unsalted = lookup(rows, rows.groupBy("key").count(), ["key"], hot=HotKeys())
         assert "skew=true" in executed_plan(unsalted)
 
 
@@ -62,3 +64,13 @@ def test_hot_keys_are_spread_without_changing_the_result(spark, as_if_huge, how)
     assert [row[:-1] for row in found] == sorted_rows(join_on(rows, table, ["key"], how))
     for hot_key in {None, 7, -1} & {row[1] for row in found}:
         assert len({row[-1] for row in found if row[1] == hot_key}) >= 4
+
+
+def test_any_number_of_hot_keys_is_spread(spark, as_if_huge):
+    rows = spark.range(150 * 80, numPartitions=8).withColumn("key", F.col("id") % 150)
+    with settings(spark, {TASK_ROWS: "40", "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = lookup(rows, spark.range(150).toDF("key"), ["key"])
+        found = sorted_rows(joined, "key", F.spark_partition_id())
+    tasks_per_key = Counter(key for key, _ in set(found))
+    assert len(found) == 150 * 80 and len(tasks_per_key) == 150
+    assert min(tasks_per_key.values()) >= 3

@@ -1,6 +1,7 @@
 """Joins of many rows to a keyed table, safe when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from yardbook.functions.measures import total
 from yardbook.session import broadcast_bytes, shuffle_partitions, task_rows
 from yardbook.workspace import checkpoint_with
 
-# Hashes of the keys that have more rows than one task should get.
-HotKeys = list[int]
+# Keys are counted by slot of their hash, so the list of hot ones is small however many there are.
+_SLOTS = 1 << 20
 
-# Any further key has under 1% of the rows, and is left to adaptive execution.
-_MOST_HOT_KEYS = 100
+# A hot key is dealt into parts of a task's rows divided by this.
+_PARTS_PER_TASK = 4
 
 # A key that just fills a task shows up this often in the sample.
 _SIGHTINGS = 100
@@ -22,25 +23,35 @@ _SIGHTINGS = 100
 _WORD_BYTES = 8
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``_slot`` of every key with more rows than one task should get, and its ``_salts``."""
+
+    slots: DataFrame | None = None
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    hot: HotKeys | str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with a bounded number of rows per key. Null matches null.
 
     The table is computed and measured first. If it is small it is broadcast, and ``rows`` stay
     where they are. Otherwise both are shuffled, and the rows of a hot key are spread over all
-    tasks. A loop can find the ``hot`` keys once and pass them in.
+    tasks. Finding those costs a scan of ``rows``, unless ``hot`` gives them or names a column of
+    the table that holds each key's number of rows.
     """
     table, figures = checkpoint_with(table, size=size_in_bytes(table))
     size = figures["size"]
     if size > broadcast_bytes(rows.sparkSession):
-        hot = find_hot_keys(rows, keys) if hot is None else hot
-        if hot:
-            rows, table = _salted(rows, table, keys, hot)
+        if isinstance(hot, str):
+            hot = hot_keys_among(table, keys, F.col(hot))
+        hot = hot or find_hot_keys(rows, keys)
+        if hot.slots is not None:
+            rows, table = _salted(rows, table, keys, hot.slots)
             keys = [*keys, "_salt"]
     return join_on(rows, with_join_hint(table, size), keys, how).drop("_salt")
 
@@ -51,11 +62,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Adaptive execution looks for skew too, but in compressed bytes, and the rows of one key
     compress many times better than others.
     """
-    limit = task_rows(rows.sparkSession)
-    fraction = min(_SIGHTINGS / limit, 1.0)
-    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    hot = sightings.groupBy("key").count().where(F.col("count") > limit * fraction)
-    return [row.key for row in hot.orderBy(F.desc("count")).head(_MOST_HOT_KEYS)]
+    fraction = min(_SIGHTINGS / task_rows(rows.sparkSession), 1.0)
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return hot_keys_among(sightings, keys, F.col("count") / fraction)
+
+
+def hot_keys_among(counts: DataFrame, keys: Sequence[str], row_count: Column) -> HotKeys:
+    """All hot keys of a table that says how many rows each key has."""
+    tasks = row_count / task_rows(counts.sparkSession)
+    slots, figures = checkpoint_with(
+        counts.where(tasks > 1)
+        .groupBy(_slot(counts, keys).alias("_slot"))
+        .agg(F.ceil(F.max(tasks) * _PARTS_PER_TASK).cast("int").alias("_salts")),
+        count=F.count("*"),
+    )
+    return HotKeys(slots if figures["count"] else None)
 
 
 def join_on(
@@ -106,14 +127,23 @@ def size_in_bytes(table: DataFrame) -> Column:
     return total(sum(map(F.zeroifnull, varying), F.lit(words * _WORD_BYTES).cast("bigint")))
 
 
+def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # A hash depends on the type of its value, so both sides of a join use the types of ``rows``.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    return F.pmod(key_hash, F.lit(_SLOTS))
+
+
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], slots: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give the rows of a hot key many values of ``_salt``, and the table a copy for each."""
-    # A hash depends on the type of its value, so both sides use the types of ``rows``.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    most = F.lit(shuffle_partitions(rows.sparkSession))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), most)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        slotted = side.withColumn("_slot", _slot(rows, keys))
+        marked = slotted.join(F.broadcast(slots), "_slot", "left")
+        return marked.withColumn("_salt", salt).drop("_slot", "_salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, F.spark_partition_id() % salts), with_salt(table, every_salt)
