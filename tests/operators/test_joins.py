@@ -36,6 +36,15 @@ def test_the_measured_size_chooses_the_join(spark, as_if_huge, text_bytes, may_b
         assert join in executed_plan(joined)
 
 
+@pytest.mark.parametrize(
+    "wrapped", ["binary(text)", "array(text)", "array(struct(id, text))", "map(id, array(text))"]
+)
+def test_nested_and_binary_values_count_towards_the_size(spark, as_if_huge, wrapped):
+    table = spark.range(100).withColumn("text", F.lit("x" * 3000)).selectExpr("id", f"{wrapped} x")
+    with settings(spark, {BROADCAST_BYTES: "100000"}):
+        assert "Broadcast" not in executed_plan(join_on(spark.range(500), sized(table), ["id"]))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10000"])
 def test_adaptive_execution_splits_a_key_that_was_not_salted(spark, as_if_huge, broadcast_limit):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)

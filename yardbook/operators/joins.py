@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from yardbook.functions.measures import total
 from yardbook.session import broadcast_bytes, shuffle_partitions, task_rows
@@ -115,16 +115,28 @@ def with_join_hint(table: DataFrame, size: int, may_be_skewed: bool = False) ->
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate for the memory taken by a table of text and of plain or nested numbers."""
-    words, varying = len(table.columns) + 1, []
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            varying.append(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            varying.append((F.array_size(field.name) + 2) * _WORD_BYTES)
-        elif isinstance(field.dataType, StructType):
-            words += len(field.dataType) + 1
-    return total(sum(map(F.zeroifnull, varying), F.lit(words * _WORD_BYTES).cast("bigint")))
+    """An aggregate for the memory taken by a table, whatever its columns hold."""
+    sizes = (_size(F.col(field.name), field.dataType) for field in table.schema)
+    return total(sum(sizes, F.lit(_WORD_BYTES).cast("bigint")))
+
+
+def _size(value: Column, data_type: DataType) -> Column | int:
+    """The bytes that a value takes in a row; a plain number if all values of its type agree."""
+    if isinstance(data_type, StringType | BinaryType):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(data_type, StructType):
+        return 2 * _WORD_BYTES + sum(_size(value[part.name], part.dataType) for part in data_type)
+    if isinstance(data_type, MapType):
+        keys = _size(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _size(F.map_values(value), ArrayType(data_type.valueType))
+    if not isinstance(data_type, ArrayType):
+        return _WORD_BYTES
+    element_type, zero = data_type.elementType, F.lit(0).cast("bigint")
+    if isinstance(each := _size(value[0], element_type), int):
+        elements = F.array_size(value).cast("bigint") * each
+    else:
+        elements = F.aggregate(value, zero, lambda size, item: size + _size(item, element_type))
+    return 3 * _WORD_BYTES + F.zeroifnull(elements)
 
 
 def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
