@@ -48,8 +48,8 @@ def model(spark):
 
 def test_pattern_spans_match_brute_force(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "é", "AKIA"]
-    parts += ["EXAMPLE0", "0123456789abcdef", "0123456789abcdef" * 2, "passwd=", "short"]
+    parts = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "é"]
+    parts += ["AKIA", "EXAMPLE0", "0123456789abcdef", "0123456789abcdef" * 2, "passwd=", "short"]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghij", "é password=notverysecret " * 3000]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.arrays import mix
 from yardbook.llm.descent import Adam, sigmoid
 from yardbook.llm.tables import bounded_sample, read_documents, read_labels
 from yardbook.llm.tasks import Columns, as_lists, map_batches, sliced, with_computed
