@@ -5,10 +5,11 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.made_up import HEADER, export_line, line_table, result
-from tests.support import settings, sorted_rows
+from tests.made_up import HEADER, awkward_tables, export_line, line_table, result
+from tests.support import assert_same_table, settings, sorted_rows
 from yardbook.sources.exports import (
     archive_exports,
+    data_lines,
     read_exports,
     read_unknown_export,
     restore_exports,
@@ -39,6 +40,25 @@ def test_cells_bind_by_position_and_damage_costs_only_its_own_cell(spark, tmp_pa
     ]
 
 
+def test_real_files_load_just_as_their_archive_does(spark, tmp_path):
+    awkward = awkward_tables()["files"]
+    exports = {name: lines for name, lines in awkward.items() if None not in lines}
+    exports["old/.late.csv"] = ["  ", "", export_line(result(7, 7))]
+    folder = tmp_path / "exports"
+    (folder / "old").mkdir(parents=True)
+    (folder / "_SUCCESS").write_text("not an export")
+    for name, lines in exports.items():
+        (folder / name).write_text("\n".join(lines), "utf-8")
+
+    archive = spark.createDataFrame(line_table(exports))
+    restore_exports(archive, str(tmp_path / "restored"))
+    loaded = read_exports(spark, str(folder)).toArrow()
+    assert loaded.num_rows == data_lines(archive).count()
+    assert_same_table(loaded, read_exports(spark, str(tmp_path / "restored")).toArrow())
+    names = archive_exports(spark, str(folder)).select("file_name").distinct()
+    assert sorted_rows(names) == sorted((name,) for name in exports)
+
+
 def test_an_unknown_layout_gets_its_names_and_types_from_the_file(spark, tmp_path):
     (tmp_path / "export.csv").write_text("player id,,sg.total\n1,T3,NaN\nNA,,0.5\n,CUT,NA\n")
     loaded = read_unknown_export(spark, str(tmp_path))

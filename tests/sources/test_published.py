@@ -1,9 +1,16 @@
 import csv
+from pathlib import Path
 
 import pytest
 
-from tests.support import sorted_rows, visible_entries
-from yardbook.sources.published import publish_table, read_published, read_published_csv
+from tests.support import settings, sorted_rows, visible_entries
+from yardbook.sources import files
+from yardbook.sources.published import (
+    publish_table,
+    read_published,
+    read_published_csv,
+    staging_folder,
+)
 
 # Made-up names with everything that a CSV writer or reader could get wrong.
 NAMES = ['The "Old", Back\\', " padded ", "", None, "two\nlines", "a\r\nb", "#1", "NA", "Ölva 😀"]
@@ -31,8 +38,26 @@ def test_an_empty_table_replaces_a_full_one_with_a_header(spark, table, tmp_path
     assert read_published(spark, str(tmp_path), "names").count() == 0
 
 
-def test_a_table_too_long_for_one_task_is_written_in_parts(spark, table, tmp_path, as_if_huge):
-    publish_table(table, str(tmp_path), "names")
-    publish_table(table, str(tmp_path), "names", sort_by=["number"], max_flat_rows=3)
-    assert len(list(tmp_path.glob("names.csv/part-*"))) > 1
-    assert sorted_rows(read_published_csv(spark, str(tmp_path), "names", table.schema)) == ROWS
+def test_many_tasks_write_one_sorted_file_over_what_a_stopped_run_left(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    left_over = Path(staging_folder(str(tmp_path), "numbers"))
+    left_over.mkdir()
+    (left_over / "part-00099-old.csv").write_text("a made-up, half-written part")
+    joined, join = [], files.join
+    monkeypatch.setattr(files, "join", lambda *given: joined.extend(given[2]) or join(*given))
+
+    publish_table(spark.range(3000).repartition(5), str(tmp_path), "numbers", sort_by=["id"])
+    assert len(joined) == 8
+    assert visible_entries(tmp_path) == ["numbers.csv", "numbers.parquet"]
+    assert (tmp_path / "numbers.csv").read_text().split() == ["id", *map(str, range(3000))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        read_back = read_published_csv(spark, str(tmp_path), "numbers")
+        assert read_back.rdd.getNumPartitions() > 1 and read_back.count() == 3000
+
+
+def test_a_folder_in_place_of_the_file_stops_the_run_untouched(spark, table, tmp_path):
+    (tmp_path / "names.csv").mkdir()
+    with pytest.raises(IsADirectoryError, match="Move it away"):
+        publish_table(table, str(tmp_path), "names")
+    assert visible_entries(tmp_path) == ["names.csv"]

@@ -3,25 +3,32 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.operators.keys import drop_repeated_keys
 from yardbook.operators.profiling import profile_columns
-from yardbook.plans.cleaning import clean_results, is_reported, tidy
+from yardbook.plans.cleaning import clean, tidy
 from yardbook.plans.courses import course_table
 from yardbook.plans.player_seasons import player_season_table
 from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS, RESULT_KEY, SG_MEASURES
 from yardbook.sources.exports import read_exports, restore_exports
-from yardbook.sources.published import publish_table, read_published, read_published_csv
-from yardbook.sources.tables import read_export_lines
+from yardbook.sources.published import (
+    COURSE_TABLE,
+    PLAYER_TABLE,
+    publish_table,
+    read_published,
+    read_published_csv,
+)
+from yardbook.sources.tables import read_export_lines, read_results
 from yardbook.workspace import Scratch, new_folder
 
-PLAYER_TABLE = "player_season_stats"
-COURSE_TABLE = "course_difficulty"
 TABLES = (PLAYER_TABLE, COURSE_TABLE)
 
+_FACTS = ("season", "player", "course", "strokes", "hole_par", "made_cut", "finish")
+_USED_COLUMNS = (*RESULT_KEY, *_FACTS, *SG_MEASURES)
+
 # The order of the rows in each CSV, so that two runs can be compared line by line.
 _CSV_ORDER = {PLAYER_TABLE: ("season", "player_id"), COURSE_TABLE: ("difficulty_rank", "course")}
 
@@ -43,26 +50,30 @@ def publish(
     exports = read_used_columns(spark, input_folder)
     with Scratch(spark) as scratch:
         loaded, read = scratch.store_with("loaded", exports, rows=F.count("*"))
-        unique, kept = scratch.store_with(
-            "unique",
-            drop_repeated_keys(loaded, RESULT_KEY),
-            rows=F.count("*"),
-            reported=F.count_if(is_reported(first_season)),
-        )
-        publish_cleaned(tidy(unique, first_season), output_folder, min_tournaments, tables)
+        unique = Observation()
+        counted = drop_repeated_keys(loaded, RESULT_KEY).observe(unique, F.count("*").alias("rows"))
+        reported = tidy(counted, first_season)
+        cleaned, kept = scratch.store_with("cleaned", reported, rows=F.count("*"))
+        publish_cleaned(cleaned, output_folder, min_tournaments, tables)
     stages = {
         "loaded": read["rows"],
-        "dropped_repeats": read["rows"] - kept["rows"],
-        "before_season_cut": kept["rows"],
-        "cleaned": kept["reported"],
+        "dropped_repeats": read["rows"] - unique.get["rows"],
+        "before_season_cut": unique.get["rows"],
+        "cleaned": kept["rows"],
     }
     return _report(spark, stages, read_outputs(spark, output_folder, tables))
 
 
 def read_used_columns(spark: SparkSession, input_folder: str) -> DataFrame:
     """The exports, narrowed to the fifteen columns that reach a published table."""
-    facts = ("season", "player", "course", "strokes", "hole_par", "made_cut", "finish")
-    return read_exports(spark, input_folder).select(*RESULT_KEY, *facts, *SG_MEASURES)
+    return read_exports(spark, input_folder).select(*_USED_COLUMNS)
+
+
+def publish_results(results: DataFrame, output_folder: str) -> None:
+    """Clean stored results once, and publish both tables from them."""
+    with Scratch(results.sparkSession) as scratch:
+        cleaned = scratch.store("cleaned", clean(results.select(*_USED_COLUMNS)))
+        publish_cleaned(cleaned, output_folder)
 
 
 def publish_cleaned(
@@ -149,7 +160,7 @@ def published_table_profile(
 ) -> DataFrame:
     """Publish both tables from the stored results, then describe the CSV files."""
     output_folder = output_folder or new_folder(spark, "published")
-    publish_cleaned(clean_results(spark, data_dir), output_folder)
+    publish_results(read_results(spark, data_dir), output_folder)
     return profile_published(spark, output_folder)
 
 

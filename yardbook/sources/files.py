@@ -1,12 +1,15 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import shutil
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-# With these writer options a finished write leaves the marker, whatever the cluster's default.
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-FINISHED_MARKER = "_SUCCESS"
+_COPY_BYTES = 8 << 20
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -40,16 +43,75 @@ def uri(spark: SparkSession, location: str) -> str:
     """A location in the full form that Spark reports for the files that it reads."""
     system, path = _resolve(spark, location)
     qualified = system.makeQualified(path).toString()
-    return spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString()
+    return _path_class(spark)(qualified).toUri().toString()
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small new file."""
+    """Write a small file."""
     system, path = _resolve(spark, location)
-    with closing(system.create(path, False)) as sink:
+    with closing(system.create(path)) as sink:
         sink.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as source:
+        return bytes(source.readAllBytes())
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths from ``folder`` of the files whose name fits a glob, in all visible subfolders."""
+    if not is_folder(spark, folder):
+        return []
+    system, level = _resolve(spark, folder)
+    below, found = _path_class(spark), []
+    prefix = f"{system.makeQualified(level).toString()}/"
+    while len(system.globStatus(level)):
+        matches = system.globStatus(below(level, pattern))
+        found += [match.getPath().toString() for match in matches if match.isFile()]
+        level = below(level, "[^_.]*")
+    return sorted(path.removeprefix(prefix) for path in found)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file."""
+    places = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
+def join(spark: SparkSession, first: str, others: Sequence[str]) -> str:
+    """Join files of one working folder end to end, and return where the result lies.
+
+    HDFS does that by relinking blocks. Elsewhere an executor copies the bytes, to a file that is
+    named after its attempt, so a retry cannot mix its bytes with those of a lost task.
+    """
+    system, path = _resolve(spark, first)
+    if system.hasPathCapability(path, "fs.capability.paths.concat"):
+        parts = [_resolve(spark, other)[1] for other in others]
+        parts = [part for part in parts if system.getFileStatus(part).getLen()]
+        if parts:
+            sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(parts))
+            sources[:] = parts
+            system.concat(path, sources)
+        return first
+
+    uris = [uri(spark, part).replace("s3a://", "s3://", 1) for part in (first, *others)]
+
+    def copy_bytes(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suffix = f"-{TaskContext.get().taskAttemptId()}"
+        store, target = fs.FileSystem.from_uri(uris[0] + suffix)
+        folder = target.rpartition("/")[0]
+        with store.open_output_stream(target, compression=None) as sink:
+            for part in uris:
+                with store.open_input_file(f"{folder}/{part.rpartition('/')[2]}") as source:
+                    shutil.copyfileobj(source, sink, _COPY_BYTES)
+        yield pa.record_batch({"suffix": [suffix]})
+
+    (copied,) = spark.range(1, numPartitions=1).mapInArrow(copy_bytes, "suffix string").collect()
+    return first + copied.suffix
+
+
 def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Rename a file or folder. With ``replace``, a file takes the place of one at the target."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -66,6 +128,10 @@ def remove(spark: SparkSession, folder: str) -> None:
     system.delete(path, True)
 
 
+def _path_class(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path_class(spark)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

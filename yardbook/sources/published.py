@@ -1,20 +1,21 @@
 """Published tables: a Parquet folder for later jobs, and a flat CSV for dashboards."""
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardbook.operators.ordering import nulls_last
 from yardbook.sources import files
 
-# One file means one writing task. No dashboard tool opens a longer CSV anyway.
-MAX_FLAT_ROWS = 5_000_000
+PLAYER_TABLE = "player_season_stats"
+COURSE_TABLE = "course_difficulty"
 
 # Standard quoting with nothing trimmed. Null is an empty cell, and empty text is "".
 _CSV_FORMAT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -25,36 +26,27 @@ _CSV_FORMAT = {
 _UNUSED_NULL_MARKER = "\ufffe"
 
 
-def publish_table(
-    table: DataFrame,
-    folder: str,
-    name: str,
-    sort_by: Sequence[str] = (),
-    max_flat_rows: int = MAX_FLAT_ROWS,
-) -> None:
-    """Write ``name.parquet`` and ``name.csv`` in place of earlier outputs of the same names.
+def publish_table(table: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> None:
+    """Write the folder ``name.parquet`` and the headed file ``name.csv`` in place of earlier ones.
 
-    The table is computed once: the CSV is a copy of the Parquet output. It is one flat file if it
-    has at most ``max_flat_rows`` rows. A longer one becomes, and from then on stays, a folder of
-    headed parts written in parallel. ``read_published_csv`` reads either.
+    The table is computed once: the CSV is a copy of the Parquet output. All tasks sort and format
+    it, whatever its size, and only the joining of their bytes is serial. The finished file takes
+    its place in one step. A folder in that place is somebody else's, so it stops the run.
     """
-    spark = table.sparkSession
-    written = Observation()
-    counted = table.observe(written, F.count("*").alias("rows"))
-    counted.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+    spark, target = table.sparkSession, f"{folder}/{name}.csv"
+    if files.is_folder(spark, target):
+        raise IsADirectoryError(f"{target} is a folder. Move it away to publish a file there.")
+    table.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
     stored = spark.read.schema(table.schema).parquet(f"{folder}/{name}.parquet")
-
-    target = f"{folder}/{name}.csv"
-    if written.get["rows"] > max_flat_rows or files.is_folder(spark, target):
-        _write_csv(stored.orderBy(*nulls_last(*sort_by)) if sort_by else stored, target)
-        return
+    ordered = stored.orderBy(*nulls_last(*sort_by)) if sort_by else stored
 
     # Every run stages under the same name, so it writes over whatever a stopped run left there.
     staging = staging_folder(folder, name)
-    whole = stored.coalesce(1)
-    _write_csv(whole.sortWithinPartitions(*nulls_last(*sort_by)) if sort_by else whole, staging)
-    (part,) = files.entries(spark, staging, "part-")
-    files.move(spark, f"{staging}/{part}", target, replace=True)
+    ordered.write.options(**_CSV_FORMAT, maxRecordsPerFile=0).csv(staging, mode="overwrite")
+    files.write_bytes(spark, f"{staging}/whole", _header(table.columns))
+    parts = sorted(files.entries(spark, staging, "part-"), key=lambda part: int(part.split("-")[1]))
+    whole = files.join(spark, f"{staging}/whole", [f"{staging}/{part}" for part in parts])
+    files.move(spark, whole, target, replace=True)
     files.remove(spark, staging)
 
 
@@ -71,10 +63,24 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_published_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """The CSV output of a published table; without a schema, names and types come from the file."""
-    reader = spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    """The CSV output of a published table; without a schema, names and types come from the file.
+
+    Many tasks share the file if its Parquet twin shows that no cell spans two lines.
+    """
+    options = {"nullValue": _UNUSED_NULL_MARKER, "multiLine": _may_span_lines(spark, folder, name)}
+    reader = spark.read.options(**_CSV_FORMAT, **options, header=True)
     return reader.csv(f"{folder}/{name}.csv", schema=schema, inferSchema=schema is None)
 
 
-def _write_csv(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=0).csv(folder, mode="overwrite")
+def _may_span_lines(spark: SparkSession, folder: str, name: str) -> bool:
+    if not files.exists(spark, f"{folder}/{name}.parquet"):
+        return True
+    twin = read_published(spark, folder, name)
+    texts = [twin[column] for column, data_type in twin.dtypes if data_type == "string"]
+    return not twin.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
+
+
+def _header(columns: Sequence[str]) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(columns)
+    return line.getvalue().encode()

@@ -1,15 +1,18 @@
-"""The three Parquet tables of a data folder. NaN is read as null, so no job has to expect it."""
+"""The Parquet tables of a data folder. NaN in a result is read as null, so no job expects it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.operators.profiling import nan_to_null
+from yardbook.sources import files
 from yardbook.sources.exports import archive_exports, read_exports
 from yardbook.sources.layout import FILLER_COLUMNS, RESULT_COLUMNS
+from yardbook.sources.published import PLAYER_TABLE
 
 _RESULTS = "raw_results.parquet"
 _FEED = "result_feed.parquet"
 _EXPORT_LINES = "export_lines.parquet"
+_DRAFTS = "player_table_drafts.parquet"
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,17 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{_EXPORT_LINES}")
 
 
+def read_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player tables that other circuits hand in for publication, exactly as they came."""
+    return spark.read.parquet(f"{data_dir}/{_DRAFTS}")
+
+
+def is_published_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a published player table, and no results to build a newer one from."""
+    is_published = files.exists(spark, f"{folder}/{PLAYER_TABLE}.parquet")
+    return is_published and not files.exists(spark, f"{folder}/{_RESULTS}")
+
+
 def import_exports(spark: SparkSession, location: str, data_dir: str) -> None:
     """Start a data folder from CSV exports, for every job that does not need the feed.
 
