@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.made_up import message, result
 from tests.support import as_feed, as_results, assert_same_table, sorted_rows
 from yardbook.plans.cleaning import clean
@@ -28,7 +31,7 @@ MERGED = [(1, 2018, 1.0, None), (2, 2020, 8.0, 4), (3, 2020, None, 3), (4, 2023,
 
 
 def stored_files(location, season="*"):
-    parts = Path(location).glob(f"season={season}/*.parquet")
+    parts = Path(location).glob(f"season={season}/**/*.parquet")
     return {part: part.stat().st_mtime_ns for part in parts}
 
 
@@ -58,12 +61,56 @@ def test_an_old_message_that_comes_late_does_not_undo_a_newer_one(spark, tmp_pat
     assert contents(table) == MERGED
 
 
+def stop_after_write(patch, number):
+    """Make the Parquet write of that number, counted from 1, the last thing that happens."""
+    write, done = DataFrameWriter.parquet, []
+
+    def write_and_count(*arguments, **options):
+        done.append(write(*arguments, **options))
+        if len(done) == number:
+            raise InterruptedError
+
+    patch.setattr(DataFrameWriter, "parquet", write_and_count)
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_running_again_mends_an_upsert_that_stopped(spark, tmp_path, monkeypatch, writes):
+    table, feed = store_results(as_results(spark, STORED), str(tmp_path)), as_feed(spark, LATER)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_write(patch, writes)
+        upsert_feed(table, feed)
+    upsert_feed(table, feed)
+    assert contents(table) == MERGED
+    assert upsert_feed(table, feed) == set()
+
+
+def test_a_first_load_is_repeated_until_it_has_finished(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_write(patch, 1)
+        SeasonTable.open(spark, str(tmp_path), lambda: as_results(spark, STORED[:1]))
+    SeasonTable.open(spark, str(tmp_path), lambda: as_results(spark, STORED))
+    assert SeasonTable.open(spark, str(tmp_path), pytest.fail).read().count() == len(STORED)
+
+
+def test_one_message_reads_and_writes_only_its_own_bucket(spark, tmp_path):
+    table = store_results(as_results(spark, [result(event) for event in range(40)]), str(tmp_path))
+    feed = as_feed(spark, [message(1, 0, 7, 1, 2.0)])
+    (own,) = table.parts_of(feed)
+    others = [part for part in stored_files(tmp_path) if part.parent != tmp_path / own]
+    for part in others:
+        part.write_text("made unreadable for the test")
+
+    assert upsert_feed(table, feed) == {2020}
+    assert sorted_rows(table.read([own]).dropna(subset="sg_total"), "tournament_id") == [(7,)]
+    assert {part.read_text() for part in others} == {"made unreadable for the test"}
+
+
 def test_a_refresh_reaches_the_next_season_through_the_trend_and_no_further(spark, tmp_path):
     seasons = {1: (2017, 2018, 2020, 2021), 2: (2018, 2019)}
     starts = [result(year, who, who / 2, season=year) for who in seasons for year in seasons[who]]
     results = as_results(spark, starts)
     feed = as_feed(spark, [message(1, 0, 2018, 1, 5.0, season=2018)])
-    table = SeasonTable.open(str(tmp_path), player_season_table(clean(results)))
+    table = SeasonTable.open(spark, str(tmp_path), lambda: player_season_table(clean(results)))
     unaffected = [stored_files(tmp_path, season) for season in (2017, 2019, 2021)]
 
     corrected = apply_feed(results, feed)

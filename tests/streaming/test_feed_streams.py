@@ -1,5 +1,6 @@
 """The streams delivery by delivery: every step is a restart from the recorded progress."""
 
+import math
 from datetime import date
 from uuid import uuid4
 
@@ -56,6 +57,20 @@ def test_a_correction_takes_its_result_away_from_the_old_course(spark, deliver,
     assert ranking() == [(None, 2, 0.3)]
 
 
+def test_outsized_amounts_count_until_they_are_superseded(spark, deliver, folder):
+    def board():
+        figures = ("player_id", "sum_sg_total", "avg_sg_total", "sum_sg_total_rank")
+        return sorted_rows(live_totals.live_leaderboard(spark, folder), *figures)
+
+    follow = live_totals.SEASON_TOTALS.follow
+    first = [message(1, 0, 1, 1, 2e13), message(2, 0, 2, 1, 1.0), message(3, 0, 1, 2, math.inf)]
+    deliver(follow, *first, message(4, 0, 1, 3, 5.0))
+    assert board() == [(1, 2e13 + 1, 1e13 + 0.5, 2), (2, math.inf, math.inf, 1), (3, 5.0, 5.0, 3)]
+
+    deliver(follow, message(5, 1, 1, 1, 0.25), message(6, 1, 1, 2, None))
+    assert board() == [(1, 1.25, 0.625, 2), (2, None, None, 3), (3, 5.0, 5.0, 1)]
+
+
 @pytest.mark.parametrize("last_written", ["winners", "totals"])
 def test_a_batch_stopped_halfway_counts_once(spark, deliver, folder, monkeypatch, last_written):
     follow, upsert = live_totals.SEASON_TOTALS.follow, UpsertTable.upsert

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_of
@@ -18,12 +19,28 @@ def test_the_newest_row_counts_and_snapshots_bound_what_is_read(spark, table):
         table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA), batch_id)
         expected |= changes
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch-3", "batch-4"}
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"slot-3", "slot-4"}
+
+
+def test_expired_batches_make_room_and_a_lookup_opens_only_its_bucket(spark, table, tmp_path):
+    for batch_id in range(8):
+        rows = spark.range(batch_id, 30).selectExpr("string(id) AS key", f"{batch_id} AS value")
+        table.upsert(rows, batch_id)
+    assert len(list(tmp_path.glob("slot-*"))) == 6
+    assert dict(rows_of(table.read())) == {str(key): min(key, 7) for key in range(30)}
+
+    parts = list(tmp_path.glob("slot-*/*/*.parquet"))
+    own = {part.parent.name for part in parts if "9" in pq.read_table(part)["key"].to_pylist()}
+    for part in parts:
+        if part.parent.name not in own:
+            part.write_text("made unreadable for the test")
+    assert len(own) == 1
+    assert rows_of(table.before(8, only=spark.sql("SELECT '9' AS key"))) == [("9", 7)]
 
 
 def test_readers_do_not_see_a_batch_that_is_still_being_written(spark, table, tmp_path):
     assert rows_of(table.read()) == []
     table.upsert(spark.createDataFrame([("a", 1)], SCHEMA), 0)
-    (tmp_path / "batch-1").mkdir()
-    (tmp_path / "batch-1" / "part-0.parquet").write_text("a made-up, half-written file")
+    (tmp_path / "slot-1").mkdir()
+    (tmp_path / "slot-1" / "part-0.parquet").write_text("a made-up, half-written file")
     assert rows_of(table.read()) == [("a", 1)]

@@ -20,9 +20,9 @@ from yardbook.plans.player_seasons import (
     with_season_ranks,
     with_trend,
 )
-from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS, RESULT_KEY
+from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS, RESULT_KEY, SG_MEASURES
 from yardbook.sources.layout import ENVELOPE_COLUMNS, FILLER_COLUMNS
-from yardbook.sources.season_table import SeasonTable, in_seasons, seasons_of
+from yardbook.sources.season_table import SeasonTable
 from yardbook.sources.tables import read_feed, read_results
 from yardbook.workspace import checkpoint, new_folder
 
@@ -50,30 +50,30 @@ def apply_feed(results: DataFrame, feed: DataFrame) -> DataFrame:
 def store_results(results: DataFrame, location: str) -> SeasonTable:
     """Open or start a results table that remembers which message, if any, each row came from."""
     envelope = {name: F.lit(None).cast(kind) for name, kind in ENVELOPE_COLUMNS.items()}
-    return SeasonTable.open(location, results.drop(*FILLER_COLUMNS).withColumns(envelope))
+    rows = results.drop(*FILLER_COLUMNS).withColumns(envelope)
+    return SeasonTable.open(results.sparkSession, location, lambda: rows, ["tournament_id"])
 
 
 def upsert_feed(table: SeasonTable, feed: DataFrame) -> set[int | None]:
     """Merge messages into a table from ``store_results``, and return the seasons rewritten.
 
     Only messages later than the stored row are applied. So the feed may come in any order and in
-    any number of pieces, and a piece that was merged before writes nothing.
+    any number of pieces, and a piece that was merged before writes nothing. Only the buckets of
+    the messages' tournaments are read, and only those that change are written. Every row older
+    than its pair's winner goes, even if the winner is stored already, so a rerun mends a stop.
     """
-    stored = table.read()
-    winners = checkpoint(latest_messages(feed).select(*stored.columns))
+    winners = checkpoint(latest_messages(feed).select(*table.schema.names))
     offered = winners.select(*RESULT_KEY, message_version().alias("offered"))
-    outdated = (message_version() < F.col("offered")).alias("outdated")
-    named_rows = lookup(stored, offered, RESULT_KEY)
-    contested = checkpoint(named_rows.select(*RESULT_KEY, "season", outdated))
-
+    outdated = F.coalesce(message_version() < F.col("offered"), F.lit(False))
+    named_rows = lookup(table.read_buckets_of(winners), offered, RESULT_KEY)
+    contested = checkpoint(named_rows.select(*RESULT_KEY, "season", outdated.alias("outdated")))
     leaving, up_to_date = contested.where("outdated"), contested.where(~F.col("outdated"))
     arriving = lookup(winners, up_to_date.select(*RESULT_KEY), RESULT_KEY, "left_anti")
-    seasons = seasons_of(leaving.select("season").union(arriving.select("season")))
-    if seasons:
-        affected = stored.where(in_seasons(seasons))
-        staying = lookup(affected, arriving.select(*RESULT_KEY), RESULT_KEY, "left_anti")
-        table.replace(seasons, staying.unionByName(arriving))
-    return seasons
+    parts = table.parts_of(leaving.drop("outdated").union(arriving.select(*RESULT_KEY, "season")))
+    if parts:
+        staying = lookup(table.read(parts), offered, RESULT_KEY, "left").where(~outdated)
+        table.replace(parts, staying.drop("offered").unionByName(arriving))
+    return set(parts.values())
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
@@ -106,18 +106,19 @@ def refresh_seasons(
     differently, be it through the trend from an earlier season.
     """
     players = checkpoint(players.select("player_id").distinct())
-    their_results = lookup(results, players, ["player_id"], "left_semi")
+    used = results.select(*RESULT_KEY, "season", "player", "made_cut", "finish", *SG_MEASURES)
+    their_results = checkpoint(lookup(used, players, ["player_id"], "left_semi"))
     summaries = summarise_seasons_with_names(clean(their_results, first_season))
     current = checkpoint(with_trend(summaries))
 
-    stored = table.read().select(*current.columns)
-    previous = lookup(stored, players, ["player_id"], "left_semi")
-    seasons = seasons_of(_in_only_one(previous, current))
-    if seasons:
-        others = lookup(stored.where(in_seasons(seasons)), players, ["player_id"], "left_anti")
-        everyone = others.unionByName(current.where(in_seasons(seasons)))
-        table.replace(seasons, with_season_ranks(everyone, min_tournaments))
-    return seasons
+    previous = lookup(table.read().select(*current.columns), players, ["player_id"], "left_semi")
+    parts = table.parts_of(_in_only_one(previous, current))
+    if parts:
+        stored = table.read(parts).select(*current.columns)
+        others = lookup(stored, players, ["player_id"], "left_anti")
+        everyone = others.unionByName(current.where(F.col("season").isin(*parts.values())))
+        table.replace(parts, with_season_ranks(everyone, min_tournaments))
+    return set(parts.values())
 
 
 @job
@@ -127,7 +128,7 @@ def refresh_player_seasons(
     """Store the player table by season, then rewrite just the seasons that the feed changes."""
     location = f"{output_folder or new_folder(spark, 'refreshed')}/player_season_stats"
     results, feed = read_results(spark, data_dir), read_feed(spark, data_dir)
-    table = SeasonTable.open(location, player_season_table(clean(results)))
+    table = SeasonTable.open(spark, location, lambda: player_season_table(clean(results)))
     refresh_seasons(table, apply_feed(results, feed), players=feed.where(has_key(RESULT_KEY)))
     return table.read()
 

@@ -1,4 +1,4 @@
-"""Session settings that the jobs are tuned for, and the two size limits that they check."""
+"""Session settings that the jobs are tuned for, and the size limits that they check."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.yardbook.broadcastBytes"
 TASK_ROWS = "spark.yardbook.taskRows"
+TABLE_BUCKETS = "spark.yardbook.tableBuckets"
 
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs a later shuffle.
@@ -64,6 +65,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """The number of hash buckets for a new table that takes corrections."""
+    return int(spark.conf.get(TABLE_BUCKETS, "8"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces that the session shuffles a large table into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
-"""A Parquet table with a folder per season, so that a change rewrites only its own seasons."""
+"""A Parquet table with a folder per season, so that a change rewrites only its own folders."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,63 +9,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardbook.sources import files
+from yardbook.sources.buckets import bucket_of, in_buckets_of
 
 # Spark's folder name for a null partition value.
 _NULL_SEASON = "__HIVE_DEFAULT_PARTITION__"
 
-Seasons = Collection[int | None]
+# The first load writes the schema under the first name, and renames it when every row is stored.
+_LOADING, _LOADED = "_loading.json", "_schema.json"
 
 
-def in_seasons(seasons: Seasons) -> Column:
-    """A filter that prunes a season table to the given seasons, null being one."""
-    listed = F.col("season").isin([season for season in seasons if season is not None])
-    return listed | F.col("season").isNull() if None in seasons else listed
-
-
-def seasons_of(rows: DataFrame) -> set[int | None]:
-    """The seasons that occur in ``rows``: as many values as a season table has folders."""
-    return {row.season for row in rows.select("season").distinct().collect()}
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SeasonTable:
-    """The table at ``location``. Its schema is declared, so it may be read while empty."""
+    """The table at ``location``. Its schema is declared, so it may be read while empty.
+
+    Its *parts* are the folders of the seasons, or with a ``bucket`` the folders within those.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
+    bucket: Column | None = None
 
     @classmethod
-    def open(cls, location: str, first_rows: DataFrame) -> "SeasonTable":
-        """The table at ``location``, which is filled with ``first_rows`` if it has no season yet.
-
-        Every task writes its own files, so a season of any size is not shuffled.
+    def open(
+        cls,
+        spark: SparkSession,
+        location: str,
+        first_rows: Callable[[], DataFrame],
+        bucket_by: Sequence[str] = (),
+    ) -> "SeasonTable":
+        """The table at ``location``. ``first_rows`` is called only if no load has finished there.
+
+        A load that stopped halfway is done again. Every task writes its own files, so a season of
+        any size is not shuffled.
         """
-        spark = first_rows.sparkSession
-        if not files.entries(spark, location, "season="):
-            first_rows.write.parquet(location, mode="append", partitionBy="season")
-        return cls(spark, location, first_rows.schema)
-
-    def read(self) -> DataFrame:
-        """The rows stored now."""
-        return self.spark.read.schema(self.schema).parquet(self.location).select(*self.schema.names)
-
-    def replace(self, seasons: Seasons, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the given seasons, leaving all other files untouched.
+        loading, loaded = f"{location}/{_LOADING}", f"{location}/{_LOADED}"
+        is_begun, is_loaded = files.exists(spark, loading), files.exists(spark, loaded)
+        if not is_begun and not is_loaded and files.entries(spark, location, "season="):
+            raise FileExistsError(f"{location} holds seasons that no known load has written.")
+        bucket = bucket_of(spark, location, bucket_by) if bucket_by else None
+        if is_loaded:
+            schema = StructType.fromJson(json.loads(files.read_bytes(spark, loaded)))
+            return cls(spark, location, schema, bucket)
+
+        rows = first_rows()
+        table = cls(spark, location, rows.schema, bucket)
+        files.write_bytes(spark, loading, rows.schema.json().encode())
+        table._write(table._placed(rows))
+        files.move(spark, loading, loaded)
+        return table
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows stored now. With ``parts``, no file of any other part is opened."""
+        return self._read(F.lit(True) if parts is None else self._part().isin(list(parts)))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, of any season, in the buckets that ``rows`` fall into."""
+        return self.read() if self.bucket is None else self._read(in_buckets_of(rows, self.bucket))
+
+    def parts_of(self, rows: DataFrame) -> dict[str, int | None]:
+        """The parts that ``rows`` belong in, each with its season."""
+        return dict(self._placed(rows).select(self._part(), "season").distinct().collect())
+
+    def replace(self, parts: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the given parts, leaving all other files untouched.
 
         ``rows`` may be derived from this table: Spark swaps the folders only after every task
         has succeeded.
         """
-        rows = rows.where(in_seasons(seasons)).select(*self.schema.names)
-        written = Observation()
-        folder_name = F.coalesce(F.col("season").cast("string"), F.lit(_NULL_SEASON))
-        (
-            rows.observe(written, F.collect_set(folder_name).alias("folders"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location, mode="overwrite", partitionBy="season")
-        )
-        # A dynamic overwrite passes over the seasons that are left without rows.
-        replaced = {_NULL_SEASON if season is None else str(season) for season in seasons}
-        for emptied in replaced.difference(written.get["folders"]):
+        rows = rows.select(*self.schema.names)
+        placed, written = self._placed(rows).where(self._part().isin(list(parts))), Observation()
+        self._write(placed.observe(written, F.collect_set(self._part()).alias("parts")))
+        # A dynamic overwrite passes over the parts that are left without rows.
+        for emptied in sorted(set(parts).difference(written.get["parts"])):
             nothing = rows.drop("season").limit(0)
-            nothing.write.parquet(f"{self.location}/season={emptied}", mode="overwrite")
+            nothing.write.parquet(f"{self.location}/{emptied}", mode="overwrite")
+
+    def _read(self, folders: Column) -> DataFrame:
+        extra = "" if self.bucket is None else ", bucket int"
+        stored = self.spark.read.schema(self.schema.toDDL() + extra).parquet(self.location)
+        return stored.where(folders).select(*self.schema.names)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.bucket is None else rows.select("*", self.bucket)
+
+    def _part(self) -> Column:
+        levels = [F.lit("season="), F.coalesce(F.col("season").cast("string"), F.lit(_NULL_SEASON))]
+        if self.bucket is not None:
+            levels += [F.lit("/bucket="), F.col("bucket").cast("string")]
+        return F.concat(*levels)
+
+    def _write(self, placed: DataFrame) -> None:
+        levels = ["season"] if self.bucket is None else ["season", "bucket"]
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, mode="overwrite", partitionBy=levels)

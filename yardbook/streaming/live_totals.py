@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import job
-from yardbook.functions.measures import settled, strokes_vs_par
-from yardbook.operators.joins import size_in_bytes, with_join_hint
+from yardbook.functions.measures import named, settled, strokes_vs_par
+from yardbook.operators.joins import lookup, size_in_bytes, with_join_hint
 from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import is_reported
 from yardbook.plans.corrections import MESSAGE_ORDER, latest_messages, message_version
@@ -19,10 +19,11 @@ from yardbook.sources.layout import schema_of
 from yardbook.sources.tables import read_feed
 from yardbook.streaming.arrivals import replay_feed, resumable
 from yardbook.streaming.upsert_table import UpsertTable
-from yardbook.workspace import Scratch, new_folder
+from yardbook.workspace import Scratch, checkpoint_with, new_folder
 
 # Decimal sums are exact, so a result that is taken back leaves no rounding error behind.
-# An amount that does not fit, being infinite or beyond 10**13, counts as missing.
+# An amount that does not fit, being infinite or beyond 10**13, is *outsized*. It is counted but
+# not summed, and is added from the stored winners when the totals are read.
 _AMOUNT, _SUM = "decimal(28,15)", "decimal(38,15)"
 
 
@@ -31,8 +32,8 @@ class LiveTotals:
     """Sums per group over the latest message of each tournament and player, in reported seasons.
 
     Two tables are kept in a folder: those winning messages, and the sums. A batch adds its winners
-    and subtracts the ones that they supersede. It shuffles only the pairs and groups that it
-    names, so a course with a third of all results costs no more than any other.
+    and subtracts the ones that they supersede. It reads only the buckets, and shuffles only the
+    pairs and groups, that it names, so a busy course costs no more than any other.
     """
 
     group_by: Sequence[str]
@@ -50,14 +51,30 @@ class LiveTotals:
         replay_feed(self._narrow(archive), lambda feed: self.follow(feed, folder))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Per group: ``row_count``, and ``NAME_sum`` and ``NAME_count`` of each amount."""
-        return self._totals(spark, folder).read().where(F.col("row_count") > 0)
+        """Per group: ``row_count``, and each amount's ``NAME_count`` and its sum in two parts.
+
+        ``NAME_sum`` is exact, and ``NAME_outsized`` is the rest, if there is any.
+        """
+        table = self._totals(spark, folder)
+        batch_id = table.next_batch()
+        totals, figures = checkpoint_with(
+            table.before(batch_id).where(F.col("row_count") > 0), outsized=F.sum("outsized")
+        )
+        rests = {
+            f"{name}_outsized": F.sum(F.when(_is_outsized(amount), amount.cast("double")))
+            for name, amount in self.amounts().items()
+        }
+        if not figures["outsized"]:
+            return totals.withColumns(dict.fromkeys(rests, F.lit(None).cast("double")))
+        winners = self._winners(spark, folder).before(batch_id)
+        winners = winners.where(is_reported() & (self._outsized_amounts() > 0))
+        outsized = winners.groupBy(*self.group_by).agg(*named(rests))
+        return lookup(totals, outsized, self.group_by, "left")
 
     def apply_batch(self, messages: DataFrame, batch_id: int, folder: str) -> None:
         """Bring both tables up to date with one batch. Doing so again changes nothing."""
         spark = messages.sparkSession
-        winners = UpsertTable(spark, f"{folder}/winners", schema_of(*messages.columns), RESULT_KEY)
-        totals = self._totals(spark, folder)
+        winners, totals = self._winners(spark, folder), self._totals(spark, folder)
         with Scratch(spark) as scratch:
             offered, figures = scratch.store_with(
                 "offered", latest_messages(messages), size=size_in_bytes(messages)
@@ -78,16 +95,24 @@ class LiveTotals:
         return feed.select(*RESULT_KEY, *MESSAGE_ORDER, *self.columns)
 
     def _signed_terms(self, changes: DataFrame) -> DataFrame:
-        terms = {"row_count": F.lit(1)}
+        terms = {"row_count": F.lit(1), "outsized": self._outsized_amounts()}
         for name, amount in self.amounts().items():
             exact = amount.try_cast(_AMOUNT)
-            terms |= {f"{name}_sum": exact, f"{name}_count": exact.isNotNull().cast("int")}
+            terms |= {f"{name}_sum": exact, f"{name}_count": amount.isNotNull().cast("int")}
         signed = (F.when(F.col("added"), x).otherwise(-x).alias(name) for name, x in terms.items())
         return changes.select(*self.group_by, *signed)
 
+    def _outsized_amounts(self) -> Column:
+        return sum(_is_outsized(amount).cast("int") for amount in self.amounts().values())
+
+    def _winners(self, spark: SparkSession, folder: str) -> UpsertTable:
+        schema = schema_of(*RESULT_KEY, *MESSAGE_ORDER, *self.columns)
+        return UpsertTable(spark, f"{folder}/winners", schema, RESULT_KEY)
+
     def _totals(self, spark: SparkSession, folder: str) -> UpsertTable:
         figures = (f"{name}_sum {_SUM}, {name}_count bigint" for name in self.amounts())
-        schema = ", ".join([schema_of(*self.group_by), "row_count bigint", *figures])
+        counts = "row_count bigint, outsized bigint"
+        schema = ", ".join([schema_of(*self.group_by), counts, *figures])
         return UpsertTable(spark, f"{folder}/totals", schema, self.group_by)
 
 
@@ -111,7 +136,7 @@ def live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         *PLAYER_SEASON,
         F.col("row_count").alias("tournaments_played"),
         _sum("cuts").cast("bigint").alias("cuts_made"),
-        settled(_sum("sg").cast("double")).alias("sum_sg_total"),
+        settled(_sum("sg")).alias("sum_sg_total"),
         _mean("sg").alias("avg_sg_total"),
     )
     return with_ranks(seasons, [Ranking("sum_sg_total_rank", "sum_sg_total")], ["season"])
@@ -166,9 +191,14 @@ def _changes(offered: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
+def _is_outsized(amount: Column) -> Column:
+    return amount.isNotNull() & amount.try_cast(_AMOUNT).isNull()
+
+
 def _sum(amount: str) -> Column:
-    return F.when(F.col(f"{amount}_count") > 0, F.col(f"{amount}_sum"))
+    whole = F.zeroifnull(F.col(f"{amount}_sum").cast("double")) + F.zeroifnull(f"{amount}_outsized")
+    return F.when(F.col(f"{amount}_count") > 0, whole)
 
 
 def _mean(amount: str) -> Column:
-    return settled(F.try_divide(_sum(amount).cast("double"), F.col(f"{amount}_count")))
+    return settled(F.try_divide(_sum(amount), F.col(f"{amount}_count")))

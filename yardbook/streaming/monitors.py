@@ -11,11 +11,12 @@ from yardbook.operators.keys import has_key
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import RESULT_KEY
 from yardbook.sources import files
+from yardbook.sources.buckets import bucket_of, in_buckets_of
 from yardbook.sources.layout import RESULT_COLUMNS, schema_of
 from yardbook.sources.tables import read_feed
 from yardbook.streaming.arrivals import replay_feed, resumable, without_redeliveries
 from yardbook.streaming.upsert_table import UpsertTable
-from yardbook.workspace import Scratch, new_folder
+from yardbook.workspace import checkpoint, new_folder
 
 # A result sent more than this many days after play is a late report.
 REPORTING_DAYS = 7
@@ -87,15 +88,23 @@ def find_contradictions(watched: DataFrame, messages: DataFrame) -> DataFrame:
 def follow_alerts(feed: DataFrame, watched: DataFrame, folder: str) -> DataStreamWriter:
     """Append one alert for each message that differs from its row in ``watched``.
 
-    Every batch reads ``watched``, which should therefore be a stored table. The comparison is a
-    batch join, because a streaming one could neither broadcast the messages nor split a hot pair.
+    ``watched`` is first stored in ``folder`` by bucket, and a batch reads only the buckets that it
+    names. The comparison is a batch join, because a streaming one could neither do that nor
+    broadcast the messages.
     """
+    spark, location = feed.sparkSession, f"{folder}/watched"
+    bucket = bucket_of(spark, folder, ["tournament_id"])
+    placed = watched.select("*", bucket)
+    writer = placed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(location, mode="overwrite", partitionBy="bucket")
+    stored = spark.read.schema(placed.schema).parquet(location)
 
     def append(messages: DataFrame, batch_id: int) -> None:
-        alerts = find_contradictions(watched, messages)
+        messages = checkpoint(messages)
+        alerts = find_contradictions(stored.where(in_buckets_of(messages, bucket)), messages)
         alerts.write.parquet(f"{folder}/alerts/batch_id={batch_id}", mode="overwrite")
 
-    files.make_folder(feed.sparkSession, f"{folder}/alerts")
+    files.make_folder(spark, f"{folder}/alerts")
     messages = feed.where(has_key(RESULT_KEY)).select(*_ALERT_KEY, *_WATCHED)
     return resumable(without_redeliveries(messages), folder).foreachBatch(append)
 
@@ -112,9 +121,8 @@ def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed, and list the messages that contradict a published result."""
     folder = new_folder(spark, "alerts")
     archive = read_feed(spark, data_dir).select(*_ALERT_KEY, *_WATCHED)
-    with Scratch(spark) as scratch:
-        watched = scratch.store("watched", watched_results(clean_results(spark, data_dir)))
-        replay_feed(archive, lambda feed: follow_alerts(feed, watched, folder))
+    watched = watched_results(clean_results(spark, data_dir))
+    replay_feed(archive, lambda feed: follow_alerts(feed, watched, folder))
     return raised_alerts(spark, folder)
 
 

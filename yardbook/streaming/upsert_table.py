@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on
 from yardbook.operators.keys import latest_per_key
 from yardbook.sources import files
+from yardbook.sources.buckets import bucket_of, in_buckets_of
 
-_PREFIX = "batch-"
+_SLOT, _FINISHED = "slot-", "_batch-"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch writes the rows that it changes to its own folder; a key's newest row counts.
+    """Each batch writes the rows that it changes, by bucket of their key; the newest row counts.
 
     A batch that is run again after a stop writes over its own folder and reads only earlier ones,
     so it takes effect once. Every ``snapshot_every``-th batch writes the whole table instead, which
-    bounds the folders to be read. Those before the last snapshot may be expired.
+    bounds the folders to be read. The folders form a ring twice that long, so a batch takes the
+    place of one that has long expired, and the table never keeps more than two snapshots.
     """
 
     spark: SparkSession
@@ -33,27 +36,40 @@ class UpsertTable:
         if batch_id and batch_id % self.snapshot_every == 0:
             unchanged = join_on(self.before(batch_id), rows, self.keys, "left_anti")
             rows = rows.unionByName(unchanged)
-        versioned = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        writer = versioned.write.options(**files.MARK_FINISHED)
-        writer.parquet(self._path(batch_id), mode="overwrite")
+        version = F.lit(batch_id).cast("bigint").alias("batch_id")
+        placed = rows.select("*", version, self._bucket()).hint("rebalance", "bucket")
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._path(batch_id), mode="overwrite", partitionBy="bucket")
+        files.write_bytes(self.spark, f"{self._path(batch_id)}/{_FINISHED}{batch_id}", b"")
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was written in full."""
-        begun = files.entries(self.spark, self.folder, _PREFIX)
-        last = max((int(name.removeprefix(_PREFIX)) for name in begun), default=0)
-        finished = files.exists(self.spark, f"{self._path(last)}/{files.FINISHED_MARKER}")
-        return self.before(last + 1 if finished else last)
+        return self.before(self.next_batch())
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch that was written in full."""
+        finished = (
+            int(marker.removeprefix(_FINISHED))
+            for slot in files.entries(self.spark, self.folder, _SLOT)
+            for marker in files.entries(self.spark, f"{self.folder}/{slot}", _FINISHED)
+        )
+        return max(finished, default=-1) + 1
 
     def before(self, batch_id: int, only: DataFrame | None = None) -> DataFrame:
-        """The table as a batch finds it, narrowed to the keys in ``only`` before any shuffle."""
+        """The table as a batch finds it. With ``only``, just the buckets of its keys are read."""
         snapshot = max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
-        folders = [self._path(earlier) for earlier in range(snapshot, batch_id)]
-        versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
-        if only is not None:
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint, bucket int")
+        batches = [reader.parquet(self._path(earlier)) for earlier in range(snapshot, batch_id)]
+        versions = reduce(DataFrame.union, batches) if batches else reader.parquet()
+        if batches and only is not None:
+            versions = versions.where(in_buckets_of(only, self._bucket()))
             versions = join_on(versions, only, self.keys, "left_semi")
-        if len(folders) > 1:
+        if len(batches) > 1:
             versions = latest_per_key(versions, self.keys, ["batch_id"])
-        return versions.drop("batch_id")
+        return versions.drop("batch_id", "bucket")
+
+    def _bucket(self) -> Column:
+        return bucket_of(self.spark, self.folder, self.keys)
 
     def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/{_PREFIX}{batch_id}"
+        return f"{self.folder}/{_SLOT}{batch_id % (2 * self.snapshot_every)}"
