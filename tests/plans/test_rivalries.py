@@ -1,10 +1,13 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import result, tour, write_tables
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, rows_of, run_sql, settings
 from yardbook.catalog import expected_sql
 from yardbook.plans.cleaning import clean_results
-from yardbook.plans.rivalries import tally_meetings
+from yardbook.plans.rivalries import pair_cards, tally_meetings
 from yardbook.session import TASK_ROWS
 
 
@@ -19,3 +22,14 @@ def test_records_are_exact_across_small_squads_and_crowded_events(spark, tmp_pat
         found = tally_meetings(clean_results(spark, data_dir), 10, squad_size=5).toArrow()
     assert 45 in found["player_b"].to_pylist()
     assert_same_table(found, run_sql(data_dir, expected_sql("head_to_head")))
+
+
+def test_each_of_many_giant_fields_is_paired_across_tasks(spark, as_if_huge):
+    cards = spark.range(12 * 40).selectExpr(
+        "id % 12 tournament_id", "id div 12 squad", "array(id) player_id", "array(0d) sg_total"
+    )
+    shown = ("tournament_id", F.spark_partition_id(), "squad_a", "squad_b")
+    pairs = rows_of(pair_cards(cards, pairs_per_task=25), *shown)
+    per_field = 40 * 41 // 2
+    assert len(pairs) == len({(field, a, b) for field, _, a, b in pairs}) == 12 * per_field
+    assert max(Counter(pair[:2] for pair in pairs).values()) < per_field / 2

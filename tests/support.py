@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.made_up import feed_table, result_table
 from yardbook.catalog import expected_sql
@@ -93,6 +94,28 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Gather the physical plan of every execution that starts within the block."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def run(subject, *arguments, **options):
+            frame = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = [(frame_type, name) for name in ("checkpoint", "collect", "count", "toArrow")]
+    actions += [(DataFrameWriter, "parquet"), (DataFrameWriter, "csv")]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in actions:
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            yield plans
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

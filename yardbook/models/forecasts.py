@@ -18,7 +18,8 @@ from yardbook.workspace import checkpoint
 HELD_OUT_SEASON = 2022
 
 # Strokes per 18 holes, from par or from the field, beyond which a figure is a recording error.
-_WILDEST_SCORE = 25.0
+# Such a figure is held to this bound, so its row is still learnt from but cannot wreck a fit.
+WILDEST_SCORE = 25.0
 
 # A player's record counts half as much for each season that has passed...
 _FADE = 0.5
@@ -26,18 +27,23 @@ _FADE = 0.5
 _AVERAGE_STARTS = 3.0
 
 
-def estimate_sg(cleaned: DataFrame, held_out_season: int = HELD_OUT_SEASON) -> DataFrame:
+def estimate_sg(
+    cleaned: DataFrame, held_out_season: int = HELD_OUT_SEASON, wildest_score: float = WILDEST_SCORE
+) -> DataFrame:
     """Estimate ``sg_total`` for results that lack it, and for all from the held-out season on.
 
     Strokes gained is in essence the field's score minus the player's, so those are the features.
+    Every measured result is learnt from, with its figures held within ``wildest_score``.
     """
     scored = cleaned.where(has_key([*RESULT_KEY, "strokes", "hole_par"]) & (F.col("n_rounds") > 0))
-    scored = scored.select(*RESULT_KEY, "season", "sg_total", _over_par().alias("own_score"))
+    own_score = _over_par(wildest_score).alias("own_score")
+    scored = checkpoint(scored.select(*RESULT_KEY, "season", "sg_total", own_score))
     fields = scored.groupBy(*EVENT).agg(F.avg("own_score").alias("field_score"))
     cases = lookup(scored, fields, EVENT)
 
     earlier = F.col("season") < held_out_season
-    known = cases.where(earlier & (F.abs("sg_total") <= _WILDEST_SCORE))
+    known = cases.where(earlier & F.col("sg_total").isNotNull())
+    known = known.withColumn("sg_total", clamp(F.col("sg_total"), wildest_score))
     model = fit_ridge(known, ["own_score", "field_score"], "sg_total", penalty=1.0)
     estimate = settled(model.score()) if model else F.lit(0.0)
     wanted = cases.where(~earlier | F.col("sg_total").isNull())
@@ -46,10 +52,13 @@ def estimate_sg(cleaned: DataFrame, held_out_season: int = HELD_OUT_SEASON) -> D
 
 @job
 def estimate_missing_sg(
-    spark: SparkSession, data_dir: str, held_out_season: int = HELD_OUT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    held_out_season: int = HELD_OUT_SEASON,
+    wildest_score: float = WILDEST_SCORE,
 ) -> DataFrame:
     """Total strokes gained estimated from plain scores, beside the true value where one exists."""
-    return estimate_sg(clean_results(spark, data_dir), held_out_season)
+    return estimate_sg(clean_results(spark, data_dir), held_out_season, wildest_score)
 
 
 def forecast_seasons(summaries: DataFrame) -> DataFrame:
@@ -75,19 +84,23 @@ def next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_seasons(summarise_seasons(clean_results(spark, data_dir)))
 
 
-def forecast_cuts(cleaned: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
+def forecast_cuts(
+    cleaned: DataFrame, season: int = HELD_OUT_SEASON, wildest_score: float = WILDEST_SCORE
+) -> DataFrame:
     """Each entrant's chance of making the cut in ``season``, from earlier seasons alone.
 
     A logistic regression weighs the player's record against the size and the mean record of the
-    field. Of the forecast season it uses only who entered what.
+    field. Of the forecast season it uses only who entered what. Scores count up to
+    ``wildest_score`` either way.
     """
     has_cut = (F.col("no_cut") == 0) & F.col("made_cut").isin(0, 1)
     entries = cleaned.where(has_key(RESULT_KEY) & (F.col("season") <= season)).select(
         *RESULT_KEY,
         "season",
         F.when(has_cut, F.col("made_cut")).alias("made_cut"),
-        F.coalesce(clamp(F.col("sg_total"), _WILDEST_SCORE), -_over_par()).alias("gained"),
+        clamp(F.coalesce("sg_total", -_over_par(wildest_score)), wildest_score).alias("gained"),
     )
+    entries = checkpoint(entries)
     entrants = checkpoint(lookup(entries.drop("gained"), _records(entries), PLAYER_SEASON))
     fields = entrants.groupBy(*EVENT).agg(
         F.avg("form").alias("field_form"), F.log(F.count("*")).alias("field_size")
@@ -101,15 +114,18 @@ def forecast_cuts(cleaned: DataFrame, season: int = HELD_OUT_SEASON) -> DataFram
 
 @job
 def made_cut_forecast(
-    spark: SparkSession, data_dir: str, season: int = HELD_OUT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    season: int = HELD_OUT_SEASON,
+    wildest_score: float = WILDEST_SCORE,
 ) -> DataFrame:
     """Every entrant's predicted chance of making the cut, beside the outcome."""
-    return forecast_cuts(clean_results(spark, data_dir), season)
+    return forecast_cuts(clean_results(spark, data_dir), season, wildest_score)
 
 
-def _over_par() -> Column:
+def _over_par(wildest_score: float) -> Column:
     per_18_holes = F.when(F.col("n_rounds") > 0, strokes_vs_par() / F.col("n_rounds"))
-    return clamp(per_18_holes, _WILDEST_SCORE)
+    return clamp(per_18_holes, wildest_score)
 
 
 def _records(entries: DataFrame) -> DataFrame:

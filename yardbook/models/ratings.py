@@ -8,8 +8,6 @@ The games are never listed. Actual wins follow from a player's rank in the field
 wins from a histogram of the field's strengths, so the work is linear in the results.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +43,10 @@ def rate_players(cleaned: DataFrame, prior_games: float = 10.0) -> DataFrame:
             expected = F.col("expected_wins") + prior_games * against_prior
             # Only the prior games resist a shift of all strengths, so they bound the error.
             resistance = prior_games * against_prior * (1 - against_prior)
-            return players.join(_expected_wins(entries, players, hot), "player_id").withColumns(
+            entrants = lookup(entries, _binned(players), ["player_id"], hot=hot["player_id"])
+            entrants = scratch.store("entrants", entrants.drop("won"))
+            foreseen = _expected_wins(entrants, hot["tournament_id"])
+            return players.join(foreseen, "player_id").withColumns(
                 {
                     "step": _log_odds(wins, games) - _log_odds(expected, games),
                     "error": F.abs(wins - expected) / resistance,
@@ -69,7 +70,7 @@ def head_to_head_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(cleaned: DataFrame) -> DataFrame:
     """Each measured result that had opponents, with the share of them beaten, ties halved."""
-    scores = cleaned.select(*RESULT_KEY, "sg_total").dropna()
+    scores = checkpoint(cleaned.select(*RESULT_KEY, "sg_total").dropna())
     opponents = F.col("opponents")
     fields = scores.groupBy("tournament_id").agg((F.count("*") - 1).alias("opponents"))
     placed = with_places(scores, "sg_total", ["tournament_id"])
@@ -78,17 +79,20 @@ def _entries(cleaned: DataFrame) -> DataFrame:
     return contested.select(*RESULT_KEY, (beaten / opponents).alias("won"))
 
 
-def _expected_wins(entries: DataFrame, players: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """What each player should have won, given the log-strengths in ``value``."""
+def _binned(players: DataFrame) -> DataFrame:
+    """The bin below each player's log-strength ``value``, and how far above it they lie."""
     position = F.col("value") * _BINS
-    binned = players.select(
+    return players.select(
         "player_id", F.floor(position).alias("bin"), (position - F.floor(position)).alias("excess")
     )
-    entrants = lookup(entries, binned, ["player_id"], hot=hot["player_id"])
+
+
+def _expected_wins(entrants: DataFrame, hot_fields: HotKeys) -> DataFrame:
+    """What each player should have won, given the bins of all entrants."""
     index = (F.col("bin") - F.col("first_bin")).cast("int")
     below, above = F.get("share_by_bin", index), F.get("share_by_bin", index + 1)
     return (
-        lookup(entrants, _fields(entrants), ["tournament_id"], hot=hot["tournament_id"])
+        lookup(entrants, _fields(entrants), ["tournament_id"], hot=hot_fields)
         .groupBy("player_id")
         .agg(F.sum(below + F.col("excess") * (above - below)).alias("expected_wins"))
     )
@@ -97,29 +101,27 @@ def _expected_wins(entries: DataFrame, players: DataFrame, hot: dict[str, HotKey
 def _fields(entrants: DataFrame) -> DataFrame:
     """Per tournament, the share of the field that an entrant beats, by bin from ``first_bin``."""
 
-    def share_by_bin(bins: np.ndarray, players: np.ndarray, excess: np.ndarray) -> np.ndarray:
-        # A player counts towards the two bins around their log-strength, the nearer getting more.
-        histogram = np.zeros(np.ptp(bins) + 2)
-        histogram[bins - bins.min()] += players - excess
-        histogram[bins - bins.min() + 1] += excess
-        leads = np.arange(1 - len(histogram), len(histogram)) / _BINS
-        wins = np.convolve(1 / (1 + np.exp(-leads)), histogram, "valid")
-        # The histogram includes the entrant, who would win half of a game against themselves.
-        return (wins - 0.5) / (players.sum() - 1)
+    def share(own_bin: Column) -> Column:
+        def add_wins(wins: Column, rivals: Column) -> Column:
+            # A rival counts towards the two bins around their strength, the nearer getting more.
+            lead = (own_bin - rivals.bin) / _BINS
+            lower, upper = rivals.players - rivals.excess, rivals.excess
+            return wins + lower * logistic(lead) + upper * logistic(lead - 1 / _BINS)
 
-    @F.pandas_udf("array<double>")
-    def shares(bins: pd.Series, players: pd.Series, excess: pd.Series) -> pd.Series:
-        return pd.Series(map(share_by_bin, bins, players, excess))
+        # The bins include the entrant, who would win half of a game against themselves.
+        return F.aggregate("bins", F.lit(-0.5), add_wins) / (F.col("size") - 1)
 
+    first_bin, last_bin = F.array_min("bins.bin"), F.array_max("bins.bin") + 1
+    bins = F.collect_list(F.struct("bin", "players", "excess")).alias("bins")
     return (
         entrants.groupBy("tournament_id", "bin")
         .agg(F.count("*").alias("players"), F.sum("excess").alias("excess"))
         .groupBy("tournament_id")
-        .agg(F.collect_list(F.struct("bin", "players", "excess")).alias("bins"))
+        .agg(bins, F.sum("players").alias("size"))
         .select(
             "tournament_id",
-            F.array_min("bins.bin").alias("first_bin"),
-            shares("bins.bin", "bins.players", "bins.excess").alias("share_by_bin"),
+            first_bin.alias("first_bin"),
+            F.transform(F.sequence(first_bin, last_bin), share).alias("share_by_bin"),
         )
     )
 

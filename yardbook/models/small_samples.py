@@ -1,6 +1,10 @@
 """How far a season average can be trusted, given how few starts it may rest on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from operator import ge, gt
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
@@ -13,12 +17,13 @@ from yardbook.plans.player_seasons import is_known_player, is_regular
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON
 from yardbook.workspace import checkpoint
 
-# Two ranges of this many standard errors each way fail to overlap when the means differ at the
-# 5% level (Goldstein and Healy, 1995).
-COMPARISON_ERRORS = 1.39
+CONFIDENCE = 0.8
+
+# What a player's true mean may be is stood in for by these equally likely standard scores.
+_SCENARIOS = [NormalDist().inv_cdf((step + 0.5) / 15) for step in range(15)]
 
 
-def with_season_spread(cleaned: DataFrame) -> DataFrame:
+def with_season_spread(cleaned: DataFrame, min_tournaments: int = 1) -> DataFrame:
     """Each measured player-season's ``mean``, with three figures learned from its season.
 
     ``season_mean`` is the mean of the players' means, ``luck`` the variance of one player's
@@ -33,7 +38,7 @@ def with_season_spread(cleaned: DataFrame) -> DataFrame:
             F.avg("sg_total").alias("mean"),
             F.var_pop("sg_total").alias("variance"),
         )
-        .where(starts > 0)
+        .where((starts > 0) & is_regular(min_tournaments))
     )
     luck = F.try_divide(F.sum(starts * F.col("variance")), F.sum(starts - 1))
     seasons = players.groupBy("season").agg(
@@ -65,47 +70,67 @@ def shrunk_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plausible_ranks(
-    cleaned: DataFrame,
-    min_tournaments: int = MIN_TOURNAMENTS,
-    standard_errors: float = COMPARISON_ERRORS,
+    cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS, confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """Each measured regular's place by mean SG, and the places that luck alone could explain.
+    """Each measured regular's place by mean SG, and a range for their place by true skill.
 
-    Every mean gets a range of ``standard_errors`` each way. ``best_rank`` lets only the players
-    whose whole range is higher stay ahead, and ``worst_rank`` only those whose whole range is
-    lower stay behind. One sweep down the ends of all ranges counts both.
+    ``avg_low`` to ``avg_high`` holds the true mean with the given ``confidence``, once the
+    season's mean has been shrunk towards that of all regulars. ``best_rank`` and ``worst_rank``
+    are the places that those two would earn against everyone else's equally uncertain skill, and
+    always include ``board_rank``. Where a season shows no skill beyond luck, any place is
+    plausible. One sweep over a few scenarios per player does the counting, so nobody is paired.
     """
-    error = F.sqrt(F.zeroifnull("luck") / F.col("measured_starts"))
-    regulars = (
-        with_season_spread(cleaned)
-        .where(is_regular(min_tournaments))
-        .select(
-            *PLAYER_SEASON,
-            "measured_starts",
-            settled("mean").alias("avg_sg_total"),
-            settled(F.col("mean") - standard_errors * error).alias("avg_low"),
-            settled(F.col("mean") + standard_errors * error).alias("avg_high"),
-        )
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1.")
+    reach = NormalDist().inv_cdf((1 + confidence) / 2)
+    skill, noise = F.col("skill"), F.col("luck") / F.col("measured_starts")
+    reliability = F.when(skill > 0, skill / (skill + noise)).otherwise(0.0)
+    regulars = with_season_spread(cleaned, min_tournaments).select(
+        *PLAYER_SEASON,
+        "measured_starts",
+        settled("mean").alias("avg_sg_total"),
+        (reliability * F.col("mean") + (1 - reliability) * F.col("season_mean")).alias("centre"),
+        F.sqrt(reliability * F.zeroifnull(noise)).alias("spread"),
     )
     board = with_ranks(regulars, [Ranking("board_rank", "avg_sg_total")], ["season"])
-    is_high = F.col("is_high")
-    ends = board.withColumn("is_high", F.explode(F.lit([True, False])))
-    end = F.when(is_high, F.col("avg_high")).otherwise(F.col("avg_low"))
-    passed = {"highs": is_high.cast("int"), "lows": (~is_high).cast("int")}
+
+    def value_at(standard_score: Column | float) -> Column:
+        return settled(F.col("centre") + standard_score * F.col("spread"))
+
+    # In a tie the upper ends come first and the lower ends last, which widens the range.
+    upper, scenario, lower = range(3)
+    points = [(upper, reach), *((scenario, score) for score in _SCENARIOS), (lower, -reach)]
+    marks = (F.struct(F.lit(role).alias("role"), F.lit(z).alias("z")) for role, z in points)
+    value, role = value_at(F.col("z")), F.col("role")
+    swept = with_totals_before(
+        board.select("*", F.inline(F.array(*marks))).withColumn("value", value),
+        ["season"],
+        [F.desc("value"), "role", "player_id"],
+        {"above": (role == scenario).cast("int")},
+    )
+
+    def place(end: int, precedes: Callable[[Column, Column], Column]) -> Column:
+        own = sum(precedes(value_at(z), F.col("value")).cast("int") for z in _SCENARIOS)
+        return 1 + F.max(F.when(role == end, F.col("above") - own)) / len(_SCENARIOS)
+
     return (
-        with_totals_before(ends, ["season"], [end.desc(), is_high.desc(), "player_id"], passed)
-        .where(is_known_player())
-        .groupBy(*board.columns)
+        swept.where(is_known_player() & (role != scenario))
+        .groupBy(*PLAYER_SEASON, "measured_starts", "avg_sg_total", "board_rank")
         .agg(
-            (F.min("lows") + 1).cast("int").alias("best_rank"),
-            F.max("highs").cast("int").alias("worst_rank"),
+            F.min("value").alias("avg_low"),
+            F.max("value").alias("avg_high"),
+            F.least(F.floor(place(upper, gt)), "board_rank").cast("int").alias("best_rank"),
+            F.greatest(F.ceil(place(lower, ge)), "board_rank").cast("int").alias("worst_rank"),
         )
     )
 
 
 @job
 def leaderboard_rank_intervals(
-    spark: SparkSession, data_dir: str, min_tournaments: int = MIN_TOURNAMENTS
+    spark: SparkSession,
+    data_dir: str,
+    min_tournaments: int = MIN_TOURNAMENTS,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """The range of plausible ranks for every place on the average leaderboard."""
-    return plausible_ranks(clean_results(spark, data_dir), min_tournaments)
+    return plausible_ranks(clean_results(spark, data_dir), min_tournaments, confidence)

@@ -12,7 +12,12 @@ Centres = list[list[float]]
 
 
 def find_centres(
-    points: DataFrame, features: Sequence[str], count: int, tolerance: float, seed: int = 0
+    points: DataFrame,
+    features: Sequence[str],
+    count: int,
+    tolerance: float,
+    seed: int = 0,
+    max_passes: int = 300,
 ) -> Centres:
     """Sorted centres that each lie within ``tolerance`` of the mean of their nearest points.
 
@@ -25,7 +30,7 @@ def find_centres(
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
     model = KMeans(k=count, seed=seed, tol=tolerance / 2, maxIter=100).fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    while True:
+    for _ in range(max_passes):
         clusters = (
             with_nearest_centre(points, features, centres)
             .groupBy("cluster")
@@ -44,6 +49,7 @@ def find_centres(
             centres = sorted(row.mean for row in clusters)
         else:
             return sorted(used)
+    raise RuntimeError(f"The clusters had not settled after {max_passes} passes.")
 
 
 def with_nearest_centre(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:

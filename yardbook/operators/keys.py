@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.measures import total
 from yardbook.operators.joins import lookup
 from yardbook.operators.ordering import first_rows_per_group
+from yardbook.session import task_rows
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -33,13 +34,19 @@ def drop_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only the key columns are shuffled to find the repeats. The rows themselves move only if the
     repeated keys are too many to broadcast, and later filters still reach their scan.
     """
-    return lookup(rows, repeated_keys(rows, keys).select(*keys), keys, "left_anti")
+    return flag_repeats(rows, keys).where(~F.col("is_repeat")).drop("is_repeat")
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_repeat``, true on exactly the rows that ``drop_repeated_keys`` removes."""
-    counted = lookup(rows, repeated_keys(rows, keys), keys, "left")
-    return counted.withColumn("is_repeat", F.col("copies").isNotNull()).drop("copies")
+    """Add ``is_repeat``, true on exactly the rows that ``drop_repeated_keys`` removes.
+
+    The counts also tell exactly which keys are hot, partly null ones too, so no sample is needed.
+    """
+    least = F.when(has_key(keys), 1).otherwise(task_rows(rows.sparkSession))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where(F.col("_copies") > least)
+    counted = lookup(rows, counts, keys, "left", hot="_copies")
+    is_repeat = F.col("_copies").isNotNull() & has_key(keys)
+    return counted.withColumn("is_repeat", is_repeat).drop("_copies")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

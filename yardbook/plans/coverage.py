@@ -17,6 +17,7 @@ from yardbook.operators.profiling import describe, missing_rate
 from yardbook.plans.cleaning import clean, clean_results, is_reported
 from yardbook.rules import EVENT, PLAYER_SEASON, SG_MEASURES
 from yardbook.sources.tables import read_results
+from yardbook.workspace import checkpoint
 
 
 def unmeasured(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +168,7 @@ def course_coverage_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_missing_sg(cleaned: DataFrame) -> DataFrame:
     """Blame each missing ``sg_total`` on the widest wholly unmeasured group that its row is in."""
     groups = {"course": ["course"], "event": EVENT, "player_season": PLAYER_SEASON}
+    cleaned = checkpoint(cleaned.select("course", *EVENT, "player_id", "sg_total"))
     missing = cleaned.where(F.col("sg_total").isNull())
     cause = F.when(~has_key(["course", "tournament_id", "player_id"]), "unknown_key")
     for name, keys in groups.items():

@@ -12,6 +12,7 @@ from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.operators.sequences import with_recent_history, with_run_numbers
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import EVENT, PLAYER_SEASON
+from yardbook.workspace import checkpoint
 
 # The order of a player's starts; the id settles two events that end on one day.
 _SCHEDULE = ("event_date", "tournament_id")
@@ -77,6 +78,7 @@ def cut_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_fields(cleaned: DataFrame) -> DataFrame:
     """Rank each season's tournaments by their entrants' mean SG in the season just before."""
+    cleaned = checkpoint(cleaned.select(*EVENT, "player_id", "sg_total"))
     ratings = (
         cleaned.where(has_key(["player_id", "sg_total"]))
         .groupBy(F.try_add("season", F.lit(1)).alias("season"), "player_id")

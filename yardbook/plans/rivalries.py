@@ -6,6 +6,8 @@ tournament are a *card*. One task takes the cards that two squads have in common
 a small matrix, and returns only the pairs that met often enough.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ def tally_meetings(
     cleaned: DataFrame, min_meetings: int, squad_size: int = SQUAD_SIZE
 ) -> DataFrame:
     """The exact record of every two players measured together at least ``min_meetings`` times."""
-    scores = cleaned.select(*RESULT_KEY, "sg_total").dropna()
+    scores = checkpoint(cleaned.select(*RESULT_KEY, "sg_total").dropna())
     cards = _deal_cards(scores, min_meetings, squad_size)
     cards_per_task = max(task_rows(cleaned.sparkSession) // squad_size, 1)
     common_cards, in_parts = _common_cards(cards, min_meetings, cards_per_task)
@@ -54,6 +56,29 @@ def head_to_head(spark: SparkSession, data_dir: str, min_meetings: int = 10) ->
     return tally_meetings(clean_results(spark, data_dir), min_meetings)
 
 
+def pair_cards(cards: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Every two cards of a tournament, once, and each card with itself.
+
+    A field's cards are dealt into blocks, and every two blocks meet under a join key of their own.
+    So a field of any size is spread over tasks, however many such fields there are.
+    """
+    blocks = F.ceil(F.count("*") / math.isqrt(pairs_per_task)).alias("blocks")
+    sizes = cards.groupBy("tournament_id").agg(blocks).where("blocks > 1")
+    dealt = lookup(cards, sizes, ["tournament_id"], "left").fillna(1, "blocks")
+
+    def side(name: str, other: str) -> DataFrame:
+        return _side(dealt, name).withColumns(
+            {
+                f"block_{name}": F.pmod(F.xxhash64(f"squad_{name}"), F.col("blocks")),
+                f"block_{other}": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
+            }
+        )
+
+    meeting = ["blocks", "block_a", "block_b"]
+    met = side("a", "b").join(side("b", "a").hint("merge"), ["tournament_id", *meeting])
+    return met.where(F.col("squad_a") <= F.col("squad_b")).drop(*meeting)
+
+
 def _deal_cards(scores: DataFrame, min_meetings: int, squad_size: int) -> DataFrame:
     """One row per tournament and squad. Who shares a squad affects the speed, never the result."""
     candidates = (
@@ -85,8 +110,7 @@ def _common_cards(
     crowded = cards.join(crowded_ids, "tournament_id", "left_semi")
     ordinary = cards.join(crowded_ids, "tournament_id", "left_anti")
 
-    met = _side(ordinary, "a").join(_side(ordinary, "b").hint("merge"), "tournament_id")
-    met = met.where(F.col("squad_a") <= F.col("squad_b"))
+    met = pair_cards(ordinary, cards_per_task)
     parts = F.ceil(F.count("*") / cards_per_task).alias("parts")
     is_long = F.col("parts") > 1
     squad_pairs, found = checkpoint_with(met.groupBy(*_SQUADS).agg(parts), long=F.count_if(is_long))
@@ -102,7 +126,8 @@ def _common_cards(
 
 
 def _side(cards: DataFrame, side: str) -> DataFrame:
-    return cards.toDF("tournament_id", f"squad_{side}", f"players_{side}", f"scores_{side}")
+    names = {"squad": "squad", "player_id": "players", "sg_total": "scores"}
+    return cards.withColumnsRenamed({old: f"{new}_{side}" for old, new in names.items()})
 
 
 def _tally(common_cards: DataFrame, min_meetings: int) -> DataFrame:
