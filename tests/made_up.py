@@ -28,6 +28,13 @@ _LINE_COLUMNS = {
     "line_no": "bigint",
     "line_text": "string",
 }
+_FIGURES = [f"{statistic}_{measure}" for statistic in ("avg", "sum") for measure in SG_MEASURES]
+_COUNTS = ("tournaments_played", "wins", "top_5_finishes", "top_10_finishes", "cuts_made")
+_DRAFT_COLUMNS = (
+    dict.fromkeys(["row_id", "draft_id", "player_id", *_COUNTS], "bigint")
+    | dict.fromkeys(["season", *(f"{figure}_rank" for figure in _FIGURES)], "int")
+    | dict.fromkeys([*_FIGURES, "sg_total_prev_season", "sg_total_delta"], "double")
+)
 
 _ODD_VALUES = {
     "finish": ["TT3", "t3", "3.0", "03", "0", "T", " 5", "7\n", "", "99999999999", "１２", "W/D"],
@@ -89,6 +96,7 @@ def write_tables(folder, results=(), feed=(), files=None):
     pq.write_table(result_table(results), folder / "raw_results.parquet")
     pq.write_table(feed_table(feed), folder / "result_feed.parquet")
     pq.write_table(line_table(files or {}), folder / "export_lines.parquet")
+    pq.write_table(_table([], _DRAFT_COLUMNS), folder / "player_table_drafts.parquet")
     return str(folder)
 
 

@@ -1,11 +1,32 @@
 """Searching by name. The names are made up for the test."""
 
 from tests.made_up import result
-from tests.support import as_results, sorted_rows
-from yardbook.plans.lookups import search_players
+from tests.support import as_cleaned, as_results, sorted_rows
+from yardbook.plans.lookups import fetch_pair, fetch_pairs, search_players, summaries_of_name
 
 
 def test_a_name_search_ignores_case_but_not_accents(spark):
     names = ["ÖLVA Lind", "Sölve Ek", "Sölve Ek", "Olva Lind", "Ölva Lind", None]
     found = search_players(as_results(spark, [result(player=name) for name in names]), "ölv")
     assert sorted_rows(found, "player") == [("Sölve Ek",), ("ÖLVA Lind",)]
+
+
+def test_every_spelling_leads_to_the_summary_which_shows_the_commonest(spark):
+    spellings = ["Bo Lind", " Bo Lind", "Bo Lind", None, None, None]
+    starts = [result(event, 1, 1.0, player=name) for event, name in enumerate(spellings)]
+    cleaned = as_cleaned(spark, [*starts, result(8, 1, 0.25, season=2018), result(9, 2, 7.0)])
+    found = sorted_rows(search_players(cleaned, "lind"))
+    assert len(found) == 2
+    for season, spelling in found:
+        shown = ("player", "tournaments_played", "sum_sg_total_rank", "sg_total_delta")
+        summary = summaries_of_name(cleaned, season, spelling)
+        assert sorted_rows(summary, *shown) == [("Bo Lind", 6, 2, 0.75)]
+
+
+def test_a_pair_gives_all_its_rows_or_one_empty_row(spark):
+    stored = [result(1, 1, 0.5), result(1, 1, 0.5, season=2015), result(1, 2), result(1, None)]
+    results, shown = as_results(spark, stored), ("player_id", "stored_rows", "season")
+    asked = as_results(spark, [result(1, 1), result(1, 1), result(1, 3), result(1, None)])
+    both_rows = [(1, 2, 2015), (1, 2, 2020)]
+    assert sorted_rows(fetch_pairs(results, asked), *shown) == [*both_rows, (3, 0, None)]
+    assert sorted_rows(fetch_pair(results, 1, 1), *shown) == both_rows

@@ -40,6 +40,30 @@ def test_a_job_runs_on_imported_exports_and_saves_the_chosen_rows(exports, tmp_p
     assert sorted(saved) == [("Player 1", str(season)) for season in range(2017, 2023)]
 
 
+def test_a_published_folder_alone_feeds_reports_and_audits(exports, tmp_path, capsys):
+    published = str(tmp_path / "published")
+    main(["publish", exports, published])
+    main(["dashboard", published, str(tmp_path), "--player-id", "1"])
+    trend = [row for row in read_csv(tmp_path / "dashboard.csv") if row["page"] == "trend"]
+    assert len(trend) == 6 * 3 and {row["player_id"] for row in trend} == {"1"}
+
+    main(["run", "total_leaderboard", published, "--save", str(tmp_path)])
+    assert read_csv(tmp_path / "total_leaderboard.csv")
+    main(["audit", published])
+    assert "avg_ranks" not in capsys.readouterr().out
+    main(["audit", published, "--min-tournaments", "1"])
+    assert "avg_ranks" in capsys.readouterr().out
+
+
+def test_look_describes_files_of_any_layout(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("hole,wind\n1,NA\n")
+    (tmp_path / "b.csv").write_text("hole,wind\n2,3.5\n")
+    main(["look", str(tmp_path)])
+    assert "|a.csv|2|wind|2|2|2|decimal|1||3.5|" in capsys.readouterr().out.replace(" ", "")
+    main(["look", str(tmp_path), "--rows", "1"])
+    assert "wind: double" in capsys.readouterr().out
+
+
 def test_follow_catches_up_and_returns(spark, exports, tmp_path):
     main(["follow", "exports", exports, str(tmp_path / "loaded")])
     assert loaded_results(spark, str(tmp_path / "loaded")).count() == len(RESULTS)
@@ -50,6 +74,7 @@ def test_every_job_is_a_command_with_its_parameters_as_options():
     assert [parse(["run", name, "data"]).job for name in all_jobs()] == list(all_jobs())
     chosen = parse(["run", "average_leaderboard", "data", "--places", "5"])
     assert (chosen.places, chosen.min_tournaments) == (5, 10)
+    assert parse(["run", "player_trend", "data", "--player-id", "7"]).player_id == 7
 
 
 def test_the_readme_lists_every_job():

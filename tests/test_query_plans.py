@@ -3,15 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import executed_plan, recorded_plans
 from yardbook.catalog import all_jobs
+from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import clean_results
 from yardbook.plans.corrections import latest_messages
 from yardbook.plans.courses import summarise_courses
 from yardbook.plans.lookups import player_season_lookup
 from yardbook.sources.tables import read_feed
 
+UNSCALABLE = re.compile("SinglePartition|Cartesian|NestedLoop|Python|Pandas")
+
 
 def test_cleaning_does_not_shuffle_the_rows_and_filters_at_the_scan(spark, awkward_dir):
     plan = executed_plan(clean_results(spark, awkward_dir))
@@ -42,5 +47,34 @@ def test_a_pairs_losing_messages_are_dropped_before_the_shuffle(spark, awkward_d
 def test_huge_tables_are_ranked_in_the_jvm_and_never_in_one_task(
     spark, awkward_dir, as_if_huge, name
 ):
-    plan = executed_plan(all_jobs()[name](spark, awkward_dir))
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
+    with recorded_plans(spark) as plans:
+        all_jobs()[name](spark, awkward_dir).collect()
+    assert len(plans) > 2
+    assert not UNSCALABLE.search("".join(plans))
+
+
+def test_faults_before_a_checkpoint_are_seen(spark, as_if_huge):
+    crossed = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    numbered = crossed.withColumn("number", F.row_number().over(Window.orderBy("id", "other")))
+    with recorded_plans(spark) as plans:
+        with_ranks(numbered, [Ranking("rank", "number")]).collect()
+    assert set(UNSCALABLE.findall("".join(plans))) == {"SinglePartition", "Cartesian"}
+
+
+@pytest.mark.parametrize(
+    "name", ["missing_sg_causes", "estimate_missing_sg", "field_strength", "made_cut_forecast"]
+)
+def test_the_results_are_scanned_once_for_repeats_and_once_for_rows(
+    spark, awkward_dir, as_if_huge, name
+):
+    with recorded_plans(spark) as plans:
+        all_jobs()[name](spark, awkward_dir).collect()
+    assert "".join(plans).count("raw_results.parquet") == 2
+
+
+def test_one_pair_and_one_player_are_picked_at_every_scan(spark, awkward_dir):
+    with recorded_plans(spark) as plans:
+        all_jobs()["tournament_player_lookup"](spark, awkward_dir, 5, 7).collect()
+        all_jobs()["player_trend"](spark, awkward_dir, player_id=7).collect()
+    scans = re.findall(r"raw_results\.parquet.*", "".join(plans))
+    assert len(scans) == 3 and all("EqualTo(player_id,7)" in scan for scan in scans)

@@ -1,17 +1,22 @@
-"""The command line: publish the tables, import exports, run a job or follow a stream."""
+"""The command line: look at exports, publish and audit tables, run a job or follow a stream."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import Job, all_jobs
 from yardbook.plans.cleaning import clean_results
+from yardbook.plans.dashboard import dashboard
+from yardbook.plans.drafts import audit_published
+from yardbook.plans.export_audits import first_look
 from yardbook.plans.publishing import publish
 from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS
 from yardbook.session import SMALL_DATA_SETTINGS, build_session
+from yardbook.sources.exports import read_unknown_export
 from yardbook.sources.published import publish_table
 from yardbook.sources.tables import import_exports
 from yardbook.streaming.arrivals import arriving_feed, catch_up
@@ -19,7 +24,8 @@ from yardbook.streaming.cleaned_feed import follow_cleaned
 from yardbook.streaming.export_loader import follow_exports
 from yardbook.streaming.live_totals import COURSE_TOTALS, SEASON_TOTALS
 from yardbook.streaming.monitors import follow_alerts, follow_coverage, watched_results
-from yardbook.workspace import checkpoint
+
+_SCREENFUL = 1000
 
 _FEED_STREAMS = {
     "cleaned-results": follow_cleaned,
@@ -63,6 +69,20 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("exports", help="a CSV export, or a folder of them")
     importing.add_argument("data_dir")
 
+    looking = add_command("look", _look)
+    looking.add_argument("exports", help="a headed CSV file, or a folder of them")
+    looking.add_argument("--rows", type=int, help="instead, load one layout and print so many rows")
+
+    showing = add_command("dashboard", _dashboard)
+    showing.add_argument("published_folder")
+    showing.add_argument("output_folder", help="where the figures go, as Parquet and CSV")
+    showing.add_argument("--player-id", type=int, help="the player of the trend page")
+
+    auditing = add_command("audit", _audit)
+    auditing.add_argument("published_folder")
+    auditing.add_argument("--first-season", type=int, default=FIRST_SEASON)
+    auditing.add_argument("--min-tournaments", type=int, default=MIN_TOURNAMENTS)
+
     jobs = add_command("run", _run).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
         summary = _summary(function)
@@ -88,6 +108,30 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     import_exports(spark, arguments.exports, arguments.data_dir)
 
 
+def _look(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the columns, types, missing cells and first rows of CSV files of any layout."""
+    if arguments.rows:
+        loaded = read_unknown_export(spark, arguments.exports)
+        loaded.printSchema()
+        loaded.show(arguments.rows, truncate=False)
+    else:
+        columns = first_look(spark, arguments.exports).orderBy("layout", "column_no")
+        columns.show(_SCREENFUL, truncate=False)
+
+
+def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the figures of the four dashboard pages, from a published folder alone."""
+    figures = dashboard(spark, arguments.published_folder, arguments.player_id)
+    publish_table(figures, arguments.output_folder, "dashboard")
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the rows of a published player table that break the rules for publication."""
+    rules = arguments.first_season, arguments.min_tournaments
+    faulty = audit_published(spark, arguments.published_folder, *rules)
+    faulty.select("season", "player_id", "player", "broken_rules").show(_SCREENFUL, truncate=False)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report, audit or model on a data folder."""
     function = all_jobs()[arguments.job]
@@ -115,7 +159,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataStreamWri
         return follow_exports(spark, arguments.landing, arguments.folder)
     feed = arriving_feed(spark, arguments.landing)
     if arguments.stream == "alerts":
-        watched = checkpoint(watched_results(clean_results(spark, arguments.data_dir)))
+        watched = watched_results(clean_results(spark, arguments.data_dir))
         return follow_alerts(feed, watched, arguments.folder)
     return _FEED_STREAMS[arguments.stream](feed, arguments.folder)
 
@@ -128,7 +172,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, function: Job) -> None:
     for option in _options(function):
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=option.annotation,
+            type=next(iter(get_args(option.annotation)), option.annotation),
             default=option.default,
             help="default: %(default)r",
         )

@@ -10,7 +10,8 @@ from yardbook.functions.parsing import is_placed, parse_date
 from yardbook.operators.keys import count_keys, has_key
 from yardbook.plans.player_seasons import is_known_player, is_regular, player_season_stats
 from yardbook.rules import MIN_TOURNAMENTS
-from yardbook.sources.tables import read_results
+from yardbook.sources.published import PLAYER_TABLE, read_published
+from yardbook.sources.tables import is_published_folder, read_results
 
 # SG is delivered with two or three decimals, so parts may miss their sum by this much.
 SG_TOLERANCE = 0.05
@@ -88,8 +89,11 @@ def result_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_table_checks(
     spark: SparkSession, data_dir: str, min_tournaments: int = MIN_TOURNAMENTS
 ) -> DataFrame:
-    """How many rows of the player table would puzzle a reader, by season and rule."""
-    table = player_season_stats(spark, data_dir, min_tournaments)
+    """How many rows of the player table, or of a published one, would puzzle a reader."""
+    if is_published_folder(spark, data_dir):
+        table = read_published(spark, data_dir, PLAYER_TABLE)
+    else:
+        table = player_season_stats(spark, data_dir, min_tournaments)
     return check_rules(table, player_table_rules(min_tournaments))
 
 

@@ -10,6 +10,8 @@ from yardbook.operators.ordering import nulls_last, with_previous, with_row_numb
 from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import clean_results
 from yardbook.rules import SKILLS
+from yardbook.sources.published import COURSE_TABLE, read_published
+from yardbook.sources.tables import is_published_folder
 from yardbook.workspace import checkpoint
 
 # Needs no shot tracking, so it also covers the courses that have no difficulty rank.
@@ -51,7 +53,9 @@ def in_display_order(courses: DataFrame) -> DataFrame:
 
 @job
 def course_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The course page: all courses in one order, hardest first."""
+    """The course page: all courses, hardest first, from a data folder or a published one."""
+    if is_published_folder(spark, data_dir):
+        return in_display_order(read_published(spark, data_dir, COURSE_TABLE))
     return in_display_order(course_difficulty(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Leaderboards of players. The season boards take summaries, or the published player table."""
+"""Leaderboards of players. The season boards take a data folder, or a published one instead."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
-from yardbook.functions.measures import settled, settled_mean, settled_sum
+from yardbook.functions.measures import settled, settled_sum
 from yardbook.operators.ordering import first_rows_per_group, nulls_last, with_previous
 from yardbook.operators.ranking import Ranking, top_ranked, with_ranks
 from yardbook.plans.cleaning import clean_results
@@ -15,8 +15,11 @@ from yardbook.plans.player_seasons import (
     is_regular,
     summarise_seasons,
     summarise_seasons_with_names,
+    usual_spelling,
 )
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON, SG_MEASURES
+from yardbook.sources.published import PLAYER_TABLE, read_published
+from yardbook.sources.tables import is_published_folder
 
 _ENTRANT = (*PLAYER_SEASON, "player", "tournaments_played")
 
@@ -121,14 +124,21 @@ def rank_careers(cleaned: DataFrame) -> DataFrame:
     """Every known player's seasons pooled, ranked by total strokes gained."""
     careers = (
         cleaned.where(is_known_player())
-        .groupBy("player_id")
+        .groupBy(*PLAYER_SEASON, "player")
         .agg(
-            F.min("player").alias("player"),
-            F.count_distinct("season").alias("seasons_played"),
             F.count("*").alias("tournaments_played"),
             F.count_if(F.col("finish_position") == 1).alias("wins"),
-            settled_sum("sg_total").alias("sum_sg_total"),
-            settled_mean("sg_total").alias("avg_sg_total"),
+            F.sum("sg_total").alias("gained"),
+            F.count("sg_total").alias("measured"),
+        )
+        .groupBy("player_id")
+        .agg(
+            usual_spelling(),
+            F.size(F.collect_set("season")).cast("bigint").alias("seasons_played"),
+            F.sum("tournaments_played").alias("tournaments_played"),
+            F.sum("wins").alias("wins"),
+            settled_sum("gained").alias("sum_sg_total"),
+            settled(F.try_divide(F.sum("gained"), F.sum("measured"))).alias("avg_sg_total"),
         )
     )
     return with_ranks(careers, [Ranking("career_rank", "sum_sg_total")])
@@ -198,4 +208,6 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    if is_published_folder(spark, data_dir):
+        return read_published(spark, data_dir, PLAYER_TABLE)
     return summarise_seasons_with_names(clean_results(spark, data_dir))

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
+from yardbook.operators.joins import lookup
+from yardbook.operators.keys import count_keys
 from yardbook.plans.cleaning import clean_results
-from yardbook.plans.player_seasons import player_season_stats
-from yardbook.rules import SKILLS
-from yardbook.sources.tables import read_results
+from yardbook.plans.player_seasons import (
+    TREND_COLUMNS,
+    summarise_seasons_with_names,
+    with_season_ranks,
+    with_trend,
+)
+from yardbook.rules import RESULT_KEY, SKILLS
+from yardbook.sources.layout import FILLER_COLUMNS
+from yardbook.sources.tables import read_feed, read_results
+from yardbook.workspace import checkpoint
 
 
 def search_players(rows: DataFrame, pattern: str) -> DataFrame:
@@ -47,9 +56,61 @@ def player_season_lookup(
     )
 
 
+def summaries_of_name(cleaned: DataFrame, season: int, player: str) -> DataFrame:
+    """The player table's rows of a season for everyone who has a result under that spelling.
+
+    Only that season is ranked, and of earlier ones only those players' own rows are summarised.
+    """
+    this_season = cleaned.where(F.col("season") == season)
+    bearers = checkpoint(rows_matching(this_season, player=player).select("player_id").distinct())
+    earlier = cleaned.where(F.col("season") < season)
+    their_past = lookup(earlier, bearers, ["player_id"], "left_semi")
+    summaries = with_trend(summarise_seasons_with_names(this_season.unionByName(their_past)))
+    ranked = with_season_ranks(summaries.where(F.col("season") == season))
+    found = lookup(ranked, bearers, ["player_id"], "left_semi")
+    return found.select(*found.drop(*TREND_COLUMNS).columns, *TREND_COLUMNS)
+
+
 @job
 def player_summary_lookup(
     spark: SparkSession, data_dir: str, season: int = 2022, player: str = "Tovrik Quellmar"
 ) -> DataFrame:
-    """What the player table says about one name in one season, with its ranks among everyone."""
-    return rows_matching(player_season_stats(spark, data_dir), season=season, player=player)
+    """What the player table says about one season of a name, in any of its spellings."""
+    return summaries_of_name(clean_results(spark, data_dir), season, player)
+
+
+def fetch_pairs(results: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every stored row of the given tournaments and players, with the pair's ``stored_rows``.
+
+    A pair counts once, and not at all if it lacks an id. One that is not stored gives an empty row.
+    """
+    asked = checkpoint(pairs.select(*RESULT_KEY).dropna().distinct())
+    stored = checkpoint(lookup(results.drop(*FILLER_COLUMNS), asked, RESULT_KEY, "left_semi"))
+    counts = asked.join(count_keys(stored, RESULT_KEY), list(RESULT_KEY), "left")
+    counts = checkpoint(counts.select(*RESULT_KEY, F.zeroifnull("copies").alias("stored_rows")))
+    found = lookup(stored, counts, RESULT_KEY, hot="stored_rows")
+    return counts.where("stored_rows = 0").unionByName(found, allowMissingColumns=True)
+
+
+def fetch_pair(results: DataFrame, tournament_id: int, player_id: int) -> DataFrame:
+    """The same for one pair, by a filter that reaches the scan."""
+    ids = dict(zip(RESULT_KEY, (tournament_id, player_id)))
+    columns = {name: F.lit(value).cast("bigint") for name, value in ids.items()}
+    pair = results.sparkSession.range(1).withColumns(columns)
+    return fetch_pairs(rows_matching(results, **ids), pair)
+
+
+@job
+def tournament_player_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    tournament_id: int | None = None,
+    player_id: int | None = None,
+) -> DataFrame:
+    """The whole stored rows of one tournament and player, or of all pairs that the feed names."""
+    results = read_results(spark, data_dir)
+    if tournament_id is None and player_id is None:
+        return fetch_pairs(results, read_feed(spark, data_dir))
+    if tournament_id is None or player_id is None:
+        raise ValueError("Give both a tournament and a player, or neither.")
+    return fetch_pair(results, tournament_id, player_id)

@@ -10,8 +10,9 @@ from yardbook.functions.measures import named, settled
 from yardbook.operators.ordering import with_previous
 from yardbook.operators.profiling import describe
 from yardbook.operators.ranking import Ranking, with_ranks
-from yardbook.plans.cleaning import clean_results
+from yardbook.plans.cleaning import clean, clean_results
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON, SG_MEASURES
+from yardbook.sources.tables import read_results
 
 TREND_COLUMNS = ("sg_total_prev_season", "sg_total_delta")
 
@@ -37,7 +38,7 @@ def summarise_seasons(cleaned: DataFrame) -> DataFrame:
 
 
 def summarise_seasons_with_names(cleaned: DataFrame) -> DataFrame:
-    """The same summaries with ``player``: of several spellings, the first in sort order.
+    """The same summaries with ``player``: the commonest spelling, as ``usual_spelling`` picks it.
 
     An aggregate of text makes Spark sort its input. So the results are first tallied per spelling,
     by hashing, and only those tallies are sorted.
@@ -47,11 +48,17 @@ def summarise_seasons_with_names(cleaned: DataFrame) -> DataFrame:
         cleaned.groupBy(*PLAYER_SEASON, "player")
         .agg(*named(tallies))
         .groupBy("player_id", "season")
-        .agg(F.min("player").alias("player"), *(F.sum(name).alias(name) for name in tallies))
+        .agg(usual_spelling(), *(F.sum(name).alias(name) for name in tallies))
         .select(*PLAYER_SEASON, "player", *_summary_columns())
     )
 
 
+def usual_spelling() -> Column:
+    """Of tallies per spelling, the ``player`` with most starts; the first sorted wins a tie."""
+    order = F.struct(F.col("player").isNull(), -F.col("tournaments_played"), "player")
+    return F.min(order)["player"].alias("player")
+
+
 def with_trend(summaries: DataFrame) -> DataFrame:
     """Compare ``avg_sg_total`` with the player's nearest earlier season, however long ago."""
     previous, delta = TREND_COLUMNS
@@ -63,16 +70,18 @@ def with_season_ranks(
     summaries: DataFrame,
     min_tournaments: int = MIN_TOURNAMENTS,
     measures: Sequence[str] = SG_MEASURES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Rank each measure within the season: its mean among the regulars, its sum among everyone.
 
     Players without a value tie for last. The pseudo-player of the results without an id takes a
-    place among the regulars if it has enough rows, but is shown no average rank.
+    place among the regulars if it has enough rows, but is shown no average rank. The columns
+    ``within`` tell apart several tables that are ranked at once.
     """
     regular = is_regular(min_tournaments)
     by_average = [Ranking(f"avg_{name}_rank", f"avg_{name}", among=regular) for name in measures]
     by_total = [Ranking(f"sum_{name}_rank", f"sum_{name}") for name in measures]
-    return with_ranks(summaries, by_average + by_total, ["season"]).withColumns(
+    return with_ranks(summaries, by_average + by_total, [*within, "season"]).withColumns(
         {ranking.name: F.when(is_known_player(), F.col(ranking.name)) for ranking in by_average}
     )
 
@@ -91,6 +100,14 @@ def player_season_stats(
     return player_season_table(clean_results(spark, data_dir), min_tournaments)
 
 
+def game_parts() -> dict[str, Column]:
+    """A summary's mean strokes gained near the green, and on the way to it."""
+    return {
+        "short_game": F.col("avg_sg_putt") + F.col("avg_sg_arg"),
+        "long_game": F.col("avg_sg_app") + F.col("avg_sg_ott"),
+    }
+
+
 def split_by_game(summaries: DataFrame) -> DataFrame:
     """Each known player's seasons, with strokes gained near the green and on the way to it."""
     return with_trend(summaries.where(is_known_player())).select(
@@ -99,16 +116,20 @@ def split_by_game(summaries: DataFrame) -> DataFrame:
         "player",
         "tournaments_played",
         "avg_sg_total",
-        (F.col("avg_sg_putt") + F.col("avg_sg_arg")).alias("short_game"),
-        (F.col("avg_sg_app") + F.col("avg_sg_ott")).alias("long_game"),
+        *named(game_parts()),
         "sg_total_delta",
     )
 
 
 @job
-def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player trends page: short game, long game and total, season by season."""
-    return split_by_game(summarise_seasons_with_names(clean_results(spark, data_dir)))
+def player_trend(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
+    """The player trends page: short game, long game and total, for everyone or for one player.
+
+    Repeats concern one player at a time, so a chosen player's rows are picked at the scan.
+    """
+    results = read_results(spark, data_dir)
+    chosen = results if player_id is None else results.where(F.col("player_id") == player_id)
+    return split_by_game(summarise_seasons_with_names(clean(chosen)))
 
 
 @job
