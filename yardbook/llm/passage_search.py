@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from yardbook.llm.arrays import depth, mix, opens_run, true_runs
+from yardbook.llm.arrays import mix, opens_run, spread, true_runs
 from yardbook.llm.compact_windows import compact_windows, window_similarities
 from yardbook.llm.tasks import Columns, sliced
 from yardbook.llm.words import split_words
@@ -21,10 +21,11 @@ from yardbook.llm.words import split_words
 # Texts are verified in tiles of so many windows, so no row is as large as a long document.
 TILE = 512
 
-WINDOWS = """
-    signature bigint, doc bigint, centre int, first int, stop int,
-    leader struct<doc: bigint, centre: int>
-"""
+# To keep the largest shuffle narrow, ``place`` packs the centre and two fields of ``SPAN_BITS``:
+# how far before the centre the first window starts, and how many windows there are.
+WINDOWS = "doc bigint, signature bigint, place bigint, leader struct<doc: bigint, place: bigint>"
+SPAN_BITS = 12
+
 CLAIMS = "doc bigint, first int, stop int, source bigint, source_first int"
 TILES = "doc bigint, tile int, tokens binary"
 FINDINGS = "doc bigint, first int, stop int, source bigint, digest binary, firsts array<int>"
@@ -35,6 +36,7 @@ REWRITTEN = """
 
 TOKEN_BYTES = 4
 
+_LOW_HALF = 0xFFFFFFFF
 _WINDOWS_AT_ONCE = 500_000
 _ROWS_PER_BATCH = 50_000
 
@@ -50,6 +52,10 @@ class PassageRules:
     hashes: int = 6
     min_shared_hashes: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 < self.width < 1 << SPAN_BITS:
+            raise ValueError(f"A window must hold from 1 to {(1 << SPAN_BITS) - 1} shingles.")
+
     @property
     def width(self) -> int:
         """The tokens in a window of ``min_words``."""
@@ -68,9 +74,8 @@ def list_windows(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iter
         for salt in mix(np.arange(1, rules.hashes + 1)):
             hashes = (tokens ^ salt) * (salt | np.uint64(1))
             centre, first, stop = compact_windows(hashes, places, rules.width)
-            origin, signature = centre - places[centre], hashes[centre].view(np.int64)
-            positions = (position - origin for position in (centre, first, stop))
-            held.append(np.stack([signature, docs[owners[centre]], *positions]))
+            place = (places[centre] << SPAN_BITS | centre - first) << SPAN_BITS | stop - first
+            held.append(np.stack([hashes[centre].view(np.int64), docs[owners[centre]], place]))
             count += len(centre)
         if count >= _WINDOWS_AT_ONCE:
             yield from _with_leaders(*np.hstack(held))
@@ -79,29 +84,39 @@ def list_windows(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iter
         yield from _with_leaders(*np.hstack(held))
 
 
-def join_intervals(rules: PassageRules, docs: Iterator[dict]) -> Iterator[tuple]:
+def join_intervals(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Overlay a document's compact windows that occurred before, to find where enough hashes did.
 
     Each stretch found is claimed to copy every source that one of its hashes points to. Where all
     hashes occurred before, a claim without a source asks for an exact search if the others fail.
     """
-    for row in docs:
-        doc, firsts, stops = row["doc"], np.array(row["firsts"]), np.array(row["stops"])
-        shared = depth(firsts, stops, stops.max())
-        is_enough = shared >= rules.min_shared_hashes
-        if not is_enough.any():
-            continue
-        by_diagonal = defaultdict(list)
-        for source, shift, *span in zip(row["sources"], row["shifts"], row["firsts"], row["stops"]):
-            if source != doc:
-                by_diagonal[source, shift].append(span)
-        for (source, shift), spans in by_diagonal.items():
-            for low, high in _merged(spans):
-                low = max(low, -shift)
-                for first, stop in _tiled(_runs(is_enough[low:high], low), shift):
-                    yield doc, first, stop, source, first + shift
-        for first, stop in _tiled(_runs(shared == rules.hashes), 0):
-            yield doc, first, stop, None, None
+    for batch in sliced(batches, by="links"):
+        docs, owner = batch["doc"].to_numpy(), batch["links"].value_parent_indices().to_numpy()
+        first, stop, source, shift = (f.to_numpy() for f in batch["links"].flatten().flatten())
+        on_one_line = owner << 32 | first, owner << 32 | stop
+
+        # The links of a document that point along one diagonal of one source form one claim.
+        links = np.lexsort((shift, source, owner))
+        links = links[source[links] != docs[owner[links]]]
+        opens = opens_run(owner[links]) | opens_run(source[links]) | opens_run(shift[links])
+        diagonal = np.cumsum(opens) - 1 << 32
+        lows, highs = _covered(diagonal | first[links], diagonal | stop[links], 1)
+        links = links[opens][lows >> 32]
+        lows = owner[links] << 32 | np.maximum(lows & _LOW_HALF, -shift[links])
+        highs = owner[links] << 32 | highs & _LOW_HALF
+
+        starts, ends = _covered(*on_one_line, rules.min_shared_hashes)
+        nearest = np.searchsorted(ends, lows, "right")
+        claim, step = spread((np.searchsorted(starts, highs) - nearest) * (lows < highs))
+        links, met = links[claim], nearest[claim] + step
+        lows, highs = np.maximum(lows[claim], starts[met]), np.minimum(highs[claim], ends[met])
+        for is_source in (False, True):
+            claim, lows, highs = _tiled(lows, highs, shift[links] * is_source)
+            links = links[claim]
+        yield _claim_rows(docs, lows, highs, source[links], (lows & _LOW_HALF) + shift[links])
+
+        _, lows, highs = _tiled(*_covered(*on_one_line, rules.hashes), 0)
+        yield _claim_rows(docs, lows, highs, [None] * len(lows), [None] * len(lows))
 
 
 def cut_tiles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -177,27 +192,24 @@ def _tokens(texts: pa.Array, rules: PassageRules) -> tuple[np.ndarray, np.ndarra
     return owners, firsts - words.bounds[owners], hashes
 
 
-def _with_leaders(*columns: np.ndarray) -> Iterator[Columns]:
-    signature, doc, centre, first, stop = columns
+def _with_leaders(signature: np.ndarray, doc: np.ndarray, place: np.ndarray) -> Iterator[Columns]:
     order = np.argsort(signature)
     opens = opens_run(signature[order])
     shared = order[~(opens & np.r_[opens[1:], True])]
-    shared = shared[np.lexsort((centre[shared], doc[shared], signature[shared]))]
+    shared = shared[np.lexsort((place[shared], doc[shared], signature[shared]))]
     opens, own = opens_run(signature[shared]), np.arange(len(signature))
     leader = own.copy()
     leader[shared] = shared[opens][np.cumsum(opens) - 1]
 
     for start in range(0, len(own), _ROWS_PER_BATCH):
         rows = slice(start, start + _ROWS_PER_BATCH)
-        fields = [doc[leader[rows]], centre[leader[rows]].astype(np.int32)]
+        fields = [doc[leader[rows]], place[leader[rows]]]
         leads = pa.array(leader[rows] == own[rows])
         yield {
             "signature": signature[rows],
             "doc": doc[rows],
-            "centre": centre[rows],
-            "first": first[rows],
-            "stop": stop[rows],
-            "leader": pa.StructArray.from_arrays(fields, ["doc", "centre"], mask=leads),
+            "place": place[rows],
+            "leader": pa.StructArray.from_arrays(fields, ["doc", "place"], mask=leads),
         }
 
 
@@ -209,17 +221,13 @@ def _similar_runs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) ->
     if np.array_equal(ours, theirs):
         yield 0, len(ours) - width + 1, 0, len(ours) - 1
         return
-    for low, high in _runs(window_similarities(ours, theirs, width) >= rules.min_similarity):
+    lows, highs = true_runs(window_similarities(ours, theirs, width) >= rules.min_similarity)
+    for low, high in zip(lows.tolist(), highs.tolist()):
         covered = slice(low, high + width - 1)
         common = low + np.flatnonzero(np.isin(ours[covered], theirs[covered]))
         yield low, high, int(common[0]), int(common[-1])
 
 
-def _runs(mask: np.ndarray, offset: int = 0) -> Iterator[tuple[int, int]]:
-    starts, ends = true_runs(mask)
-    return zip((starts + offset).tolist(), (ends + offset).tolist())
-
-
 def _merged(spans: Iterable) -> list[list[int]]:
     """The union of half-open ranges, as ranges that do not touch."""
     merged = []
@@ -231,10 +239,23 @@ def _merged(spans: Iterable) -> list[list[int]]:
     return merged
 
 
-def _tiled(spans: Iterable[tuple[int, int]], shift: int) -> Iterator[tuple[int, int]]:
-    """The ranges, cut so that each lies in one tile both as it is and when moved by ``shift``."""
-    for first, stop in spans:
-        while first < stop:
-            end = min(stop, first + TILE - max(first % TILE, (first + shift) % TILE))
-            yield first, end
-            first = end
+def _covered(firsts: np.ndarray, stops: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest ranges that at least so many of the half-open ranges cover, in order."""
+    starts = np.sort(firsts)[least - 1 :]
+    ends = np.sort(stops)[: len(starts)]
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    apart = starts > np.r_[-1, ends][:-1]
+    return starts[apart], ends[np.roll(apart, -1)]
+
+
+def _tiled(lows: np.ndarray, highs: np.ndarray, shifts: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """Cut ranges so that each part, once shifted, lies in one tile; also say whose part it is."""
+    borders = lows - (lows + shifts) % TILE
+    whole, step = spread(-((borders - highs) // TILE))
+    borders = borders[whole] + step * TILE
+    return whole, np.maximum(lows[whole], borders), np.minimum(highs[whole], borders + TILE)
+
+
+def _claim_rows(docs: np.ndarray, lows: np.ndarray, highs: np.ndarray, *source: object) -> Columns:
+    place = {"doc": docs[lows >> 32], "first": lows & _LOW_HALF, "stop": highs & _LOW_HALF}
+    return place | dict(zip(("source", "source_first"), source))

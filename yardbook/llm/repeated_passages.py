@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.llm import passage_search as search
-from yardbook.llm.passage_search import TILE, TOKEN_BYTES, PassageRules
+from yardbook.llm.passage_search import SPAN_BITS, TILE, TOKEN_BYTES, PassageRules
 from yardbook.llm.tables import read_documents
 from yardbook.llm.tasks import map_batches, map_rows, with_computed
 from yardbook.operators.joins import lookup
@@ -82,7 +82,7 @@ def _link_to_earliest(windows: DataFrame) -> DataFrame:
 
     The leaders of a signature meet first. Each then tells its own followers what it learnt.
     """
-    own = F.struct("doc", "centre")
+    own = F.struct("doc", "place")
     leader = F.coalesce("leader", own)
     among_leaders = Window.partitionBy("signature", "leader")
     linked = windows.withColumn("source", F.min(leader).over(among_leaders))
@@ -91,16 +91,23 @@ def _link_to_earliest(windows: DataFrame) -> DataFrame:
 
 
 def _claims(links: DataFrame, rules: PassageRules) -> DataFrame:
-    shift = (F.col("source.centre") - F.col("centre")).alias("shift")
-    link = F.struct("first", "stop", F.col("source.doc").alias("source"), shift)
-    names = ("first", "stop", "source", "shift")
+    place, span = F.col("place"), (1 << SPAN_BITS) - 1
+    centre = F.shiftright(place, 2 * SPAN_BITS)
+    first = centre - F.shiftright(place, SPAN_BITS).bitwiseAND(span)
+    link = F.struct(
+        first.alias("first"),
+        (first + place.bitwiseAND(span)).alias("stop"),
+        F.col("source.doc").alias("source"),
+        (F.shiftright("source.place", 2 * SPAN_BITS) - centre).alias("shift"),
+    )
+    # Lists cannot be made smaller before the shuffle, so the packed rows are moved as they are.
     by_doc = (
-        links.groupBy("doc")
+        links.repartition("doc")
+        .groupBy("doc")
         .agg(F.collect_list(link).alias("links"))
         .where(F.size("links") >= rules.min_shared_hashes)
-        .select("doc", *(F.col("links")[name].alias(f"{name}s") for name in names))
     )
-    return map_rows(by_doc, search.CLAIMS, partial(search.join_intervals, rules))
+    return map_batches(by_doc, search.CLAIMS, partial(search.join_intervals, rules))
 
 
 def _verify(claims: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:

@@ -96,8 +96,9 @@ def sliced(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.R
 
 def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges that each hold about ``SLICE_BYTES``, plus at most one row. No value is cut."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy().astype(np.int64)
+    is_list = pa.types.is_nested(values.type)
+    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
+    sizes = lengths.fill_null(0).to_numpy() * np.int64(8 if is_list else 1)
     _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
     return pairwise([*starts.tolist(), len(values)])
 
