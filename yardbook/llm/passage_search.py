@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 
 from yardbook.llm.arrays import mix, opens_run, spread, true_runs
 from yardbook.llm.compact_windows import compact_windows, window_similarities
-from yardbook.llm.tasks import Columns, sliced
+from yardbook.llm.tasks import Columns, as_lists, sliced
 from yardbook.llm.words import split_words
 
 # Texts are verified in tiles of so many windows, so no row is as large as a long document.
@@ -29,6 +29,7 @@ SPAN_BITS = 12
 CLAIMS = "doc bigint, first int, stop int, source bigint, source_first int"
 TILES = "doc bigint, tile int, tokens binary"
 FINDINGS = "doc bigint, first int, stop int, source bigint, digest binary, firsts array<int>"
+PASSAGES = "doc bigint, passages array<struct<first: int, stop: int, sources: array<bigint>>>"
 REWRITTEN = """
     text string, n_removed_words bigint,
     removed array<struct<start: int, end: int, sources: array<bigint>>>
@@ -139,17 +140,20 @@ def verify_claims(rules: PassageRules, tiles: Iterator[dict]) -> Iterator[tuple]
         doc, origin = row["doc"], row["tile"] * TILE
         tokens = np.frombuffer(row["tokens"], np.uint32)
         doubted, settled = np.zeros((2, TILE), bool)
-        for claim in row["claims"]:
-            first = claim["first"] - origin
+        by_source = defaultdict(list)
+        for claim in sorted(row["claims"], key=_widest_first):
+            first, stop = claim["first"] - origin, claim["stop"] - origin
             if claim["source"] is None:
-                doubted[first : claim["stop"] - origin] = True
-                continue
-            theirs = np.frombuffer(claim["tokens"], np.uint32)
-            ours = tokens[first : first + len(theirs)]
-            for low, high, first_token, last_token in _similar_runs(ours, theirs, rules):
-                settled[first + low : first + high] = True
-                start, end = first_token, last_token + rules.shingle_words
-                yield doc, claim["first"] + start, claim["first"] + end, claim["source"], None, None
+                doubted[first:stop] = True
+            elif not settled[first:stop].all():
+                theirs = np.frombuffer(claim["tokens"], np.uint32)
+                ours = tokens[first : first + len(theirs)]
+                for low, high, first_token, last_token in _similar_runs(ours, theirs, rules):
+                    settled[first + low : first + high] = True
+                    by_source[claim["source"]].append((first + first_token, first + last_token))
+        for source, spans in by_source.items():
+            for start, last in _merged(spans):
+                yield doc, origin + start, origin + last + rules.shingle_words, source, None, None
         by_digest = defaultdict(list)
         for first in np.flatnonzero(doubted & ~settled).tolist():
             by_digest[xxh3_128_digest(tokens[first : first + width])].append(origin + first)
@@ -157,31 +161,45 @@ def verify_claims(rules: PassageRules, tiles: Iterator[dict]) -> Iterator[tuple]
             yield doc, None, None, None, digest, firsts
 
 
-def cut_passages(rules: PassageRules, texts: pa.Array, copies: pa.Array) -> Columns:
-    """Unite each text's copied ranges of words, and cut out those that are long enough."""
-    rewritten, counts, removed = texts.to_pylist(), [0] * len(texts), [[]] * len(texts)
-    affected = np.flatnonzero(copies.is_valid())
-    words = split_words(texts.take(affected))
-    cuts = []
-    for row, origin, found in zip(affected, words.bounds, copies.take(affected).to_pylist()):
-        found.sort(key=lambda copy: copy["first"], reverse=True)
-        for first, stop in _merged([(copy["first"], copy["stop"]) for copy in found]):
+def unite_copies(rules: PassageRules, docs: Iterator[dict]) -> Iterator[tuple]:
+    """Unite each document's copied ranges of words, and keep those that are long enough."""
+    for row in docs:
+        waiting = sorted(zip(row["firsts"], row["stops"], row["sources"]), reverse=True)
+        passages = []
+        for first, stop in _merged(copy[:2] for copy in waiting):
             sources = set()
-            while found and found[-1]["first"] < stop:
-                sources.add(found.pop()["source"])
+            while waiting and waiting[-1][0] < stop:
+                sources.add(waiting.pop()[2])
             if stop - first >= rules.min_words:
-                cuts.append((row, origin + first, origin + stop - 1, sorted(sources)))
-                counts[row] += stop - first
-
-    spans = words.spans(*(np.array([cut[side] for cut in cuts], int) for side in (1, 2)))
-    by_row = defaultdict(list)
-    for (row, *_, sources), start, end in zip(cuts, spans["start"].tolist(), spans["end"].tolist()):
-        by_row[row].append((start, end, sources))
-    for row, passages in by_row.items():
-        starts, ends, _ = zip(*passages)
-        rewritten[row] = "".join(rewritten[row][a:b] for a, b in zip((0, *ends), (*starts, None)))
-        removed[row] = passages
-    return {"text": rewritten, "n_removed_words": counts, "removed": removed}
+                passages.append((first, stop, sorted(sources)))
+        if passages:
+            yield row["doc"], passages
+
+
+def cut_passages(texts: pa.Array, passages: pa.ListArray) -> Columns:
+    """Cut each text's passages out of it."""
+    affected, owners = np.unique(passages.value_parent_indices(), return_inverse=True)
+    firsts, stops, sources = passages.flatten().flatten()
+    words = split_words(texts.take(affected))
+    firsts, stops = (words.bounds[owners] + places.to_numpy() for places in (firsts, stops))
+    spans = words.spans(firsts, stops - 1)
+
+    rewritten, bounds = texts.to_pylist(), np.searchsorted(owners, range(len(affected) + 1))
+    for row, own in zip(affected, map(slice, bounds, bounds[1:])):
+        kept = zip([0, *spans["end"][own]], [*spans["start"][own], None])
+        rewritten[row] = "".join(rewritten[row][start:end] for start, end in kept)
+    rows = affected[owners]
+    return {
+        "text": rewritten,
+        "n_removed_words": np.bincount(rows, stops - firsts, len(texts)).astype(np.int64),
+        "removed": as_lists(np.bincount(rows, minlength=len(texts)), spans | {"sources": sources}),
+    }
+
+
+def _widest_first(claim: dict) -> tuple:
+    """A total order of claims, in which the narrow ones often find their windows settled."""
+    first, stop, source, tokens = claim.values()
+    return first - stop, source or 0, first, tokens or b""
 
 
 def _tokens(texts: pa.Array, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -50,10 +50,13 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         .union(_verbatim_copies(findings.where(F.col("digest").isNotNull()), rules))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "stop", "source")).alias("copies"))
+        .select("doc", "copies.first", "copies.stop", "copies.source")
+        .toDF("doc", "firsts", "stops", "sources")
     )
-    inputs = [F.col("row.text").cast("string"), F.col("copies")]
-    marked = lookup(numbered, copies, ["doc"], "left")
-    cut = with_computed(marked, inputs, search.REWRITTEN, partial(search.cut_passages, rules))
+    passages = map_rows(copies, search.PASSAGES, partial(search.unite_copies, rules))
+    inputs = [F.col("row.text").cast("string"), F.col("passages")]
+    marked = lookup(numbered, passages, ["doc"], "left")
+    cut = with_computed(marked, inputs, search.REWRITTEN, search.cut_passages)
     row = F.col("row")
     for name in ("text", "n_removed_words", "removed"):
         row = row.withField(name, F.col(name))
