@@ -1,7 +1,12 @@
+"""The damaged exports here are made up for the tests."""
+
 import os
 
-from tests.made_up import HEADER, export_line, result
-from tests.support import sorted_rows
+import pytest
+
+from tests.made_up import HEADER, awkward_tables, export_line, result
+from tests.support import assert_same_table, settings, sorted_rows
+from yardbook.sources.exports import read_exports
 from yardbook.streaming.arrivals import catch_up
 from yardbook.streaming.export_loader import follow_exports, loaded_results
 
@@ -19,3 +24,37 @@ def test_each_file_is_loaded_once_across_restarts_whatever_its_age(spark, tmp_pa
     loaded = loaded_results(spark, folder)
     assert len(loaded.columns) == 35
     assert sorted_rows(loaded, "tournament_id", "file_name") == list(enumerate(modified))
+
+
+@pytest.mark.parametrize("block_bytes", ["4k", "128m"])
+def test_awkward_files_give_the_rows_of_the_batch_load(spark, tmp_path, block_bytes):
+    landing, folder = tmp_path / "landing", str(tmp_path / "tables")
+    landing.mkdir()
+    exports = [lines for lines in awkward_tables()["files"].values() if None not in lines]
+    exports.append(["", *(export_line(result(7, player)) for player in range(200))])
+    exports.append(["  ", "", export_line(result(8))])
+    for number, lines in enumerate(exports):
+        (landing / f"{number}.csv").write_text("\n".join(lines), "utf-8")
+
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, small_pieces):
+        catch_up(follow_exports(spark, str(landing), folder))
+    streamed = loaded_results(spark, folder).drop("file_name")
+    assert_same_table(streamed.toArrow(), read_exports(spark, str(landing)).toArrow())
+
+
+def test_a_hidden_export_is_reported_and_loaded_once_renamed(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "tables")
+    landing.mkdir()
+    (landing / "_late.csv").write_text(f"{HEADER}\n{export_line(result(5))}\n")
+    with pytest.warns(UserWarning, match="_late.csv"):
+        catch_up(follow_exports(spark, str(landing), folder))
+
+    (landing / "_late.csv").rename(landing / "late.csv")
+    catch_up(follow_exports(spark, str(landing), folder))
+    loaded = loaded_results(spark, folder)
+    assert sorted_rows(loaded, "tournament_id", "file_name") == [(5, "late.csv")]

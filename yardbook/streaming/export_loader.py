@@ -1,10 +1,16 @@
 """Loading CSV exports into a stored table as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yardbook.catalog import job
+from yardbook.functions.csv_cells import has_content
 from yardbook.sources import exports
 from yardbook.sources.layout import FILLER_COLUMNS, RESULT_SCHEMA
 from yardbook.sources.tables import read_export_lines
@@ -13,10 +19,23 @@ from yardbook.workspace import new_folder
 
 
 def follow_exports(spark: SparkSession, landing: str, folder: str) -> DataStreamWriter:
-    """Append the rows of each export in ``landing``, with its name, to a table exactly once."""
-    reader = arriving_files(spark).options(**exports.EXPORT_FORMAT).schema(exports.CELL_SCHEMA)
-    file_name = exports.export_name().alias("file_name")
-    rows = reader.csv(landing).select(*exports.typed_columns(), file_name)
+    """Append the rows of each export in ``landing``, with its name, to a table exactly once.
+
+    Every non-blank line after a file's first gives a row. A file whose name begins with ``_`` or
+    ``.`` counts as an upload in progress: it is reported in a warning, and loaded once renamed.
+    """
+    if waiting := exports.hidden_exports(spark, landing):
+        warnings.warn(f"Not loaded until renamed: {', '.join(waiting)}", stacklevel=2)
+    # As one condition, so that Spark cannot drop a blank header before first lines are found.
+    is_data = has_content(F.when(~_opens_file(), F.col("value")))
+    rows = (
+        arriving_files(spark)
+        .text(landing)
+        .where(is_data)
+        .select(exports.cells_of("value").alias("cells"), exports.export_name().alias("file_name"))
+        .select("cells.*", "file_name")
+        .select(*exports.typed_columns(), "file_name")
+    )
     return resumable(rows, folder).format("parquet").option("path", f"{folder}/results")
 
 
@@ -48,3 +67,22 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("strokes").alias("total_strokes"),
         )
     )
+
+
+def _opens_file() -> Column:
+    """Whether a line that is being read is its file's first, which a stream has no number for.
+
+    Spark's CSV reader would skip a blank header and a data line as well. Only a hash of each
+    line's block travels to Python.
+    """
+
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            blocks = batch.to_numpy()
+            yield pa.array(np.r_[blocks[0] != previous, blocks[1:] != blocks[:-1]])
+            previous = blocks[-1]
+
+    start = F.col("_metadata.file_block_start")
+    block = F.xxhash64("_metadata.file_path", start)
+    return (start == 0) & F.arrow_udf(differs_from_previous, "boolean")(block)
