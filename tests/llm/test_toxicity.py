@@ -64,6 +64,15 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - math.prod(1 - each.score for each in row.offending))
 
 
+def test_a_rare_insult_is_learnt_from_its_varied_endings(spark, corpus):
+    rare = [(1000 + n, f"Vrunk{n}a {text(n, 8)}. Vrunk{n}o {text(n + 9, 8)}.") for n in range(4)]
+    labels = spark.createDataFrame([*LABELS, *((number, 1) for number, _ in rare)], LABEL)
+    fitted = fit_toxicity(corpus.union(documents(spark, rare)), labels)
+    texts = [f"{document(1)} Vrunkish {text(99, 8)}.", document(1)]
+    found = by_id(with_toxicity(documents(spark, enumerate(texts)), fitted))
+    assert found[0].score > 0.7 and found[1].score < 0.1
+
+
 def test_odd_texts_score_about_zero(spark, model):
     docs = documents(spark, [(None, content) for content in ODD_TEXTS * 2])
     scored = with_toxicity(docs.withColumn("score", F.lit("old")), model)

@@ -32,11 +32,14 @@ _STEM_BYTES = range(4, 13)
 # A cue is so many times commoner in toxic documents, with a G statistic that chance rarely gives.
 _MIN_LIFT = 3.0
 _MIN_EVIDENCE = 15.0
+# Far fewer stems take several endings within one document, so that pattern needs less evidence.
+_MIN_VARIED_EVIDENCE = 8.0
 
 _STEPS = 300
 _RIDGE = 1e-4
 _SLOTS = 1 << 20
 
+_COUNTS = ("toxic", "clean", "varied_toxic", "varied_clean")
 _SCORES = "score double, offending array<struct<start: int, end: int, score: double>>"
 
 
@@ -121,11 +124,16 @@ def fit_toxicity(
 
 
 def _choose_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> np.ndarray:
-    """The features whose presence says most, by a G test, in favour of a toxic document."""
+    """The features that say most, by a G test, in favour of a toxic document.
+
+    A feature qualifies by occurring at all, or by occurring in several different words of one
+    document. The second test finds rare insults, and those that begin like harmless words.
+    """
+    schema = ", ".join(["cue bigint", *(f"{name} int" for name in _COUNTS)])
     counts = (
-        map_batches(sample, "cue bigint, toxic int, clean int", _count_features)
+        map_batches(sample, schema, _count_features)
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
 
     def x_log_x(count: Column) -> Column:
@@ -134,11 +142,16 @@ def _choose_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> np
     def log_likelihood(having: Column, total: int) -> Column:
         return x_log_x(having) + x_log_x(total - having) - x_log_x(F.lit(total))
 
-    in_toxic, in_clean = F.col("toxic"), F.col("clean")
-    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
-    evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))
-    is_cue = (in_toxic / toxic >= _MIN_LIFT * in_clean / clean) & (evidence >= _MIN_EVIDENCE)
-    best = counts.where(is_cue).orderBy(evidence.desc(), "cue").limit(max_cues)
+    def evidence(in_toxic: Column, in_clean: Column) -> Column:
+        apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
+        statistic = 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))
+        return F.when(in_toxic / toxic >= _MIN_LIFT * in_clean / clean, statistic)
+
+    strength = F.greatest(
+        evidence(F.col("toxic"), F.col("clean")) / _MIN_EVIDENCE,
+        evidence(F.col("varied_toxic"), F.col("varied_clean")) / _MIN_VARIED_EVIDENCE,
+    )
+    best = counts.where(strength >= 1).orderBy(strength.desc(), "cue").limit(max_cues)
     return np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64))
 
 
@@ -176,21 +189,23 @@ def _features(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many toxic and clean documents of each slice a feature occurs."""
+    """In how many toxic and clean documents of each slice a feature occurs, and in varied words."""
     for batch in sliced(batches):
         terms = split_terms(batch["text"])
         words, hashes = map(np.concatenate, zip(*_features(terms)))
         numbered = pa.array(hashes.view(np.int64)).dictionary_encode()
-        size = len(numbered.dictionary)
-        pairs = np.sort(terms.owners[words] << 32 | numbered.indices.to_numpy())
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        features = pairs & 0xFFFFFFFF
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]
-        yield {
-            "cue": numbered.dictionary,
-            "toxic": np.bincount(features[is_toxic], minlength=size),
-            "clean": np.bincount(features[~is_toxic], minlength=size),
-        }
+        pairs = terms.owners[words] << 32 | numbered.indices.to_numpy()
+
+        # Whole words come first among the features, and each counts once in its document.
+        is_new = np.zeros(len(terms), bool)
+        is_new[np.unique(pairs[: len(terms)], return_index=True)[1]] = True
+        pairs, forms = np.unique(pairs[is_new[words]], return_counts=True)
+
+        features, size = pairs & 0xFFFFFFFF, len(numbered.dictionary)
+        is_toxic, is_varied = batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32], forms > 1
+        kinds = is_toxic, ~is_toxic, is_varied & is_toxic, is_varied & ~is_toxic
+        counts = (np.bincount(features[kind], minlength=size) for kind in kinds)
+        yield {"cue": numbered.dictionary} | dict(zip(_COUNTS, counts))
 
 
 def _read_sentences(cues: np.ndarray, terms: Words) -> _Sentences:
