@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.corpus import ODD_TEXTS, documents, text
 from tests.support import sorted_rows
 from yardbook.llm.sentence_pieces import DEFAULT_MODEL, decode, encode
-from yardbook.llm.transducers import parse_model
+from yardbook.llm.transducers import PieceType, parse_model
 
 
 @pytest.fixture
@@ -43,6 +43,46 @@ def test_encoding_equals_the_sentencepiece_library(spark, tmp_path, model, prefi
         assert (count, round_trips) == (len(ids), library.decode(ids) == (content or ""))
 
 
+def character_rules(name):
+    """A built-in set of rules, compiled, and the strings that it rewrites."""
+    normaliser = SentencePieceNormalizer(rule_name=name)
+    spec = ModelProto.FromString(normaliser.serialized_model_proto()).normalizer_spec
+    return spec.precompiled_charsmap, [source for source, _ in normaliser.decompile()]
+
+
+def assert_codec_equals_the_library(spark, folder, model, texts):
+    path, library = saved(model, folder)
+    found = decode(encode(documents(spark, enumerate(texts)), path), path)
+    ids = library.encode([content or "" for content in texts])
+    expected = list(zip(range(len(texts)), ids, map(library.decode, ids)))
+    assert sorted_rows(found, "doc_id", "token_ids", "text") == expected
+
+
+@pytest.mark.parametrize(("rules", "squeeze"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_a_character_map_rewrites_as_the_library_does(spark, tmp_path, model, rules, squeeze):
+    model.normalizer_spec.precompiled_charsmap, sources = character_rules(rules)
+    model.normalizer_spec.remove_extra_whitespaces = squeeze
+    chance = random.Random(3)
+    parts = chance.sample(sources, 3000) + [source for source in sources if len(source) == 1]
+    parts += [" ", "\t", "A", "e", "\u0301", "\u0323", "\x01", "\x00", "▁"] * 800
+    mixed = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(3000)]
+    assert_codec_equals_the_library(spark, tmp_path, model, [*ODD_TEXTS, "\x01", "e", *mixed])
+
+
+def test_decoding_applies_the_models_own_character_map(spark, tmp_path, model):
+    spec = model.denormalizer_spec
+    spec.precompiled_charsmap, _ = character_rules("nmt_nfkc_cf")
+    spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
+    assert_codec_equals_the_library(spark, tmp_path, model, ODD_TEXTS)
+
+
+def test_without_byte_fallback_unknown_characters_share_a_token(spark, tmp_path, model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+    texts = [*ODD_TEXTS, "🦜", "🦜ꙮ🦜 ꙮ", *jumbles(model, 500)]
+    assert_codec_equals_the_library(spark, tmp_path, model, texts)
+
+
 def test_the_weights_decide_for_a_unigram_model(spark, tmp_path, model):
     # The scores are made up, in steps that single precision holds exactly.
     model.trainer_spec.model_type, chance = model.trainer_spec.UNIGRAM, random.Random(1)
@@ -73,6 +113,6 @@ def test_repeated_rows_and_clashing_columns_make_the_round_trip(spark):
 
 
 def test_a_model_that_would_encode_differently_is_refused(model):
-    model.normalizer_spec.precompiled_charsmap = b"rules"
-    with pytest.raises(ValueError, match="character map"):
+    model.pieces[300].type = PieceType.USER_DEFINED
+    with pytest.raises(ValueError, match="user-defined"):
         parse_model(model.SerializeToString())

@@ -42,7 +42,8 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add the ``token_ids`` and ``n_tokens`` of each whole ``text``, without control tokens.
 
     The ids are decoded again, and ``round_trips`` tells whether that restores the text. It does
-    not where the model squeezes spaces, or for U+2581, which SentencePiece reads as a space.
+    not where the model maps characters, squeezes spaces or has only the unknown token for a
+    character, nor for U+2581, which SentencePiece reads as a space.
     Columns of these names are replaced. A null text is taken as empty and has no tokens. Rows are
     encoded one by one, so repeats stay and an empty table stays empty.
 
@@ -97,6 +98,8 @@ class _Codec:
         self._normaliser, self._lexicon = Normaliser(model.normalizer_spec), Lexicon(model)
         is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self._merge_order = MergeOrder(model) if is_bpe else None
+        restores = model.denormalizer_spec.precompiled_charsmap
+        self._denormaliser = Normaliser(model.denormalizer_spec) if restores else None
 
         # The inverse writes one thing at the start of a text, and another anywhere else.
         spec, inner, opening = model.normalizer_spec, [], []
@@ -117,14 +120,16 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = as_binary(*self._normaliser.compose(*as_bytes(texts)))
-        data, bounds = as_bytes(pc.replace_substring(normalised, SPACE_MARK, " "))
+        spaced = pc.replace_substring(normalised.view(pa.large_string()), SPACE_MARK, " ")
+        data, bounds = as_bytes(pc.ascii_rtrim(spaced, " ") if self._squeezes else spaced)
         cuts = self._lexicon.cuts(data, bounds)
         segments = as_binary(data, cuts).dictionary_encode()
         distinct = as_bytes(segments.dictionary)
         ids, id_bounds = shortest_paths(self._lexicon, self._merge_order, *distinct)
         gathered = as_lists(np.diff(id_bounds), ids).take(segments.indices)
         offsets = gathered.offsets.take(np.searchsorted(cuts, bounds))
-        return pa.ListArray.from_arrays(offsets, gathered.values)
+        lists = pa.ListArray.from_arrays(offsets, gathered.values)
+        return lists if self._lexicon.spells_out else _without_runs_of(self._unknown_id, lists)
 
     def decode(self, lists: pa.Array) -> pa.LargeStringArray:
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -143,9 +148,18 @@ class _Codec:
         cuts = np.union1d(offsets[bounds], offsets[:-1][np.diff(offsets) == 0])
         data, run_starts = as_bytes(_as_text(as_binary(data, cuts)))
         text_starts = run_starts[np.searchsorted(cuts, offsets[bounds])]
+        if self._denormaliser:
+            data, text_starts = self._denormaliser.compose(data, text_starts)
         return as_binary(data, text_starts).view(pa.large_string())
 
 
+def _without_runs_of(token: int, lists: pa.ListArray) -> pa.ListArray:
+    """The lists with each run of ``token`` shortened to one."""
+    ids, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    kept = (ids != token) | opens_run(ids) | opens_run(owners)
+    return as_lists(np.bincount(owners[kept], minlength=len(lists)), ids[kept])
+
+
 def _as_text(runs: pa.LargeBinaryArray) -> pa.LargeStringArray:
     try:
         return runs.cast(pa.large_string())

@@ -1,8 +1,8 @@
 """A SentencePiece model compiled into a cascade of weighted finite-state transducers.
 
-``Normaliser`` rewrites spaces, ``Lexicon`` turns UTF-8 bytes into pieces or fallback bytes, and
-``MergeOrder`` accepts the piece sequences that byte-pair merging can end in. The cascade is
-composed with many inputs at once, and each encoding is the shortest path in the tropical
+``Normaliser`` rewrites characters and spaces, ``Lexicon`` turns UTF-8 bytes into pieces or fallback
+bytes, and ``MergeOrder`` accepts the piece sequences that byte-pair merging can end in. The cascade
+is composed with many inputs at once, and each encoding is the shortest path in the tropical
 semiring, where weights add along a path and the least total wins.
 
 The scores of a unigram model are log probabilities, so the weights decide. Those of a BPE model
@@ -18,6 +18,7 @@ import pandas as pd
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from yardbook.llm.arrays import spread
+from yardbook.llm.character_map import CharacterMap
 
 # Pieces write a space this way. Here it is a plain space throughout.
 SPACE_MARK = "▁"
@@ -40,12 +41,14 @@ class Lattice(NamedTuple):
 
 
 class Normaliser:
-    """A deterministic transducer that adds the leading space and squeezes runs, as specified."""
+    """Deterministic transducers that map characters, add the leading space and squeeze runs."""
 
     AT_START, IN_WORD, IN_GAP = range(3)
 
     def __init__(self, spec: NormalizerSpec):
-        prefix = int(spec.add_dummy_prefix)
+        rules, prefix = spec.precompiled_charsmap, int(spec.add_dummy_prefix)
+        self._characters = CharacterMap(rules) if rules else None
+        self._keeps_lone_prefix = prefix and not spec.remove_extra_whitespaces
         # By state: spaces written before a copied byte and for a space, and where a space leads.
         if spec.remove_extra_whitespaces:
             spaces, after = [(prefix, 0), (0, 0), (1, 0)], [self.AT_START, self.IN_GAP, self.IN_GAP]
@@ -55,6 +58,17 @@ class Normaliser:
 
     def compose(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output of the one path through each input, as bytes and bounds again."""
+        if not self._characters:
+            return self._respaced(data, bounds)
+        output, new_bounds = self._respaced(*self._characters.compose(data, bounds))
+        if not self._keeps_lone_prefix:
+            return output, new_bounds
+        # A text whose characters are all deleted still gets its leading space.
+        emptied = (np.diff(new_bounds) == 0) & (np.diff(bounds) > 0)
+        output = np.insert(output, new_bounds[:-1][emptied], ord(" "))
+        return output, new_bounds + np.r_[0, np.cumsum(emptied)]
+
+    def _respaced(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_space = data == ord(" ")
         states = np.full(len(data) + 1, self.IN_WORD, np.uint8)
         states[bounds] = self.AT_START
@@ -78,7 +92,7 @@ class Lexicon:
         self.unknown_id = model.trainer_spec.unk_id
         self.weights = np.array([-entry.score for entry in model.pieces])
         self.weights[self.unknown_id] = self.weights.max() + _UNKNOWN_PENALTY
-        self.byte_ids = np.zeros(256, np.int32)
+        self.spells_out, self.byte_ids = model.trainer_spec.byte_fallback, np.zeros(256, np.int32)
 
         # Whether any arc reads one byte straight after another. Within a character one always does.
         self._joins = np.zeros((256, 256), bool)
@@ -233,9 +247,10 @@ def shortest_paths(
     ids = np.full(len(data), -1, np.int32)
     ids[starts[path]] = labels[path]
     unknown = path[labels[path] == lexicon.unknown_id]
-    owners, places = spread(ends[unknown] - starts[unknown])
-    spelt_out = starts[unknown][owners] + places
-    ids[spelt_out] = lexicon.byte_ids[data[spelt_out]]
+    if lexicon.spells_out:
+        owners, places = spread(ends[unknown] - starts[unknown])
+        spelt_out = starts[unknown][owners] + places
+        ids[spelt_out] = lexicon.byte_ids[data[spelt_out]]
     written = np.flatnonzero(ids >= 0)
     return ids[written], np.searchsorted(written, bounds)
 
@@ -244,12 +259,9 @@ def parse_model(content: bytes) -> ModelProto:
     """Read a model file, refusing what the cascade would encode differently."""
     model = ModelProto.FromString(content)
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
-    maps = normaliser.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap
     special = {PieceType.USER_DEFINED, PieceType.UNUSED}
     unsupported = {
         "a word or character vocabulary": trainer.model_type > TrainerSpec.BPE,
-        "a character map": maps,
-        "no byte fallback": not trainer.byte_fallback,
         "trailing spaces": trainer.treat_whitespace_as_suffix,
         "unmarked spaces": not normaliser.escape_whitespaces,
         "user-defined or unused pieces": any(piece.type in special for piece in model.pieces),
