@@ -1,7 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 from pyspark.sql import functions as F
 
@@ -63,6 +63,36 @@ def test_names_keep_gender_script_and_coreference(spark, either_size):
     assert re.fullmatch(r"(\w+) [Α-ω]+ου", greek)[1] in GIVEN_NAMES["Greek", "female"]
 
 
+def test_bank_accounts_keep_country_and_format_and_pass_their_check(spark):
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"]
+    new = rewritten(spark, accounts)
+    assert new[0].replace(" ", "") == new[1] and not set(new) & set(accounts)
+    for old, account in zip(accounts, new):
+        shape = re.sub(r"\d", r"\\d", re.sub("[A-Z]", "[A-Z]", old[2:]))
+        assert re.fullmatch(old[:2] + shape, account)
+        rotated = (account[4:] + account[:4]).replace(" ", "")
+        assert int("".join(str(int(character, 36)) for character in rotated)) % 97 == 1
+
+
+def test_network_addresses_stay_valid_and_distinct(spark):
+    hosts = ["2001:db8:0:0:0:ff00:42:8329", *(f"fe80::{number:x}" for number in range(16))]
+    clean = "face::add at 12:30:45 on 2022-10-05, part DE12 3456"
+    texts = [clean, "00:00:5e:00:53:af", "00-00-5E-00-53-AF", *hosts]
+    untouched, device, same_device, *new = rewritten(spark, texts)
+    assert untouched == clean
+    assert re.fullmatch(r"[\da-f]{2}(:[\da-f]{2}){5}", device) and device not in texts
+    assert same_device == device.upper().replace(":", "-")
+    assert len(set(map(IPv6Address, new)) - set(map(IPv6Address, hosts))) == len(hosts)
+    assert all(IPv6Address(host).is_link_local for host in new[1:])
+
+
+def test_an_introduced_name_needs_no_list(spark):
+    texts = ["My name is Tovrik Quellmar. Ask for Quellmar.", "Je m'appelle Tovrik."]
+    english, french = rewritten(spark, texts)
+    given, family = re.fullmatch(r"My name is (\w+) (\w+)\. Ask for \2\.", english).groups()
+    assert len({given, family, "Tovrik", "Quellmar"}) == 4 and french == f"Je m'appelle {given}."
+
+
 def test_a_crowded_format_still_gives_distinct_surrogates(spark):
     values = {f"{a}.{b}.{c}.{d}" for a, b, c, d in map(str, range(1000, 4000))}
     entities = spark.createDataFrame([("ip", value) for value in values], ["kind", "value"])

@@ -31,10 +31,22 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Forms of address, after which any capitalised word is a name.
 _TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases by which people introduce themselves, after which the same holds.
+_INTRODUCTIONS = ["[Mm]y name is", "[Ii]ch heiße", "[Jj]e m['’]appelle", "[Mm]e llamo"]
+
+# The length of an international bank account number, by country.
+_IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25,
+    "SE": 24,
+}
+
 # Endings of family names that show gender. The stem before them is the entity.
 _FAMILY_ENDING = r"(?<=..)(?:ov[aá]?|sk[iay]|(?:ов|ев|ин)а?|ск(?:ий|ая)|ο[ςυ]|[ηα]ς?)$"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"\p{XDigit}"
+_HEX_GROUP = rf"(?::{_HEX}{{1,4}})"
 _NUMBERS = {
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}",
     "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
@@ -44,6 +56,21 @@ _NUMBERS = {
         r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
     ),
 }
+_CODES = {
+    "iban": "|".join(
+        rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in _IBAN_LENGTHS.items()
+    ),
+    # Only global, unique local and link-local addresses, so that ``face::add`` is left to C++.
+    "ipv6": (
+        rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
+        rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})"
+    ),
+    "mac": rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})",
+}
+_ANY_CODE = (
+    rf"(?=[A-Z]{{2}}\d|{_HEX}{{2,4}}+[:-])(?<![\p{{L}}\d])"
+    rf"(?:{'|'.join(_CODES.values())})(?![\p{{L}}\d])"
+)
 _EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}"
 _ANY_NUMBER = rf"(?=[\d+(])(?<![\p{{L}}\d])(?:{'|'.join(_NUMBERS.values())})(?!\.?\d)"
 _ANY_EMAIL = rf"(?<![\p{{L}}\p{{N}}._%+-]){_EMAIL}"
@@ -52,9 +79,10 @@ _DIAL_PREFIX = r"^(?:\+[17]|\+\d{2,3}(?=\D)|\+\d\d|1(?=\D)|\(?0)"
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}"
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _PERSON = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
+    r"(?=\p{Lu})(?:(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
     rf"(?:(?:{'|'.join(_TITLES)})\.? {_NAME}(?: {_NAME})?"
     rf"|{_GIVEN}(?: {_GIVEN}| \p{{Lu}}\.)? {_NAME})"
+    rf"|(?<=(?:{'|'.join(_INTRODUCTIONS)}) ){_NAME}(?: {_NAME}){{0,2}})"
 )
 
 
@@ -63,6 +91,7 @@ def may_have_mentions(text: Column) -> Column:
     return F.coalesce(
         (text.contains("@") & text.rlike(_ANY_EMAIL))
         | (text.rlike("[0-9]") & text.rlike(_ANY_NUMBER))
+        | text.rlike(_ANY_CODE)
         | text.rlike(_PERSON),
         F.lit(False),
     )
@@ -71,20 +100,20 @@ def may_have_mentions(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """A pattern for all mentions in this text.
 
-    A name is recognised after a title or a known given name. Its words then count wherever they
-    stand in the same text, so a later bare surname is caught too.
+    A name is recognised after a title, an introduction or a known given name. Its words then count
+    wherever they stand in the same text, so a later bare surname is caught too.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
     names = F.array_except(F.regexp_extract_all(people, F.lit(_NAME), 0), constant_array(_TITLES))
     choices = F.array_join(F.array_append(F.sort_array(names, asc=False), "(?!)"), "|")
-    opening = rf"{_ANY_EMAIL}|{_ANY_NUMBER}|(?=\p{{Lu}})(?<!\p{{L}})(?:"
+    opening = rf"{_ANY_EMAIL}|{_ANY_CODE}|{_ANY_NUMBER}|(?=\p{{Lu}})(?<!\p{{L}})(?:"
     return F.concat(F.lit(opening), choices, F.lit(r")(?!\p{L})"))
 
 
 def kind_of(mention: Column) -> Column:
     """The kind of a mention. A mistyped card number fails its check, but is still private."""
     kind = F.when(mention.contains("@"), "email")
-    for name, pattern in _NUMBERS.items():
+    for name, pattern in (_NUMBERS | _CODES).items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.when(is_given_name(mention), "given").otherwise("family")
 
@@ -95,6 +124,8 @@ def value_of(mention: Column, kind: Column) -> Column:
         F.when(kind == "email", F.lower(mention))
         .when(kind == "phone", digits_of(F.regexp_replace(mention, _DIAL_PREFIX, "")))
         .when(kind.isin("card", "ssn"), digits_of(mention))
+        .when(kind == "iban", F.translate(mention, " ", ""))
+        .when(kind.isin("ipv6", "mac"), F.lower(F.translate(mention, "-", ":")))
         .when(kind == "family", F.regexp_replace(mention, _FAMILY_ENDING, ""))
         .otherwise(mention)
     )
@@ -110,6 +141,17 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def iban_remainder(account: Column) -> Column:
+    """The checksum of a bank account number without spaces, which is 1 if the number is valid."""
+
+    def step(remainder: Column, character: Column) -> Column:
+        shift = F.when(character.between("0", "9"), 10).otherwise(100)
+        return (remainder * shift + F.conv(character, 36, 10).cast("int")) % 97
+
+    rotated = F.regexp_replace(account, "^(.{4})(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), step)
+
+
 def luhn_sum(digits: Column) -> Column:
     """The checksum of a card number, which is a multiple of ten if the number is valid."""
 

@@ -36,6 +36,8 @@ _SOUNDS = {
     "Greek": ("βγδζκλμπρτ", "αειο"),
 }
 
+_HEX_DIGITS = "0123456789abcdef"
+
 Draw = Callable[[Column | int, Column | int], Column]
 
 
@@ -53,8 +55,9 @@ def session_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each whole ``text``, and add or replace ``n_replaced``. Other columns stay.
 
-    E-mail and IPv4 addresses and telephone, card and social security numbers keep their format.
-    Names keep their script and gender. An entity has one surrogate throughout the table.
+    E-mail, IP and MAC addresses and telephone, card, bank account and social security numbers keep
+    their format. Names keep their script and gender. An entity has one surrogate throughout the
+    table, though an IPv6 address that is abbreviated in two ways counts as two.
 
     A null or empty text stays as it is. No id is needed, so repeated rows all stay and get equal
     texts. An empty table stays empty.
@@ -161,6 +164,9 @@ def _proposal(seed: Column, growth: int) -> Column:
             .when(kind == "ip", _ip_address(value, draw, growth))
             .when(kind == "family", _family_stem(value, draw, growth))
             .when(kind == "card", _card_number(value, draw))
+            .when(kind == "iban", _bank_account(value, draw))
+            .when(kind == "ipv6", _ipv6_address(value, draw, growth))
+            .when(kind == "mac", _redrawn(value, draw, _HEX_DIGITS))
             # No real social security number begins with 9.
             .when(kind == "ssn", F.concat(F.lit("9"), _digits(F.lit(8 + growth), draw)))
             .otherwise(_phone_number(value, draw, growth))
@@ -178,6 +184,34 @@ def _pick(letters: str, place: Column, draw: Draw) -> Column:
     return F.substring(F.lit(letters), 1 + draw(place, len(letters)), 1)
 
 
+def _redrawn(shape: Column, draw: Draw, *alphabets: str) -> Column:
+    """The shape, with each character that is in one of the alphabets drawn anew from it."""
+
+    def other(character: Column, place: Column) -> Column:
+        new = (F.when(F.lit(own).contains(character), _pick(own, place, draw)) for own in alphabets)
+        return F.coalesce(*new, character)
+
+    return F.array_join(F.transform(F.split(shape, ""), other), "")
+
+
+def _bank_account(value: Column, draw: Draw) -> Column:
+    """The same country and places of letters and digits, with valid check digits."""
+    country = F.substring(value, 1, 2)
+
+    def checked(body: Column) -> Column:
+        check = 98 - personal_data.iban_remainder(F.concat(country, F.lit("00"), body))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
+
+    old = F.substr(value, F.lit(5))
+    return bind(_redrawn(old, draw, string.digits, string.ascii_uppercase), checked)
+
+
+def _ipv6_address(value: Column, draw: Draw, growth: int) -> Column:
+    """The first group stays, as it tells only the scope or the registry of the address."""
+    shape = F.lit(":0000" * 7) if growth else F.substr(value, F.lit(5))
+    return F.concat(F.substring(value, 1, 4), _redrawn(shape, draw, _HEX_DIGITS))
+
+
 def _card_number(value: Column, draw: Draw) -> Column:
     """The same card network and length, and just as valid a check digit."""
     body = F.concat(F.substring(value, 1, 2), _digits(F.length(value) - 3, draw))
@@ -245,11 +279,17 @@ def _written_like(mention: Column, kind: Column, value: Column, surrogate: Colum
         is_replaced = character.between("0", "9") & (at > 0)
         return F.when(is_replaced, F.substring(surrogate, at, 1)).otherwise(character)
 
+    def in_same_case(text: Column) -> Column:
+        is_upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
+        return F.when(is_upper, F.upper(text)).otherwise(text)
+
     past_value = F.length(value) + 1
+    in_fours = F.regexp_replace(surrogate, "(.{4})(?=.)", "$1 ")
     number = F.array_join(F.transform(F.split(mention, ""), poured), "")
     return (
         F.when(kind == "family", F.concat(surrogate, F.substr(mention, past_value)))
         .when(kind.isin("phone", "card", "ssn"), F.concat(number, F.substr(surrogate, past_value)))
-        .when(mention == F.upper(mention), F.upper(surrogate))
-        .otherwise(surrogate)
+        .when((kind == "iban") & mention.contains(" "), in_fours)
+        .when(kind == "mac", in_same_case(F.replace(surrogate, F.lit(":"), mention.substr(3, 1))))
+        .otherwise(in_same_case(surrogate))
     )
