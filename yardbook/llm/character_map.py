@@ -38,7 +38,7 @@ class CharacterMap:
         return result, places[bounds]
 
     def _longest_matches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where rules start, where the longest one ends, and its replacement's place in the pool."""
+        """Where rules start, where the longest ends, and its replacement's place in the pool."""
         goes_on = np.ones(len(data) + 1, bool)
         goes_on[bounds] = False
         ends, outputs = np.zeros((2, len(data)), np.int64)
