@@ -35,6 +35,20 @@ LAYOUTS = [
     f'<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div><div class="x3">{LINKS}</div>',
 ]
 
+# Pages whose frames are named like furniture, or whose furniture hides inside the article.
+MISLEADING_LAYOUTS = [
+    f'<body class="header-fixed comments-open"><nav>{LINKS}</nav><div class="post">{ARTICLE}</div>',
+    f'<nav>{LINKS}</nav><div class="with-sidebar"><article class="tag-cookies">{ARTICLE}</article>'
+    f'<div class="sidebar"><p>{REMARK}</div></div>',
+    f'<form><div class="nav">{LINKS}</div><div class="content">{ARTICLE}</div>'
+    f'<div class="footer">{REMARK}</div></form>',
+    f'<table><tr><td class="menu">{LINKS}<td>{ARTICLE}<tr><td class="footer">{REMARK}</table>',
+    f'<article class="overflow-hidden">{ARTICLE}<p hidden>{REMARK}</p>'
+    f'<div style="display: none">{REMARK}</div><span class="sponsored">{REMARK}</span></article>',
+    f"<article>{ARTICLE}<select><option>Round two</select><svg><text>Par</text></svg></article>",
+    f"<div>{LINKS}</div><article>{ARTICLE}</article><div><h3>Readers say</h3><p>{REMARK}</div>",
+]
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, sample_dir):
@@ -56,6 +70,8 @@ def extracted(spark, labeller, pages):
         ("<p>&lt;b&gt; &amp;amp; &#x1F600;&nbsp;1 < 2", ["<b> &amp; 😀 1 < 2"]),
         ('<SCRIPT>x="</p><p>y"</script ><style>p{}</style><!-- <p>z -->a<title>t</title>', ["a"]),
         ('<p title="a > b">c</div></span>d<p', ["c", "d"]),
+        ('a<span class="ad">b<span>c</span></span>d<span>e</span>', ["a", "b", "c", "de"]),
+        ('a<span title="not hidden at all" class="hidden-print">b</span>', ["ab"]),
         ("a<!-- never closed <p>b", ["a"]),
         (f"&#{'9' * 5000};", ["�"]),
         pytest.param("<div>" * 50_000 + "deep" + "</p>" * 50_000, ["deep"], id="deep"),
@@ -105,6 +121,16 @@ def test_layouts_that_the_sample_lacks(spark, labeller):
     assert extracted(spark, labeller, LAYOUTS) == [" ".join(BLOCKS)] * len(LAYOUTS)
 
 
+def test_misleading_layouts(spark, labeller):
+    expected = [" ".join(BLOCKS)] * len(MISLEADING_LAYOUTS)
+    assert extracted(spark, labeller, MISLEADING_LAYOUTS) == expected
+
+
+def test_furniture_that_fills_a_page_is_no_frame(spark, labeller):
+    pages = [f"<footer><p>{REMARK}</footer>", f"<form><label>{REMARK}</label><button>Send</button>"]
+    assert extracted(spark, labeller, pages) == ["", ""]
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [text(seed, 1 + seed % 40) for seed in range(10_000)]
     long = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article><footer>Bye</footer>"

@@ -11,7 +11,10 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
+_VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
+
+# An inline element with one of these marks is no part of the sentence around it.
+_SET_APART = frozenset(".ad .ads .adsbygoogle .advert .advertisement .hidden .sponsored".split())
 
 # Elements whose end tag may be left out before a sibling of one of these kinds.
 _ENDED_BY = {
@@ -37,13 +40,18 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" or "tag-cookies" tell an element's state or topic, not what it is.
+_STATE_NAME = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_A-Z]\S*")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display: *none|visibility: *hidden)", re.IGNORECASE)
+_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page(NamedTuple):
     """A page's blocks in order, and the tree of elements above them. Element 0 is the root.
 
-    The ``marks`` of an element are its tag and the words of its class, id and role.
+    The ``marks`` of an element are its tag and the words of its class, id and role, and
+    ``.hidden`` if its attributes hide it.
     """
 
     texts: list[str]
@@ -81,7 +89,7 @@ def parse_page(html: str | None) -> Page:
             in_link = not closes
         elif tag == "br":
             parts.append(" ")
-        elif tag and tag not in _INLINE:
+        elif tag and (tag not in _INLINE or open_tags[tag] or _is_set_apart(attributes)):
             if parts:
                 end_block()
                 parts, linked_chars = [], 0
@@ -94,7 +102,8 @@ def parse_page(html: str | None) -> Page:
                     close_innermost()
                 page.parents.append(path[-1])
                 path.append(len(page.marks))
-                page.marks.append((tag, *_name_words(attributes)))
+                names = () if tag in ("html", "body") else _name_words(attributes)
+                page.marks.append((tag, *names))
                 open_tags[tag] += 1
     parts.append(html[at:])
     end_block()
@@ -105,9 +114,17 @@ def _is_ended(innermost: str, opening: str) -> bool:
     return innermost in ("p", "head") or opening in _ENDED_BY.get(innermost, ())
 
 
+def _is_set_apart(attributes: str) -> bool:
+    return bool(attributes) and not _SET_APART.isdisjoint(_name_words(attributes))
+
+
 @lru_cache(maxsize=4096)
 def _name_words(attributes: str) -> tuple[str, ...]:
-    words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
+    words = _NAME_WORD.findall(_STATE_NAME.sub("", " ".join(_NAMING.findall(attributes))))
+    # In a class such as "overflow-hidden" or "hidden-print" the word hides nothing.
+    words = [word for word in words if word.lower() != "hidden"]
+    if _HIDING_STYLE.search(attributes) or "hidden" in _VALUE.sub(" ", attributes).lower().split():
+        words.append("hidden")
     return tuple(f".{word.lower()}" for word in words)
 
 

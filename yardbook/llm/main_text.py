@@ -26,10 +26,10 @@ from yardbook.llm.words import split_words
 
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_CHARS = 100_000
-LAYOUTS = 1500
-TRAINING_BLOCKS = 40_000
+LAYOUTS = 3000
+TRAINING_BLOCKS = 60_000
 
-_PATH_MARKS, _WORD_BUCKETS = 128, 64
+_PATH_MARKS, _WORD_BUCKETS = 256, 64
 _WIDTH, _HIDDEN = 32, 16
 _EPOCHS, _BATCH_PAGES, _RATE = 12, 48, 0.02
 _BLOCKS_AT_ONCE = 8192
@@ -96,7 +96,7 @@ def fit_labeller(
     if not len(lengths):
         raise ValueError("There is no labelled page to train on.")
     pages, labels = zip(*examples[: len(lengths)])
-    seen = Counter(mark for page in pages for mark in sorted(set().union(*page.marks)))
+    seen = Counter(mark for page in pages for mark in sorted(set().union(*_scoped_marks(page))))
     marks = {mark: place for place, (mark, _) in enumerate(seen.most_common(_PATH_MARKS))}
     features, labels = np.vstack(list(_features(pages, marks))), np.concatenate(labels)
 
@@ -146,10 +146,25 @@ def _features(pages: Sequence[Page], marks: dict[str, int]) -> Iterator[np.ndarr
 def _tag_paths(page: Page, marks: dict[str, int]) -> list[bytes]:
     """For each block, a bit for every known mark on the way from the root down to it."""
     paths = [0]
-    for parent, own in zip(page.parents[1:], page.marks[1:]):
+    for parent, own in zip(page.parents[1:], _scoped_marks(page)[1:]):
         path = paths[parent]
         for mark in own:
             if mark in marks:
                 path |= 1 << marks[mark]
         paths.append(path)
     return [paths[leaf].to_bytes(_PATH_MARKS // 8) for leaf in page.leaves]
+
+
+def _scoped_marks(page: Page) -> list[tuple[str, ...]]:
+    """Each element's marks, renamed if it holds every block: a form around a page is a frame."""
+
+    def ancestry(element: int) -> Iterator[int]:
+        while element:
+            yield element
+            element = page.parents[element]
+
+    marks = page.marks.copy()
+    if page.leaves:
+        for frame in set(ancestry(page.leaves[0])).intersection(ancestry(page.leaves[-1])):
+            marks[frame] = tuple(f"frame {mark}" for mark in marks[frame])
+    return marks

@@ -19,14 +19,15 @@ _FURNITURE = {
     "header": ("header", "header masthead topbar logo banner", "Skip to content|Sign in"),
     "footer": ("footer", "footer colophon copyright contentinfo legal", "©|Privacy policy|Terms"),
     "sidebar": ("aside", "sidebar side widget related recommended complementary", "Read more"),
-    "notice": ("dialog", "cookie cookies consent notice alert popup modal", "We use cookies."),
-    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo", "Advertisement"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal", "We use cookies."),
+    "advert": ("div", "ad ads adsbygoogle advert advertisement sponsor sponsored promo", "Advert"),
     "sharing": ("div", "share social tags toolbar", "Share this|Follow us"),
     "form": ("form", "newsletter subscribe signup search login", "Subscribe|Your email"),
-    "comments": ("section", "comment comments replies reply discussion", "Leave a reply"),
+    "comments": ("section", "comment comments replies reply discussion disqus", "Leave a reply"),
 }
 _CONTENT_NAMES = "article content entry main post story text".split()
 _NEUTRAL_NAMES = "area block body box col container inner item list page row site wrapper".split()
+_FRAME_NAMES = "sidebar side menu nav header footer ads".split()
 _PHRASES = [phrase for *_, phrases in _FURNITURE.values() for phrase in phrases.split("|")]
 _CONTENT_MARKS = {"article", "main"}
 _FURNITURE_MARKS = {"nav", "footer", "aside", "dialog", "form", "button", "select", "svg"} | {
@@ -69,30 +70,67 @@ class _Layout:
     def __init__(self, chance: random.Random, prose: Sequence[str]):
         self._chance, self._prose = chance, prose
         self._style = chance.choices(["tags", "classes", "unnamed"], [4, 4, 2])[0]
+        self._is_table = self._style == "classes" and self._happens(0.15)
 
     def page(self) -> str:
+        body = self._body() if self._happens(0.75) else self._fragment()
+        return f"<html><body>{self._wrapped(body)}</body></html>" if self._happens(0.7) else body
+
+    def _fragment(self) -> str:
+        """Furniture without an article, or an article or just a line of one without furniture."""
+        if self._happens(0.5):
+            return self._some(" ".join(_FURNITURE), [1, 1, 3])
+        line = _MAIN + self._words(self._chance.choice([3, 40]))
+        return self._chance.choice([line, f"<p>{line}</p>", self._main_block(), self._article()])
+
+    def _body(self) -> str:
         before = self._some("header menu notice advert form sidebar", [0, 0, 1, 2, 2, 3, 4])
         after = self._some("sharing comments sidebar advert form menu notice", [0, 0, 1, 2, 3])
-        article = self._article() if self._happens(0.93) else ""
-        body = before + self._wrapped(article + after) + self._some("footer", [0, 1, 1])
-        return f"<html><body>{self._wrapped(body)}</body></html>" if self._happens(0.7) else body
+        # Where a tag marks the article, prose outside it needs no name to be furniture.
+        if self._style == "tags" and self._happens(0.3):
+            stray = f"<div><h3>{self._words(4)}</h3><p>{self._words(60)}</p></div>"
+            before, after = (before, after + stray) if self._happens(0.7) else (stray, after)
+        body = before + self._wrapped(self._article() + after) + self._some("footer", [0, 1, 1])
+        if self._is_table:
+            body = f"<table><tr>{body}</tr></table>"
+        if before and self._happens(0.15):
+            return self._element(*self._chance.choice([("form", []), ("div", _FRAME_NAMES)]), body)
+        return body
 
     def _article(self) -> str:
         heading = f"<h1>{_MAIN}{self._words(12)}</h1>" if self._happens(0.7) else ""
         if self._style == "tags" and self._happens(0.2):
             heading = f"<header>{heading}</header>"
         parts = [self._main_block() for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 16]))]
-        for _ in range(self._chance.choice([0, 0, 1, 2]) if self._style != "unnamed" else 0):
+        has_insets = self._style != "unnamed" and not self._is_table
+        for _ in range(self._chance.choice([0, 0, 1, 2]) if has_insets else 0):
             inset = self._some("advert sharing sidebar form notice comments menu footer", [1])
             parts.insert(self._chance.randint(0, len(parts)), inset)
+        if self._happens(0.25):
+            parts.insert(self._chance.randint(0, len(parts)), self._unread())
         content = heading + self._wrapped("".join(parts))
         if self._style == "tags":
             for tag in self._chance.choice([["article"], ["main"], ["article", "main"]]):
                 content = self._element(tag, _CONTENT_NAMES if self._happens(0.3) else [], content)
+        elif self._is_table:
+            content = self._element("td", _CONTENT_NAMES if self._happens(0.5) else [], content)
         elif self._style == "classes":
-            content = self._element("div", _CONTENT_NAMES, content)
+            content = self._element("div", _CONTENT_NAMES if self._happens(0.8) else [], content)
         return content
 
+    def _unread(self) -> str:
+        """Text inside an article that is hidden, or belongs to a control or a drawing."""
+        text, tag = self._words(20), self._chance.choice(["div", "p", "span"])
+        return self._chance.choice(
+            [
+                f"<{tag} hidden>{text}</{tag}>",
+                f"<div hidden><p>{text}</p></div>",
+                f"<button>{text}</button>",
+                f"<select><option>{text}</select>",
+                f"<svg><text>{text}</text></svg>",
+            ]
+        )
+
     def _main_block(self) -> str:
         text = _MAIN + self._words(self._chance.choice([3, 15] + 4 * [_LONGEST_PARAGRAPH]))
         if self._happens(0.15):
@@ -138,6 +176,10 @@ class _Layout:
         content = self._wrapped(self._chance.choice([*telling, *plain, special.get(kind, prose)]))
         if self._style == "tags" and tag in _FURNITURE_MARKS | {"header"} and self._happens(0.7):
             return self._element(tag, [], content)
+        if self._is_table:
+            return self._element("td", names.split(), content)
+        if kind == "advert" and self._happens(0.2):
+            return self._element(self._chance.choice(["ins", "span"]), ["ad", "sponsored"], prose)
         return self._element(tag if self._happens(0.2) else "div", names.split(), content)
 
     def _wrapped(self, content: str) -> str:
