@@ -91,7 +91,7 @@ def may_have_mentions(text: Column) -> Column:
     return F.coalesce(
         (text.contains("@") & text.rlike(_ANY_EMAIL))
         | (text.rlike("[0-9]") & text.rlike(_ANY_NUMBER))
-        | text.rlike(_ANY_CODE)
+        | (text.rlike("[0-9:-]") & text.rlike(_ANY_CODE))
         | text.rlike(_PERSON),
         F.lit(False),
     )
