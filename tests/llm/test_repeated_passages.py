@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, text
 from tests.support import sorted_rows
 from yardbook.llm.arrays import mix, spread
-from yardbook.llm.compact_windows import compact_windows, window_similarities
+from yardbook.llm.compact_windows import all_similarities, compact_windows, window_similarities
 from yardbook.llm.repeated_passages import remove_repeated_passages
+from yardbook.llm.words import split_words
 
 
 def around(seed, words, before=70):
@@ -16,6 +18,29 @@ def around(seed, words, before=70):
     return f"{text(1000 + seed, before)} ({seed} {' '.join(words)} {seed}) {text(2000 + seed, 70)}"
 
 
+def changed(words, *places):
+    """A copy with edits that are made up for the test."""
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def copying_by_brute_force(texts, shared_hashes):
+    """Which texts have a window that is similar to an earlier one and shares so many min-hashes."""
+    earlier, copying, salts = [], [], mix(np.arange(1, 7))[:, None]
+    for each in texts:
+        _, tokens = split_words(pa.array([each])).shingles(5)
+        windows = [tokens[at : at + 46] for at in range(len(tokens) - 45)]
+        own = [(set(w), ((w ^ salts) * (salts | 1)).min(axis=1)) for w in windows]
+        copying.append(
+            any(
+                len(a & b) / len(a | b) >= 0.8 and sum(ours == theirs) >= shared_hashes
+                for a, ours in own
+                for b, theirs in earlier
+            )
+        )
+        earlier += own
+    return copying
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(1, 9), max_size=30), max_size=4), st.integers(1, 6))
 def test_every_window_lies_in_one_compact_window_with_its_minimum(texts, width):
@@ -39,6 +64,14 @@ def test_similarities_are_those_of_sets(pairs):
     assert window_similarities(left, right, 5) == pytest.approx(expected)
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 6), min_size=5, max_size=20)] * 2)
+def test_all_similarities_are_those_of_sets(left, right):
+    ours, theirs = ([set(s[at : at + 5]) for at in range(len(s) - 4)] for s in (left, right))
+    expected = [[len(a & b) / len(a | b) for b in theirs] for a in ours]
+    assert all_similarities(np.array(left), np.array(right), 5).tolist() == expected
+
+
 def test_later_copies_are_cut_and_nothing_else(spark, either_size):
     passage, long = prose(1, 60), prose(2, 3000)
     edited = ["changed" if at % 100 == 60 else word for at, word in enumerate(long)]
@@ -72,6 +105,34 @@ def test_a_copy_is_found_although_earlier_scraps_hold_all_its_shingles(spark):
     assert sorted_rows(found, "doc_id", "n_removed_words", "removed.sources") == [(62, 80, [[61]])]
 
 
+def test_near_copies_are_found_behind_edited_copies_and_excerpts(spark, either_size):
+    texts, similar, certain = [], [], []
+    for seed in range(60):
+        passage = prose(seed, 60)
+        ahead = [
+            [changed(passage, 20)],
+            [passage[at : at + 30] for at in (0, 15, 30)],
+            [changed(passage, at) for at in (12, 18, 24, 30)],
+        ][seed % 3]
+        family = [" ".join(words) for words in (*ahead, passage, changed(passage, 40))]
+        texts += family
+        similar += copying_by_brute_force(family, 0)
+        certain += copying_by_brute_force(family, 3)
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
+    cut = {number for number, row in found.items() if row.removed}
+    assert len(cut) >= 0.99 * sum(similar)
+    assert set(np.flatnonzero(certain)) <= cut <= set(np.flatnonzero(similar))
+
+
+def test_a_large_group_is_cut_although_an_edited_copy_comes_first(spark):
+    passage = prose(1, 60)
+    copies = [changed(passage, 20 + number % 20) for number in range(500)]
+    ahead = [changed(passage, 15, 30, 45), passage[:40], passage[20:], passage]
+    texts = [around(number, words) for number, words in enumerate(ahead + copies)]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
+    assert [found[number].n_removed_words for number in range(504)] == [0] * 4 + [60] * 500
+
+
 def test_odd_rows(spark):
     a, b = text(1, 60), text(2, 60)
     rows = [*enumerate(ODD_TEXTS), (50, b), (50, b), (60, a), (None, a)]

@@ -49,12 +49,31 @@ def window_similarities(left: np.ndarray, right: np.ndarray, width: int) -> np.n
     return (_distinct_counts(left, width) + _distinct_counts(right, width) - union) / union
 
 
+def all_similarities(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of every window on the left, by row, to every one on the right."""
+    ours, theirs = np.nonzero(left[:, None] == right)
+    top, side = _first_windows(left, width)[ours], _first_windows(right, width)[theirs]
+    # Two equal tokens count in a rectangle of pairs of windows, which is marked by its corners.
+    corners = np.zeros((len(left) + 1, len(right) + 1), int)
+    np.add.at(corners, (top, side), 1)
+    np.add.at(corners, (top, theirs + 1), -1)
+    np.add.at(corners, (ours + 1, side), -1)
+    np.add.at(corners, (ours + 1, theirs + 1), 1)
+    shared = corners[:-width, :-width].cumsum(axis=0).cumsum(axis=1)
+    sizes = _distinct_counts(left, width)[:, None] + _distinct_counts(right, width)
+    return shared / (sizes - shared)
+
+
 def _distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
+    size = len(tokens)
+    entered = np.cumsum(np.bincount(_first_windows(tokens, width), minlength=size))
+    return (entered - np.arange(size))[: size - width + 1]
+
+
+def _first_windows(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts in the windows that hold it but not its previous occurrence."""
     size, order = len(tokens), np.argsort(tokens, kind="stable")
     repeats = tokens[order[1:]] == tokens[order[:-1]]
     after_previous = np.zeros(size, int)
     after_previous[order[1:][repeats]] = order[:-1][repeats] + 1
-    first_window = np.maximum(after_previous, np.arange(1 - width, size + 1 - width))
-    entered = np.cumsum(np.bincount(first_window, minlength=size))
-    return (entered - np.arange(size))[: size - width + 1]
+    return np.maximum(after_previous, np.arange(1 - width, size + 1 - width))

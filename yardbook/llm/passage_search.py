@@ -28,7 +28,9 @@ SPAN_BITS = 12
 
 CLAIMS = "doc bigint, first int, stop int, source bigint, source_first int"
 TILES = "doc bigint, tile int, tokens binary"
-FINDINGS = "doc bigint, first int, stop int, source bigint, digest binary, firsts array<int>"
+FINDINGS = """
+    doc bigint, first int, stop int, source bigint, digest binary, tokens binary, is_open boolean
+"""
 PASSAGES = "doc bigint, passages array<struct<first: int, stop: int, sources: array<bigint>>>"
 REWRITTEN = """
     text string, n_removed_words bigint,
@@ -88,8 +90,8 @@ def list_windows(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iter
 def join_intervals(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Overlay a document's compact windows that occurred before, to find where enough hashes did.
 
-    Each stretch found is claimed to copy every source that one of its hashes points to. Where all
-    hashes occurred before, a claim without a source asks for an exact search if the others fail.
+    Each stretch found is claimed to copy every source that one of its hashes points to. A claim
+    without a source also enters it in the search among all such stretches.
     """
     for batch in sliced(batches, by="links"):
         docs, owner = batch["doc"].to_numpy(), batch["links"].value_parent_indices().to_numpy()
@@ -116,7 +118,7 @@ def join_intervals(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> It
             links = links[claim]
         yield _claim_rows(docs, lows, highs, source[links], (lows & _LOW_HALF) + shift[links])
 
-        _, lows, highs = _tiled(*_covered(*on_one_line, rules.hashes), 0)
+        _, lows, highs = _tiled(starts, ends, 0)
         yield _claim_rows(docs, lows, highs, [None] * len(lows), [None] * len(lows))
 
 
@@ -134,12 +136,16 @@ def cut_tiles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def verify_claims(rules: PassageRules, tiles: Iterator[dict]) -> Iterator[tuple]:
-    """The ranges of words that do copy their sources, and digests of windows left in doubt."""
+    """The ranges of words that do copy their sources, and the stretches to search further.
+
+    A stretch is open if its windows match none of their sources. One that matches them only
+    nearly is listed too, as it can be the source of a copy that is too far from theirs.
+    """
     width = rules.width
     for row in tiles:
         doc, origin = row["doc"], row["tile"] * TILE
         tokens = np.frombuffer(row["tokens"], np.uint32)
-        doubted, settled = np.zeros((2, TILE), bool)
+        doubted, settled, same = np.zeros((3, TILE), bool)
         by_source = defaultdict(list)
         for claim in sorted(row["claims"], key=_widest_first):
             first, stop = claim["first"] - origin, claim["stop"] - origin
@@ -148,17 +154,19 @@ def verify_claims(rules: PassageRules, tiles: Iterator[dict]) -> Iterator[tuple]
             elif not settled[first:stop].all():
                 theirs = np.frombuffer(claim["tokens"], np.uint32)
                 ours = tokens[first : first + len(theirs)]
-                for low, high, first_token, last_token in _similar_runs(ours, theirs, rules):
+                for low, high, first_token, last_token, equal in _similar_runs(ours, theirs, rules):
                     settled[first + low : first + high] = True
+                    same[first + low : first + high] |= equal
                     by_source[claim["source"]].append((first + first_token, first + last_token))
         for source, spans in by_source.items():
             for start, last in _merged(spans):
-                yield doc, origin + start, origin + last + rules.shingle_words, source, None, None
-        by_digest = defaultdict(list)
-        for first in np.flatnonzero(doubted & ~settled).tolist():
-            by_digest[xxh3_128_digest(tokens[first : first + width])].append(origin + first)
-        for digest, firsts in by_digest.items():
-            yield doc, None, None, None, digest, firsts
+                words = origin + start, origin + last + rules.shingle_words
+                yield doc, *words, source, None, None, None
+        for is_open, windows in ((True, doubted & ~settled), (False, settled & ~same)):
+            for low, high in np.column_stack(true_runs(windows)).tolist():
+                held = tokens[low : high + width - 1].tobytes()
+                words = origin + low, origin + high - 1 + rules.min_words
+                yield doc, *words, None, xxh3_128_digest(held), held, is_open
 
 
 def unite_copies(rules: PassageRules, docs: Iterator[dict]) -> Iterator[tuple]:
@@ -232,18 +240,19 @@ def _with_leaders(signature: np.ndarray, doc: np.ndarray, place: np.ndarray) ->
 
 
 def _similar_runs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    """Each range of similar windows, with the first and last token in it that both sides have."""
+    """Each range of similar windows, its first and last shared token, and which are equal."""
     width = rules.width
     if len(ours) < width:
         return
     if np.array_equal(ours, theirs):
-        yield 0, len(ours) - width + 1, 0, len(ours) - 1
+        yield 0, len(ours) - width + 1, 0, len(ours) - 1, True
         return
-    lows, highs = true_runs(window_similarities(ours, theirs, width) >= rules.min_similarity)
+    similarities = window_similarities(ours, theirs, width)
+    lows, highs = true_runs(similarities >= rules.min_similarity)
     for low, high in zip(lows.tolist(), highs.tolist()):
         covered = slice(low, high + width - 1)
         common = low + np.flatnonzero(np.isin(ours[covered], theirs[covered]))
-        yield low, high, int(common[0]), int(common[-1])
+        yield low, high, int(common[0]), int(common[-1]), similarities[low:high] == 1
 
 
 def _merged(spans: Iterable) -> list[list[int]]:

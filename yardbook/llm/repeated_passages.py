@@ -4,10 +4,11 @@
 2. Each is linked to the earliest place with its signature, so copies are never paired off.
 3. An interval join finds the stretches of a document where enough hashes are linked.
 4. Those are verified against their sources by the exact Jaccard similarity of their shingles.
-5. A window whose hashes all occurred before, but only in scraps, is looked up by its content.
+5. Windows that match none of those sources are searched for, exactly, in all stretches of step 3.
 
-Step 2 can miss a near copy whose min-hashes all lead elsewhere. Step 5 catches verbatim ones,
-except for parts of a passage that keeps repeating its own shingles, where min-hashes tie.
+A source that shares enough min-hashes is either the earliest place of one of them, and tried in
+step 4, or has them all linked itself, and is found in step 5. Step 4 lines the two up at the
+min-hash, which can be the wrong one of several where a passage keeps repeating its own shingles.
 Only tiles around the candidates are shuffled for verification.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from yardbook.llm import passage_search as search
 from yardbook.llm.passage_search import SPAN_BITS, TILE, TOKEN_BYTES, PassageRules
+from yardbook.llm.stretch_search import match_stretches
 from yardbook.llm.tables import read_documents
 from yardbook.llm.tasks import map_batches, map_rows, with_computed
 from yardbook.operators.joins import lookup
@@ -47,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     copies = (
         findings.where(F.col("source").isNotNull())
         .select("doc", "first", "stop", "source")
-        .union(_verbatim_copies(findings.where(F.col("digest").isNotNull()), rules))
+        .union(_further_copies(findings.where(F.col("digest").isNotNull()), rules))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "stop", "source")).alias("copies"))
         .select("doc", "copies.first", "copies.stop", "copies.source")
@@ -143,14 +145,17 @@ def _verify(claims: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFra
     return map_rows(paired, search.FINDINGS, partial(search.verify_claims, rules))
 
 
-def _verbatim_copies(doubted: DataFrame, rules: PassageRules) -> DataFrame:
-    """The windows in doubt whose very content an earlier document has."""
-    earliest = (
-        doubted.groupBy("digest")
-        .agg(F.min("doc").alias("source"), F.max("doc").alias("latest"))
-        .where("source < latest")
-        .drop("latest")
+def _further_copies(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """What the stretches copy from one another. Of identical ones, the earliest stands for all."""
+    distinct = checkpoint(
+        stretches.groupBy("digest", "tokens", (F.col("stop") - F.col("first")).alias("words")).agg(
+            F.min("doc").alias("doc"),
+            F.max("doc").alias("latest"),
+            F.max("is_open").alias("is_open"),
+        )
     )
-    copies = lookup(doubted.select("doc", "digest", "firsts"), earliest, ["digest"])
-    copies = copies.where("source < doc").withColumn("first", F.explode("firsts"))
-    return copies.select("doc", "first", F.col("first") + rules.min_words, "source")
+    verbatim = distinct.where("doc < latest").select("digest", F.lit(0), "words", "doc")
+    matches = match_stretches(distinct.drop("words", "latest"), rules).union(verbatim)
+    places = stretches.select("doc", "digest", F.col("first").alias("origin"))
+    copies = lookup(places, matches, ["digest"]).where("source < doc")
+    return copies.selectExpr("doc", "origin + first", "origin + stop", "source")
