@@ -62,6 +62,29 @@ def test_a_much_copied_item_is_caught_but_its_boilerplate_is_not(spark):
     assert sorted_rows(kept, "doc_id") == [(number,) for number in range(50)]
 
 
+def test_edited_and_partial_leaks_do_not_hide_among_their_copies(spark, either_size):
+    item, other_item, long_item = prose(1, 40), prose(2, 40), prose(3, 400)
+    # The edits are made up for the test.
+    edited, other_edited = (
+        ["other" if at % 4 == 3 else word for at, word in enumerate(words)]
+        for words in (item, other_item)
+    )
+    texts = [
+        *[within(edited)] * 2000,
+        *[within(other_edited, number) for number in range(100)],
+        *[f"{number} {within(long_item[100:125])}" for number in range(100)],
+        *[within(item[:12])] * 100,
+    ]
+    items = spark.createDataFrame(enumerate(map(" ".join, (item, other_item, long_item))), ITEM)
+    found = with_contamination(documents(spark, enumerate(texts)), items)
+    assert {tuple(row) for row in found.groupBy("item_id", "score").count().collect()} == {
+        (0, 51 / 80, 2000),
+        (1, 51 / 80, 100),
+        (2, 25 / 400, 100),
+        (None, 0, 100),
+    }
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
     leak, clean = within(prose(1, 20)), text(5, 60)
     rows = [(1, leak), (1, leak), (1, clean), (None, leak), (None, clean), (None, None)]

@@ -1,8 +1,11 @@
 """Finding test items in training documents, also where they were reworded or edited.
 
-The word n-grams of the items are *seeds*. One pass counts them over the whole corpus. A second
-cuts out the passages around the rare ones, which are joined to items on those seeds and aligned.
+The word n-grams of the items are *seeds*. One pass cuts out the passages around them, which are
+joined to items on those seeds. Each distinct passage is aligned once, for all who hold it.
 Neither the documents nor the items are broadcast, and only those passages are shuffled.
+
+No seed is dropped, so a copy of most of an item is a leak however many documents hold it. Rarity
+only tells a shorter excerpt from boilerplate, which turns up in many different surroundings.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.llm.alignment import MATCH, align
-from yardbook.llm.arrays import opens_run, spread
+from yardbook.llm.arrays import mix, opens_run, spread
 from yardbook.llm.hash_filter import HashFilter
 from yardbook.llm.tables import read_benchmark, read_documents
 from yardbook.llm.tasks import Columns, as_lists, map_batches, sliced, with_computed
@@ -28,8 +31,8 @@ from yardbook.workspace import checkpoint, checkpoint_with
 _ROW_KEY = ["doc_id", "text_hash"]
 
 _PASSAGE = """
-    doc_id bigint, text_hash bigint, seeds array<struct<seed: bigint, place: int>>,
-    words array<struct<word: bigint, start: int, end: int>>
+    doc_id bigint, text_hash bigint, seeds array<bigint>, places array<int>,
+    words array<bigint>, starts array<int>, ends array<int>
 """
 
 
@@ -38,15 +41,17 @@ class LeakRules:
     """What makes a seed rare, a passage a candidate and an alignment a leak."""
 
     seed_words: int = 3
-    # A seed is rare up to so many occurrences per document, or so many in all if that is more.
+    # A seed counts once for each distinct run of words within reach of it, so copies add nothing.
+    # It is rare up to a count of so much per document, or so much in all if that is more.
     rare_rate: float = 0.001
     rare_count: int = 20
     # It is also rare up to so many times its item's median, so a much-copied item keeps its seeds.
     rare_medians: int = 4
-    # A candidate shares so many rare seeds with an item, with no longer gap than the reach.
+    # A candidate shares so many seeds with an item, with no longer gap than the reach.
     min_seeds: int = 3
     reach_words: int = 24
-    # A leak scores this share of its item's perfect score, or as much as a long verbatim run.
+    # A leak scores this share of its item's perfect score, or as much as a long verbatim run
+    # around rare seeds.
     min_score: float = 0.5
     long_run_words: int = 25
     # Anything that scores less than a verbatim run of so many words could be chance.
@@ -70,35 +75,38 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """
     docs = docs.select(*_row_key(), F.col("text").cast("string"))
     items = _distinct_items(items, rules)
-    seeds, seed_filter = _rare_seeds(docs, items, rules)
+    seeds, seed_filter = _judged_seeds(docs, items, rules)
     passages = map_batches(docs, _PASSAGE, partial(_cut_passages, seed_filter, rules))
     passages = checkpoint(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-    candidates = (
-        lookup(passages.select("passage", F.inline("seeds")), seeds, ["seed"])
-        .groupBy("passage", "item")
-        .agg(
-            F.size(F.collect_set("seed")).alias("shared"),
-            F.min("place").alias("first"),
-            F.max("place").alias("last"),
-            F.min("needed").alias("needed"),
-        )
-        .where("shared >= needed")
-    )
     first = F.greatest(F.col("first") - rules.reach_words, F.lit(0))
     length = F.col("last") + rules.seed_words + rules.reach_words - first
-    pairs = lookup(passages, candidates, ["passage"]).select(
-        *_ROW_KEY, "item", F.slice("words", first + 1, length).alias("words")
-    )
-    pairs = lookup(pairs, items.select("item", "item_id", "item_words"), ["item"])
+    cut = [F.slice(name, first + 1, length).alias(name) for name in ("words", "starts", "ends")]
+    pairs = lookup(passages, _candidates(passages, seeds, rules), ["passage"])
+    pairs = pairs.select(*_ROW_KEY, "passage", "item", "is_rare", *cut)
+    pairs = checkpoint(pairs.withColumn("wording", F.xxhash64("words")))
+
+    distinct = pairs.select("item", "wording", "words").distinct()
+    distinct = lookup(distinct, items.select("item", "item_id", "item_words"), ["item"])
     inputs = [F.col("words"), F.col("item_words")]
-    aligned = with_computed(pairs, inputs, "points int, start int, end int", _align_pairs)
+    aligned = with_computed(distinct, inputs, "points int, first int, stop int", _align_pairs)
 
     run_words = F.col("points") / MATCH
-    score = run_words / F.size("item_words")
-    is_leak = (score >= rules.min_score) | (run_words >= rules.long_run_words)
-    leaks = aligned.where(is_leak & (run_words >= rules.min_run_words))
-    return leaks.select(*_ROW_KEY, "item_id", score.alias("score"), "start", "end").distinct()
+    score = (run_words / F.size("item_words")).alias("score")
+    verdicts = aligned.where(run_words >= rules.min_run_words).select(
+        "item", "wording", "item_id", "points", score, "first", "stop"
+    )
+    is_excerpt = F.col("is_rare") & (run_words >= rules.long_run_words)
+    start, end = F.get("starts", F.col("first")), F.get("ends", F.col("stop") - 1)
+    leak = F.struct((-F.col("score")).alias("rank"), "score", start.name("start"), end.name("end"))
+    return (
+        lookup(pairs.drop("words"), verdicts, ["item", "wording"])
+        .where((F.col("score") >= rules.min_score) | is_excerpt)
+        .groupBy(*_ROW_KEY, "passage", "item", "item_id")
+        .agg(F.min(leak).alias("best"))
+        .select(*_ROW_KEY, "item_id", "best.score", "best.start", "best.end")
+        .distinct()
+    )
 
 
 def with_contamination(
@@ -157,24 +165,50 @@ def _distinct_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, rules: LeakRules) -> tuple[DataFrame, Broadcast]:
-    """The rare seeds of each item, counted in all documents and items, and a filter for them."""
+def _judged_seeds(
+    docs: DataFrame, items: DataFrame, rules: LeakRules
+) -> tuple[DataFrame, Broadcast]:
+    """All seeds of each item, whether they are rare in the documents and items, and a filter."""
     seeds, seed_filter = _with_filter(items.select("item", F.explode("seeds").alias("seed")))
-    count = partial(_count_seeds, seed_filter, rules.seed_words)
+    find = partial(_surround_seeds, seed_filter, rules)
     counts = (
-        map_batches(docs.select("text"), "seed bigint, count bigint", count)
-        .union(seeds.select("seed", F.lit(1)))
+        map_batches(docs.select("text"), "seed bigint, surroundings bigint", find)
+        .union(seeds.select("seed", "item"))
         .groupBy("seed")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.count_distinct("surroundings").alias("count"))
     )
     of_item = Window.partitionBy("item")
     limit = F.greatest(
         F.lit(max(rules.rare_count, rules.rare_rate * docs.count())),
         rules.rare_medians * F.median("count").over(of_item),
     )
-    rare = lookup(seeds, counts, ["seed"]).withColumn("limit", limit).where("count <= limit")
-    needed = F.least(F.count("*").over(of_item), F.lit(rules.min_seeds))
-    return _with_filter(rare.select("seed", "item", needed.alias("needed")))
+    judged = lookup(seeds, counts, ["seed"]).withColumn("is_rare", F.col("count") <= limit)
+    totals = {"n_seeds": F.count("*").over(of_item), "n_rare": F.count_if("is_rare").over(of_item)}
+    return judged.withColumns(totals).drop("count"), seed_filter
+
+
+def _candidates(passages: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
+    """Where a passage has enough seeds of an item, and where it has enough of its rare ones."""
+
+    def span(counted: Column, total: str) -> Column:
+        shared = F.size(F.collect_set(F.when(counted, F.col("seed"))))
+        place = F.when(counted, F.col("place"))
+        ends = F.struct(F.min(place).alias("first"), F.max(place).alias("last"))
+        needed = F.least(F.min(total), F.lit(rules.min_seeds))
+        return F.when((shared > 0) & (shared >= needed), ends)
+
+    held = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")))
+    return (
+        lookup(held.toDF("passage", "seed", "place"), seeds, ["seed"])
+        .repartition("passage", "item")
+        .groupBy("passage", "item")
+        .agg(
+            span(F.lit(True), "n_seeds").alias("all"),
+            span(F.col("is_rare"), "n_rare").alias("rare"),
+        )
+        .withColumn("span", F.explode(F.array_distinct(F.array_compact(F.array("all", "rare")))))
+        .selectExpr("passage", "item", "span.*", "span <=> rare AS is_rare")
+    )
 
 
 def _with_filter(seeds: DataFrame) -> tuple[DataFrame, Broadcast]:
@@ -192,13 +226,19 @@ def _words_and_seeds(seed_words: int, texts: pa.Array) -> Columns:
     }
 
 
-def _count_seeds(
-    seed_filter: Broadcast, seed_words: int, batches: Iterator[pa.RecordBatch]
+def _surround_seeds(
+    seed_filter: Broadcast, rules: LeakRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    """Every occurrence of a seed, with a hash of the n-grams within reach of it."""
     for batch in sliced(batches):
-        _, grams = split_terms(batch["text"]).shingles(seed_words)
-        seeds, counts = np.unique(grams[seed_filter.value.passing(grams)], return_counts=True)
-        yield {"seed": seeds.view(np.int64), "count": counts}
+        terms = split_terms(batch["text"])
+        places, grams = terms.shingles(rules.seed_words)
+        hits, owners = seed_filter.value.passing(grams), terms.owners[places]
+        lows = np.maximum(hits - rules.reach_words, owners.searchsorted(owners[hits]))
+        highs = np.minimum(hits + rules.reach_words + 1, owners.searchsorted(owners[hits], "right"))
+        sums = np.r_[np.uint64(0), np.cumsum(grams)]
+        surroundings = mix(sums[highs] - sums[lows])
+        yield {"seed": grams[hits].view(np.int64), "surroundings": surroundings.view(np.int64)}
 
 
 def _cut_passages(
@@ -222,21 +262,22 @@ def _cut_passages(
 
         passage, offset = spread(sizes)
         hits = first_hits[passage] + offset
-        held_seeds = {"seed": seeds[hits], "place": places[hits] - starts[passage]}
+        held_seeds = {"seeds": seeds[hits], "places": places[hits] - starts[passage]}
         passage, offset = spread(lengths)
         words = starts[passage] + offset
-        held_words = {"word": terms.hashes[words].view(np.int64), **terms.spans(words, words)}
+        spans = terms.spans(words, words)
         yield {
             **{name: batch[name].take(texts) for name in _ROW_KEY},
-            "seeds": as_lists(sizes, held_seeds),
-            "words": as_lists(lengths, held_words),
+            **{name: as_lists(sizes, values) for name, values in held_seeds.items()},
+            "words": as_lists(lengths, terms.hashes[words].view(np.int64)),
+            "starts": as_lists(lengths, spans["start"]),
+            "ends": as_lists(lengths, spans["end"]),
         }
 
 
 def _align_pairs(passages: pa.ListArray, items: pa.ListArray) -> Columns:
-    found = []
-    for passage, item in zip(passages, items):
-        words, starts, ends = (field.to_numpy() for field in passage.values.flatten())
-        points, first, stop = align(item.values.to_numpy(), words)
-        found.append((points, starts[first], ends[stop - 1]))
-    return dict(zip(("points", "start", "end"), zip(*found)))
+    found = [
+        align(item.values.to_numpy(), passage.values.to_numpy())
+        for passage, item in zip(passages, items)
+    ]
+    return dict(zip(("points", "first", "stop"), zip(*found)))
