@@ -33,7 +33,7 @@ IDENTIFIERS = """
 
 def by_patterns(content):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(content or "")
         if len(match[group]) >= least
@@ -61,6 +61,16 @@ def test_pattern_spans_match_brute_force(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"0" * 32}"', "password: 1234567", "apikey=q7ZxK2vJ9wQp4XbT8mHc3RzY"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(document_secrets(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest())
+        for spans in ("assign:2:43,hex:11:43", "", "assign:0:31")
+    ]
+
+
 def test_random_strings_are_told_from_identifiers(spark, model):
     chance = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]

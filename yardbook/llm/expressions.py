@@ -19,17 +19,22 @@ def constant_array(values: Iterable[object]) -> Column:
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``start``, ``end`` and ``value`` of a group that closes each match of ``pattern``.
+    """The ``start`` and ``end`` of each match of ``pattern``, and the ``value`` of its group.
 
     Positions are code points. They come from the lengths of the matches and of the gaps between
     them, so the work grows with the text and not with its square.
     """
 
-    def located(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
+    def placed(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        return F.zip_with(bind(steps, _running_totals), values, _span)
+        return F.zip_with(bind(steps, _running_totals), matches, _span)
+
+    def located(values: Column) -> Column:
+        if not group:
+            return placed(values)
+        spans = bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+        return F.zip_with(spans, values, lambda span, value: span.withField("value", value))
 
     none = F.array().cast("array<struct<start: int, end: int, value: string>>")
     found = F.regexp_extract_all(text, F.lit(pattern), group)

@@ -20,7 +20,7 @@ SAMPLE_DOCS = 2000
 SAMPLE_WORDS = 20_000
 MIN_LOG_RATIO = 20.0
 
-# For each kind: its pattern, the group that is the secret, and that group's least length.
+# For each kind: its pattern, the closing group that is the secret, and that group's least length.
 PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -63,7 +63,7 @@ class RandomnessModel:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of pattern finds."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    found = with_secrets(docs, fit_randomness(labelled_samples(docs)))
+    found = with_secrets(docs, fit_randomness(labelled_samples(docs)), whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -82,13 +82,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add, or replace, ``secrets``: each one's ``kind``, ``start`` and ``end`` in the ``text``.
 
-    Positions are code points, the end exclusive; the span of an assignment is its value. The list
-    is ordered by start, and ties by ``KINDS``. A ``random`` span is a run of 16 or more letters,
-    digits or ``+/_-`` that scores at least ``min_log_ratio`` and is not a pattern's span already.
+    Positions are code points, the end exclusive. The span of an assignment is its value, or with
+    ``whole_matches`` everything from its keyword to the end of its value. The list is ordered by
+    start, and ties by ``KINDS``. A ``random`` span is a run of 16 or more letters, digits or
+    ``+/_-`` that scores at least ``min_log_ratio`` and is not a pattern's secret already.
     A null or empty text has none. Rows are scanned one by one, so repeats stay and an empty table
     stays empty.
     """
@@ -96,12 +100,13 @@ def with_secrets(
 
     def by_pattern(pattern: str, group: int, least: int) -> Column:
         spans = match_spans(text, pattern, group)
-        return _extents(F.filter(spans, lambda span: span.end - span.start >= least))
+        return F.filter(spans, lambda span: F.length(span.value) >= least)
 
     def with_random(by_kind: Column) -> Column:
         spans = match_spans(text, _CANDIDATE)
         random = _extents(F.filter(spans, lambda span: model.score(span.value) >= min_log_ratio))
-        return F.array_append(by_kind, F.array_except(random, F.flatten(by_kind)))
+        reported = F.transform(by_kind, lambda matches: _extents(matches, whole_matches))
+        return F.array_append(reported, F.array_except(random, _extents(F.flatten(by_kind))))
 
     def unpacked(extents: Column, kind: Column) -> Column:
         return F.transform(
@@ -200,6 +205,11 @@ def _steps(value: Column) -> Column:
     return bind(codes, paired)
 
 
-def _extents(spans: Column) -> Column:
-    """Each span's start and end as one number, which set operations can hash."""
-    return F.transform(spans, lambda span: F.shiftleft(span.start.cast("bigint"), 32) + span.end)
+def _extents(spans: Column, whole_matches: bool = False) -> Column:
+    """The start and end of each value, or match, as one number, which set operations can hash."""
+
+    def packed(span: Column) -> Column:
+        start = span.start if whole_matches else span.end - F.length(span.value)
+        return F.shiftleft(start.cast("bigint"), 32) + span.end
+
+    return F.transform(spans, packed)
