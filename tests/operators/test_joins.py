@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings, sorted_rows
+from tests.support import executed_plan, settings, shuffled_rows, sorted_rows
 from yardbook.operators.joins import HotKeys, join_on, lookup, sized
 from yardbook.session import BROADCAST_BYTES, TASK_ROWS
 
@@ -83,3 +83,26 @@ def test_any_number_of_hot_keys_is_spread(spark, as_if_huge):
     tasks_per_key = Counter(key for key, _ in set(found))
     assert len(found) == 150 * 80 and len(tasks_per_key) == 150
     assert min(tasks_per_key.values()) >= 3
+
+
+@pytest.mark.parametrize(
+    ("row_key", "table_key"),
+    [
+        ("nullif(id, 0)", "nullif(id, 0)"),
+        ("-double(id)", "double(-id)"),
+        ("concat('0', id)", "id"),
+        ("collate(concat('k', id), 'UTF8_LCASE')", "collate(concat('K', id), 'UTF8_LCASE')"),
+    ],
+)
+def test_a_crowded_bloom_filter_leaves_a_semi_join_exact(spark, as_if_huge, row_key, table_key):
+    rows = spark.range(6000).withColumn("key", F.expr(row_key))
+    table = spark.range(0, 9000, 3).select(F.expr(table_key).alias("key"))
+    with settings(spark, {BROADCAST_BYTES: "2000"}):
+        found = sorted_rows(lookup(rows, table, ["key"], "left_semi").drop("key"))
+    assert found == [(number,) for number in range(0, 6000, 3)]
+
+
+def test_a_semi_join_beyond_a_broadcast_shuffles_hardly_more_than_its_matches(spark, as_if_huge):
+    rows, table = spark.range(100_000), spark.range(0, 100_000, 50)
+    with settings(spark, {BROADCAST_BYTES: "10000", TASK_ROWS: "1000"}):
+        assert 2000 <= max(shuffled_rows(lookup(rows, table, ["id"], "left_semi"))) < 2500

@@ -94,6 +94,21 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame) -> list[int]:
+    """The number of rows that running the frame sends through each of its shuffles."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    frame.collect()
+    return list(counts(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def recorded_plans(spark):
     """Gather the physical plan of every execution that starts within the block."""

@@ -88,7 +88,9 @@ def fetch_pairs(results: DataFrame, pairs: DataFrame) -> DataFrame:
     stored = checkpoint(lookup(results.drop(*FILLER_COLUMNS), asked, RESULT_KEY, "left_semi"))
     counts = asked.join(count_keys(stored, RESULT_KEY), list(RESULT_KEY), "left")
     counts = checkpoint(counts.select(*RESULT_KEY, F.zeroifnull("copies").alias("stored_rows")))
-    found = lookup(stored, counts, RESULT_KEY, hot="stored_rows")
+    # Only repeated pairs need their count brought to the rows, and those may fit a broadcast.
+    found = lookup(stored, counts.where("stored_rows > 1"), RESULT_KEY, "left", hot="stored_rows")
+    found = found.fillna({"stored_rows": 1})
     return counts.where("stored_rows = 0").unionByName(found, allowMissingColumns=True)
 
 
