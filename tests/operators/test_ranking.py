@@ -1,13 +1,14 @@
 """Ranks by every path, against counting the better rows one by one."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, sorted_rows
 from yardbook.operators.ranking import Ranking, top_ranked, with_places, with_ranks
-from yardbook.session import TASK_ROWS
+from yardbook.session import PARTITION_ROWS, TASK_ROWS
 
 _chance = random.Random(3)
 _ODD_SCORES = [None, 0.0, -0.0, float("inf"), float("-inf")]
@@ -81,3 +82,14 @@ def test_a_tie_spans_its_first_and_last_place(entries):
         )
         for row in ENTRIES
     ]
+
+
+def test_a_longer_table_takes_more_tasks_and_its_ties_may_span_them(spark, as_if_huge):
+    scores = [None] * 400 + [2.5] * 1000 + [number / 100 for number in range(600)]
+    rows = spark.createDataFrame(list(enumerate(scores)), "id int, score double")
+    with settings(spark, {PARTITION_ROWS: "100"}):
+        ranked = with_ranks(rows, [Ranking("place", "score")])
+        found = sorted_rows(ranked, "id", "place", F.spark_partition_id())
+    best_first = sorted(scores, key=lambda score: order({"score": score}))
+    assert [place for _, place, _ in found] == [best_first.index(score) + 1 for score in scores]
+    assert max(Counter(task for *_, task in found).values()) <= 150

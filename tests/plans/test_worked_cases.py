@@ -1,11 +1,13 @@
 """Small cases whose answers were worked out by hand. All rows are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import line_table, message, result, write_tables
-from tests.support import as_cleaned, as_feed, as_results, sorted_rows
+from tests.support import as_cleaned, as_feed, as_results, settings, sorted_rows
 from yardbook.models.forecasts import estimate_sg
 from yardbook.models.small_samples import shrink_averages
 from yardbook.plans.corrections import compare_course_ranks
@@ -15,6 +17,7 @@ from yardbook.plans.leaderboards import rank_movers
 from yardbook.plans.player_seasons import player_trend, summarise_seasons
 from yardbook.plans.repeats import most_repeated_rows, repeat_conflict_columns
 from yardbook.plans.standings import replay_standings
+from yardbook.session import PARTITION_ROWS
 
 
 def june(day):
@@ -76,6 +79,16 @@ def test_idle_players_stay_in_the_weekly_standings(spark):
     ]
 
 
+def test_longer_standings_are_shared_among_more_tasks(spark):
+    starts = [on_day(1, player_id, float(player_id)) for player_id in range(400)]
+    cleaned = as_cleaned(spark, starts + [on_day(day) for day in (8, 15, 22, 29)])
+    with settings(spark, {PARTITION_ROWS: "100"}):
+        shown = ("player_id", "total_rank", F.spark_partition_id())
+        found = sorted_rows(replay_standings(cleaned), *shown)
+    assert [row[:2] for row in found] == [(who, 400 - who) for who in range(400) for _ in range(5)]
+    assert max(Counter(task for *_, task in found).values()) <= 200
+
+
 def test_columns_are_typed_per_file_and_per_layout(spark):
     exports = {"b": ["n,", "1.5", '"2","x,y"'], "a": ["n,", "1,NA", "", "+7,,extra"], "c": ["m"]}
     lines = spark.createDataFrame(line_table(exports))

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import lookup
-from yardbook.operators.ordering import with_totals_before
+from yardbook.operators.ordering import rows_before, with_totals_before
 from yardbook.operators.skew import by_group_size
-from yardbook.session import task_rows
-from yardbook.workspace import checkpoint_with
+from yardbook.session import partitions_for, task_rows
+from yardbook.workspace import checkpoint, checkpoint_with
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,12 +44,17 @@ def with_ranks(
     """Add an integer rank column for each ranking, within each group or over the whole table.
 
     The rows are computed and counted first. A small table is ranked in place. Of a larger one
-    only the scores travel, and every ranking of every group is a separate piece of work.
+    only the scores travel, and every ranking of every group is a separate piece of work. The
+    number of tasks grows with the table, so the memory of each does not.
     """
     with_id = rows.withColumn("_row", F.monotonically_increasing_id())
     fixed, figures = checkpoint_with(with_id, row_count=F.count("*"))
-    is_small = figures["row_count"] * len(rankings) <= task_rows(rows.sparkSession)
-    ranked = (_rank_in_place if is_small else _rank_scores_apart)(fixed, rankings, group_by)
+    score_count = figures["row_count"] * len(rankings)
+    if score_count <= task_rows(rows.sparkSession):
+        ranked = _rank_in_place(fixed, rankings, group_by)
+    else:
+        partitions = partitions_for(rows.sparkSession, score_count)
+        ranked = _rank_scores_apart(fixed, rankings, group_by, partitions)
     return ranked.select(*rows.columns, *(ranking.name for ranking in rankings))
 
 
@@ -98,7 +103,7 @@ def _rank_in_place(
 
 
 def _rank_scores_apart(
-    rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str]
+    rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str], partitions: int
 ) -> DataFrame:
     entries = [
         F.struct(
@@ -113,18 +118,44 @@ def _rank_scores_apart(
     def scores(groups: DataFrame) -> DataFrame:
         return groups.select("_row", *group_by, F.inline(F.array(*entries))).where("_competes")
 
-    placed = by_group_size(
-        rows,
-        group_by,
-        small=lambda groups: _place_by_window(scores(groups), "_score", board),
-        large=lambda groups: _place_by_counting(scores(groups), "_score", board),
-    )
+    def whole(groups: DataFrame) -> DataFrame:
+        placed = _place_by_window(scores(groups).repartition(partitions, *board), "_score", board)
+        return placed.select("_row", "_ranking", "first_place")
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        return _place_in_slices(scores(groups), board, partitions)
+
+    placed = by_group_size(rows, group_by, small=whole, large=in_slices)
     rank = F.col("first_place").cast("int")
     rank_columns = (
         F.max(F.when(F.col("_ranking") == number, rank)).alias(ranking.name)
         for number, ranking in enumerate(rankings)
     )
-    return rows.join(placed.groupBy("_row").agg(*rank_columns).hint("merge"), "_row", "left")
+    ranks = placed.repartition(partitions, "_row").groupBy("_row").agg(*rank_columns)
+    return rows.repartition(partitions, "_row").join(ranks.hint("merge"), "_row", "left")
+
+
+def _place_in_slices(scores: DataFrame, board: Sequence[str], partitions: int) -> DataFrame:
+    """Rank equally long slices of the order alone, and add the rows of the slices before."""
+    piece, lowest_first = [*board, "_slice"], F.asc_nulls_last("_score")
+    sliced = checkpoint(
+        scores.repartitionByRange(partitions, *board, lowest_first, "_row")
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(partitions, "_slice")
+        .withColumn("_place", F.rank().over(Window.partitionBy(*piece).orderBy(lowest_first)))
+    )
+    ends = checkpoint(
+        sliced.groupBy(*piece).agg(
+            F.zeroifnull(F.sum(F.count("*")).over(rows_before(board, ["_slice"]))).alias("_ahead"),
+            F.max_by("_score", "_place").alias("_score"),
+            F.max("_place").alias("_place"),
+        )
+    )
+    # A tie that spans slices takes its place from the first slice that ends in it.
+    place, tie = F.col("_ahead") + F.col("_place"), [*board, "_score"]
+    last_ties = ends.groupBy(*tie).agg(F.min(place).alias("_tie_place"))
+    placed = lookup(lookup(sliced, ends.select(*piece, "_ahead"), piece), last_ties, tie, "left")
+    return placed.select("_row", "_ranking", F.coalesce("_tie_place", place).alias("first_place"))
 
 
 def _place_by_window(rows: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.catalog import job
-from yardbook.functions.measures import settled
+from yardbook.functions.measures import settled, total
 from yardbook.functions.parsing import parse_date
 from yardbook.operators.joins import lookup
 from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import clean_results
 from yardbook.plans.player_seasons import is_regular
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON
+from yardbook.session import partitions_for
 from yardbook.workspace import checkpoint
 
 _STANDING = ("season", "week_start", "player_id")
@@ -33,7 +34,15 @@ def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS)
             F.sum("sg_total").alias("gained"),
         )
     )
-    debuts = tallies.groupBy(*PLAYER_SEASON).agg(F.min("week_start").alias("debut"))
+    # Idle weeks make the standings far longer than the results, so they set the number of tasks.
+    length = F.approx_count_distinct("player_id") * F.approx_count_distinct("week_start")
+    seasons = tallies.groupBy("season").agg(length.alias("length"))
+    partitions = partitions_for(cleaned.sparkSession, seasons.agg(total("length")).first()[0])
+
+    def by_player(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, *PLAYER_SEASON)
+
+    debuts = by_player(tallies).groupBy(*PLAYER_SEASON).agg(F.min("week_start").alias("debut"))
     listed = lookup(debuts, tallies.select("season", "week_start").distinct(), ["season"])
     listed = listed.where("week_start >= debut").select(*_STANDING)
 
@@ -46,7 +55,7 @@ def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS)
         "avg_sg_total": settled(F.try_divide(gained, F.sum("measured").over(so_far))),
     }
     standings = (
-        listed.unionByName(tallies, allowMissingColumns=True)
+        by_player(listed.unionByName(tallies, allowMissingColumns=True))
         .withColumns(totals)
         .where(F.col("starts").isNull())
         .select(*_STANDING, *totals)
@@ -55,7 +64,7 @@ def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS)
         Ranking("total_rank", "sum_sg_total"),
         Ranking("average_rank", "avg_sg_total", among=is_regular(min_tournaments)),
     ]
-    ranked = with_ranks(standings, rankings, ["season", "week_start"])
+    ranked = by_player(with_ranks(standings, rankings, ["season", "week_start"]))
     return ranked.withColumn("places_gained", F.lag("total_rank").over(so_far) - ranked.total_rank)
 
 
