@@ -42,13 +42,14 @@ def league_of(row):
     return [other for other in ENTRIES if other["league"] == row["league"]]
 
 
-def test_rankings_differ_in_direction_and_in_who_takes_part(entries):
+@pytest.mark.parametrize("narrow", [False, True])
+def test_rankings_differ_in_direction_and_in_who_takes_part(entries, narrow):
     rankings = [
         Ranking("everyone", "score"),
         Ranking("eligible_only", "score", among=F.col("eligible")),
         Ranking("lowest_measured", "score", highest_first=False, rank_missing=False),
     ]
-    ranked = with_ranks(entries, rankings, ["league"])
+    ranked = with_ranks(entries, rankings, ["league"], narrow)
     assert sorted_rows(ranked, "id", *(ranking.name for ranking in rankings)) == [
         (
             row["id"],

@@ -39,13 +39,16 @@ class Ranking:
 
 
 def with_ranks(
-    rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str] = ()
+    rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str] = (), narrow: bool = False
 ) -> DataFrame:
     """Add an integer rank column for each ranking, within each group or over the whole table.
 
     The rows are computed and counted first. A small table is ranked in place. Of a larger one
     only the scores travel, and every ranking of every group is a separate piece of work. The
     number of tasks grows with the table, so the memory of each does not.
+
+    A ``narrow`` table has few columns and few rankings, so its rows are cheaper to move once than
+    to join back to their scores. Each of its groups that fits a task is ranked in place.
     """
     with_id = rows.withColumn("_row", F.monotonically_increasing_id())
     fixed, figures = checkpoint_with(with_id, row_count=F.count("*"))
@@ -54,7 +57,8 @@ def with_ranks(
         ranked = _rank_in_place(fixed, rankings, group_by)
     else:
         partitions = partitions_for(rows.sparkSession, score_count)
-        ranked = _rank_scores_apart(fixed, rankings, group_by, partitions)
+        rank = _rank_whole_rows if narrow and group_by else _rank_scores_apart
+        ranked = rank(fixed, rankings, group_by, partitions)
     return ranked.select(*rows.columns, *(ranking.name for ranking in rankings))
 
 
@@ -102,9 +106,38 @@ def _rank_in_place(
     return rows.withColumns({ranking.name: rank(ranking) for ranking in rankings})
 
 
+def _rank_whole_rows(
+    rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str], partitions: int
+) -> DataFrame:
+    def in_place(groups: DataFrame) -> DataFrame:
+        # A row is about twice as wide as a score. Hashing would pile several groups on some tasks.
+        shared_out = groups.repartitionByRange(2 * partitions, *group_by)
+        return _rank_in_place(shared_out, rankings, group_by)
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        scores, board = _scores(groups, rankings, group_by), ["_ranking", *group_by]
+        return _join_back(groups, _place_in_slices(scores, board, partitions), rankings, partitions)
+
+    return by_group_size(rows, group_by, small=in_place, large=in_slices)
+
+
 def _rank_scores_apart(
     rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str], partitions: int
 ) -> DataFrame:
+    board = ["_ranking", *group_by]
+
+    def whole(groups: DataFrame) -> DataFrame:
+        scores = _scores(groups, rankings, group_by).repartition(partitions, *board)
+        return _place_by_window(scores, "_score", board).select("_row", "_ranking", "first_place")
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        return _place_in_slices(_scores(groups, rankings, group_by), board, partitions)
+
+    placed = by_group_size(rows, group_by, small=whole, large=in_slices)
+    return _join_back(rows, placed, rankings, partitions)
+
+
+def _scores(rows: DataFrame, rankings: Sequence[Ranking], group_by: Sequence[str]) -> DataFrame:
     entries = [
         F.struct(
             F.lit(number).alias("_ranking"),
@@ -113,19 +146,12 @@ def _rank_scores_apart(
         )
         for number, ranking in enumerate(rankings)
     ]
-    board = ["_ranking", *group_by]
+    return rows.select("_row", *group_by, F.inline(F.array(*entries))).where("_competes")
 
-    def scores(groups: DataFrame) -> DataFrame:
-        return groups.select("_row", *group_by, F.inline(F.array(*entries))).where("_competes")
 
-    def whole(groups: DataFrame) -> DataFrame:
-        placed = _place_by_window(scores(groups).repartition(partitions, *board), "_score", board)
-        return placed.select("_row", "_ranking", "first_place")
-
-    def in_slices(groups: DataFrame) -> DataFrame:
-        return _place_in_slices(scores(groups), board, partitions)
-
-    placed = by_group_size(rows, group_by, small=whole, large=in_slices)
+def _join_back(
+    rows: DataFrame, placed: DataFrame, rankings: Sequence[Ranking], partitions: int
+) -> DataFrame:
     rank = F.col("first_place").cast("int")
     rank_columns = (
         F.max(F.when(F.col("_ranking") == number, rank)).alias(ranking.name)

@@ -11,17 +11,19 @@ from yardbook.operators.ranking import Ranking, with_ranks
 from yardbook.plans.cleaning import clean_results
 from yardbook.plans.player_seasons import is_regular
 from yardbook.rules import MIN_TOURNAMENTS, PLAYER_SEASON
-from yardbook.session import partitions_for
+from yardbook.session import partition_rows, partitions_for, task_rows
 from yardbook.workspace import checkpoint
 
-_STANDING = ("season", "week_start", "player_id")
+_WEEK = ("season", "week_start")
+_STANDING = (*_WEEK, "player_id")
 
 
 def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS) -> DataFrame:
     """Each player's totals and ranks after every week of play, from their first week on.
 
     Weeks run from Monday. Results without a player id or a readable date are left out. Results are
-    tallied per week first, so a player's window holds two rows a week at most.
+    tallied per week first, so a player's window holds one row a week at most. Idle weeks are added
+    after the totals are taken, and their rows move only to be ranked.
     """
     week = F.trunc(parse_date(F.col("event_date")), "week").alias("week_start")
     tallies = checkpoint(
@@ -35,18 +37,19 @@ def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS)
         )
     )
     # Idle weeks make the standings far longer than the results, so they set the number of tasks.
-    length = F.approx_count_distinct("player_id") * F.approx_count_distinct("week_start")
-    seasons = tallies.groupBy("season").agg(length.alias("length"))
-    partitions = partitions_for(cleaned.sparkSession, seasons.agg(total("length")).first()[0])
+    seasons = tallies.groupBy("season").agg(
+        F.approx_count_distinct("player_id").alias("players"),
+        F.approx_count_distinct("week_start").alias("weeks"),
+    )
+    length, longest_week = seasons.agg(
+        total(F.col("players") * F.col("weeks")), F.zeroifnull(F.max("players"))
+    ).first()
+    spark = cleaned.sparkSession
+    partitions = partitions_for(spark, length)
 
     def by_player(rows: DataFrame) -> DataFrame:
         return rows.repartition(partitions, *PLAYER_SEASON)
 
-    debuts = by_player(tallies).groupBy(*PLAYER_SEASON).agg(F.min("week_start").alias("debut"))
-    listed = lookup(debuts, tallies.select("season", "week_start").distinct(), ["season"])
-    listed = listed.where("week_start >= debut").select(*_STANDING)
-
-    # A week's listing ties with its tally in this order, so the running sums include that week.
     so_far = Window.partitionBy(*PLAYER_SEASON).orderBy("week_start")
     gained = F.sum("gained").over(so_far)
     totals = {
@@ -54,18 +57,43 @@ def replay_standings(cleaned: DataFrame, min_tournaments: int = MIN_TOURNAMENTS)
         "sum_sg_total": settled(gained),
         "avg_sg_total": settled(F.try_divide(gained, F.sum("measured").over(so_far))),
     }
+    played = (
+        by_player(tallies)
+        .withColumns(totals | {"debut": F.min("week_start").over(so_far)})
+        .select(
+            *PLAYER_SEASON,
+            *totals,
+            "debut",
+            F.col("week_start").alias("played"),
+            F.lead("week_start").over(so_far).alias("next_played"),
+            F.lag("sum_sg_total").over(so_far).alias("sum_before"),
+        )
+    )
     standings = (
-        by_player(listed.unionByName(tallies, allowMissingColumns=True))
-        .withColumns(totals)
-        .where(F.col("starts").isNull())
-        .select(*_STANDING, *totals)
+        lookup(played, tallies.select(*_WEEK).distinct(), ["season"])
+        .where("week_start >= played AND (next_played IS NULL OR week_start < next_played)")
+        .select(
+            *_STANDING,
+            *totals,
+            F.expr("if(week_start = played, sum_before, sum_sg_total)").alias("sum_before"),
+            F.expr("week_start > debut").alias("listed_before"),
+        )
     )
+
     rankings = [
         Ranking("total_rank", "sum_sg_total"),
         Ranking("average_rank", "avg_sg_total", among=is_regular(min_tournaments)),
     ]
-    ranked = by_player(with_ranks(standings, rankings, ["season", "week_start"]))
-    return ranked.withColumn("places_gained", F.lag("total_rank").over(so_far) - ranked.total_rank)
+    if longest_week <= min(task_rows(spark), partition_rows(spark)):
+        # Nobody leaves the list, so the task that ranks a week can rank the week before it too.
+        week_before = Ranking("rank_before", "sum_before", among=F.col("listed_before"))
+        ranked = with_ranks(standings, [*rankings, week_before], _WEEK, narrow=True)
+    else:
+        # Where a week spans tasks, a third ranking would shuffle more than looking back does.
+        ranked = with_ranks(standings.select(*_STANDING, *totals), rankings, _WEEK, narrow=True)
+        ranked = by_player(ranked).withColumn("rank_before", F.lag("total_rank").over(so_far))
+    places_gained = (F.col("rank_before") - F.col("total_rank")).alias("places_gained")
+    return ranked.select(*_STANDING, *totals, "total_rank", "average_rank", places_gained)
 
 
 @job
