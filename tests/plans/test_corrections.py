@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.made_up import message, result
 from tests.support import as_feed, as_results, assert_same_table, sorted_rows
+from yardbook.plans import corrections
 from yardbook.plans.cleaning import clean
 from yardbook.plans.corrections import (
     apply_feed,
@@ -118,3 +120,32 @@ def test_a_refresh_reaches_the_next_season_through_the_trend_and_no_further(spar
     assert [stored_files(tmp_path, season) for season in (2017, 2019, 2021)] == unaffected
     assert_same_table(table.read().toArrow(), player_season_table(clean(corrected)).toArrow())
     assert refresh_seasons(table, corrected, players=feed) == set()
+
+
+def test_only_the_seasons_that_look_unchanged_are_compared_row_by_row(spark, tmp_path, monkeypatch):
+    starts = [result(year, 1, 1.0, season=year) for year in (2018, 2019, 2020)]
+    starts += [result(5, None, 2.0), result(None, 1, season=2018), result(6, 2), result(6, 2)]
+    results = as_results(spark, starts)
+    feed = as_feed(spark, [message(1, 0, 2019, 1, 1.0, season=2021), message(2, 0, 6, 2)])
+    table = SeasonTable.open(spark, str(tmp_path), lambda: player_season_table(clean(results)))
+    compared, compare = [], corrections._in_only_one
+    monkeypatch.setattr(
+        corrections, "_in_only_one", lambda *sides: compared.extend(sides) or compare(*sides)
+    )
+
+    corrected = apply_feed(results, feed)
+    assert refresh_seasons(table, corrected, players=feed) == {2019, 2020, 2021}
+    assert [sorted_rows(side, "season") for side in compared] == [[(2018,)], [(2018,)]]
+    assert_same_table(table.read().toArrow(), player_season_table(clean(corrected)).toArrow())
+
+
+def test_a_change_that_leaves_the_hash_of_its_row_alone_is_found(spark, tmp_path):
+    # Spark's hashes skip nulls, so they miss a value that moves to the next column.
+    results = as_results(spark, [result(sg_putt=1.0)])
+    feed = as_feed(spark, [message(1, 0, sg_arg=1.0)])
+    assert sorted_rows(results, F.xxhash64("sg_putt", "sg_arg")) == sorted_rows(
+        feed, F.xxhash64("sg_putt", "sg_arg")
+    )
+    table = SeasonTable.open(spark, str(tmp_path), lambda: player_season_table(clean(results)))
+    assert refresh_seasons(table, apply_feed(results, feed), players=feed) == {2020}
+    assert sorted_rows(table.read(), "sum_sg_putt", "sum_sg_arg") == [(None, 1.0)]

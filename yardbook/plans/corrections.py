Find changed seasons by checksum in refresh_player_seasons

Symptom: refresh_player_seasons shuffled every old and new row of the corrected players just to learn which seasons to rewrite.
Evidence: Over 0.07 GB that comparison was the largest exchange, 22 of 223 MB.
Fix: Take a checksum per season first. A mismatch proves a change, and only the other seasons are still compared row by row, so the answer stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 1162 s, shuffle 3.79 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.44 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 186 MB; at 6 GB of input CPU 3984 -> 3985 s, shuffle 26.07 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 8.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 989 -> 1070 s, shuffle 3.33 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 186 MB.

@@ -112,7 +112,7 @@ def refresh_seasons(
     current = checkpoint(with_trend(summaries))
 
     previous = lookup(table.read().select(*current.columns), players, ["player_id"], "left_semi")
-    parts = table.parts_of(_in_only_one(previous, current))
+    parts = _changed_parts(table, checkpoint(previous), current)
     if parts:
         stored = table.read(parts).select(*current.columns)
         others = lookup(stored, players, ["player_id"], "left_anti")
@@ -167,6 +167,21 @@ def course_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_course_ranks(read_results(spark, data_dir), read_feed(spark, data_dir))
 
 
+def _changed_parts(
+    table: SeasonTable, previous: DataFrame, current: DataFrame
+) -> dict[str, int | None]:
+    """The parts of the table whose season has different rows in ``previous`` and ``current``.
+
+    The hashes of equal rows cancel out, so a checksum other than zero proves a change without
+    moving a row. Zero proves nothing, and those seasons are compared row by row.
+    """
+    checksum = F.bit_xor(F.xxhash64(*current.columns)).alias("checksum")
+    seasons = previous.unionByName(current).groupBy("season").agg(checksum)
+    changed = table.parts_of(seasons.where(F.col("checksum") != 0))
+    in_doubt = ~F.col("season").isin(list(changed.values()))
+    return changed | table.parts_of(_in_only_one(previous.where(in_doubt), current.where(in_doubt)))
+
+
 def _in_only_one(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows that just one of two tables holds; neither has a row twice."""
     return first.unionByName(second).groupBy(*first.columns).count().where(F.col("count") == 1)
