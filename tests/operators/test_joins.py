@@ -106,3 +106,18 @@ def test_a_semi_join_beyond_a_broadcast_shuffles_hardly_more_than_its_matches(sp
     rows, table = spark.range(100_000), spark.range(0, 100_000, 50)
     with settings(spark, {BROADCAST_BYTES: "10000", TASK_ROWS: "1000"}):
         assert 2000 <= max(shuffled_rows(lookup(rows, table, ["id"], "left_semi"))) < 2500
+
+
+@pytest.mark.parametrize("first_key", [0, 3], ids=["null matches", "null does not"])
+def test_a_crowded_bloom_filter_leaves_an_anti_join_exact(spark, as_if_huge, first_key):
+    rows = spark.range(6000).selectExpr("nullif(id % 3000, 0) AS key")
+    table = spark.range(first_key, 9000, 3).selectExpr("nullif(id, 0) AS key")
+    with settings(spark, {BROADCAST_BYTES: "2000", TASK_ROWS: "1"}):
+        found = sorted_rows(lookup(rows, table, ["key"], "left_anti"))
+    assert found == sorted_rows(join_on(rows, table, ["key"], "left_anti"))
+
+
+def test_an_anti_join_beyond_a_broadcast_shuffles_hardly_more_than_its_matches(spark, as_if_huge):
+    rows, table = spark.range(100_000), spark.range(0, 100_000, 50)
+    with settings(spark, {BROADCAST_BYTES: "10000", TASK_ROWS: "1000"}):
+        assert 2000 <= max(shuffled_rows(lookup(rows, table, ["id"], "left_anti"))) < 2500

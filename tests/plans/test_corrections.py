@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.made_up import message, result
-from tests.support import as_feed, as_results, assert_same_table, sorted_rows
+from tests.support import as_feed, as_results, assert_same_table, shuffled_rows, sorted_rows
 from yardbook.plans import corrections
 from yardbook.plans.cleaning import clean
 from yardbook.plans.corrections import (
@@ -149,3 +149,17 @@ def test_a_change_that_leaves_the_hash_of_its_row_alone_is_found(spark, tmp_path
     table = SeasonTable.open(spark, str(tmp_path), lambda: player_season_table(clean(results)))
     assert refresh_seasons(table, apply_feed(results, feed), players=feed) == {2020}
     assert sorted_rows(table.read(), "sum_sg_putt", "sum_sg_arg") == [(None, 1.0)]
+
+
+def test_a_pairs_only_message_is_applied_without_a_shuffle(spark):
+    late_results = [message(10 + event, 0, event, 2) for event in range(50)]
+    merged = apply_feed(as_results(spark, STORED), as_feed(spark, EARLIER + LATER + late_results))
+    assert sum(shuffled_rows(merged)) <= 4
+
+
+def test_a_feed_is_applied_despite_copies_and_missing_ids(spark, either_size):
+    keyless = [result(None, 1, 9.0)] * 2
+    feed = as_feed(spark, EARLIER + LATER + LATER + LACKING_AN_ID + [message(7, 0, 1, 1, 6.0)])
+    merged = apply_feed(as_results(spark, STORED + keyless), feed)
+    expected = [(1, 6.0), (2, 8.0), (3, None), (4, None), (None, 9.0), (None, 9.0)]
+    assert sorted_rows(merged, "tournament_id", "sg_total") == expected

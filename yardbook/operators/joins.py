Leave uncontested rows in place in refresh_player_seasons

Symptom: Merging the feed shuffled rows that have no rival: every message, and every stored result once the corrected pairs outgrew a broadcast.
Evidence: Over 0.07 GB the query shuffled 206 MB, of which 19 MB went on ordering all messages to pick the latest of each pair.
Fix: A Bloom filter of capped size sends only the rows that may have a rival through the ordering and the anti join. The others pass straight on from a second scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 1162 s, shuffle 3.79 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.44 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 186 MB; at 6 GB of input CPU 3984 -> 3985 s, shuffle 26.07 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 8.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 989 -> 1070 s, shuffle 3.33 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 186 MB.

@@ -49,20 +49,24 @@ def lookup(
     where they are. Otherwise both are shuffled, and the rows of a hot key are spread over all
     tasks. Finding those costs a scan of ``rows``, unless ``hot`` gives them or names a column of
     the table that holds each key's number of rows. A semi join drops most rows without a match
-    before the shuffle, by a Bloom filter.
+    before the shuffle, by a Bloom filter. An anti join takes those rows from a second scan, so
+    they are not shuffled either.
     """
     table, figures = checkpoint_with(table, size=size_in_bytes(table), count=F.count("*"))
-    size = figures["size"]
+    size, unmatched = figures["size"], None
     if size > broadcast_bytes(rows.sparkSession):
-        if how == "left_semi":
-            rows = _possible_matches(rows, table, keys, figures["count"])
+        if how in ("left_semi", "left_anti"):
+            rows, unmatched = possible_matches(rows, table, keys, figures["count"])
         if isinstance(hot, str):
             hot = hot_keys_among(table, keys, F.col(hot))
         hot = hot or find_hot_keys(rows, keys)
         if hot.slots is not None:
             rows, table = _salted(rows, table, keys, hot.slots)
             keys = [*keys, "_salt"]
-    return join_on(rows, with_join_hint(table, size), keys, how).drop("_salt")
+    joined = join_on(rows, with_join_hint(table, size), keys, how).drop("_salt")
+    if how == "left_anti" and unmatched is not None:
+        return joined.unionByName(unmatched)
+    return joined
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -157,17 +161,21 @@ def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.pmod(_key_hash(rows, keys), F.lit(_SLOTS))
 
 
-def _possible_matches(
+def possible_matches(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], key_count: int
-) -> DataFrame:
-    """All rows with a match and some others, by a Bloom filter that fits a broadcast."""
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with a match and some others, by a Bloom filter that fits a broadcast.
+
+    The remaining rows come second, from a scan of their own. They have no match, and the rows of
+    one key are never parted. If no useful filter fits, every row is a possible match.
+    """
     fitting = broadcast_bytes(rows.sparkSession) // ((_BLOCK_WORDS + 2) * _WORD_BYTES)
     blocks = min(key_count // _USUAL_BLOCK_KEYS + 1, fitting)
     # Keys that are equal only after a cast, or under a collation, have different hashes.
     types = rows.select(*keys).dtypes
     hash_alike = types == table.select(*keys).dtypes and all("collate" not in t for _, t in types)
     if not hash_alike or key_count >= blocks * _MOST_BLOCK_KEYS:
-        return rows
+        return rows, rows.limit(0)
 
     key_hash, block = _key_hash(rows, keys), F.pmod(F.xxhash64("_hash"), F.lit(blocks))
     bits = {
@@ -183,10 +191,10 @@ def _possible_matches(
         .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     )
     is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    hashed, passes = rows.withColumn("_hash", key_hash), [block == F.col("_block"), *is_set]
     return (
-        rows.withColumn("_hash", key_hash)
-        .join(F.broadcast(bloom_filter), [block == F.col("_block"), *is_set], "left_semi")
-        .drop("_hash")
+        hashed.join(F.broadcast(bloom_filter), passes, "left_semi").drop("_hash"),
+        hashed.join(F.broadcast(bloom_filter), passes, "left_anti").drop("_hash"),
     )
 
 

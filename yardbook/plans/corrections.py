@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from yardbook.catalog import job
 from yardbook.functions.measures import settled_mean
-from yardbook.operators.joins import lookup
-from yardbook.operators.keys import has_key, latest_per_key
+from yardbook.operators.joins import lookup, possible_matches
+from yardbook.operators.keys import count_keys, has_key, latest_per_key
 from yardbook.operators.ranking import with_ranks
 from yardbook.plans.cleaning import clean, is_reported
 from yardbook.plans.courses import hardest_first
@@ -24,7 +24,7 @@ from yardbook.rules import FIRST_SEASON, MIN_TOURNAMENTS, RESULT_KEY, SG_MEASURE
 from yardbook.sources.layout import ENVELOPE_COLUMNS, FILLER_COLUMNS
 from yardbook.sources.season_table import SeasonTable
 from yardbook.sources.tables import read_feed, read_results
-from yardbook.workspace import checkpoint, new_folder
+from yardbook.workspace import checkpoint, checkpoint_with, new_folder
 
 # Of two messages, the later is the one that is greater in these columns.
 MESSAGE_ORDER = ("sent_at", "message_id")
@@ -41,10 +41,19 @@ def message_version() -> Column:
 
 
 def apply_feed(results: DataFrame, feed: DataFrame) -> DataFrame:
-    """The results as they stand once the feed's winners have replaced or joined them."""
-    corrected_pairs = feed.where(has_key(RESULT_KEY)).select(*RESULT_KEY).distinct()
-    untouched = lookup(results, corrected_pairs, RESULT_KEY, "left_anti")
-    return untouched.unionByName(latest_messages(feed).select(*results.columns))
+    """The results as they stand once the feed's winners have replaced or joined them.
+
+    A pair's only message wins where it is, so just the messages that may have a rival are ordered.
+    """
+    messages, is_contested = feed.where(has_key(RESULT_KEY)), F.col("copies") > 1
+    pairs, figures = checkpoint_with(
+        count_keys(messages, RESULT_KEY), contested=F.count_if(is_contested)
+    )
+    untouched = lookup(results, pairs.select(*RESULT_KEY), RESULT_KEY, "left_anti")
+    contested = pairs.where(is_contested)
+    rivals, unrivalled = possible_matches(messages, contested, RESULT_KEY, figures["contested"])
+    winners = latest_messages(rivals).unionByName(unrivalled)
+    return untouched.unionByName(winners.select(*results.columns))
 
 
 def store_results(results: DataFrame, location: str) -> SeasonTable:
