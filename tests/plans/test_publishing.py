@@ -1,9 +1,9 @@
 import pytest
 
 from tests.made_up import HEADER, export_line, result, write_tables
-from tests.support import assert_same_table, rows_of, visible_entries
+from tests.support import as_cleaned, assert_same_table, rows_of, visible_entries
 from yardbook.plans.export_audits import validate_export_lines
-from yardbook.plans.publishing import COURSE_TABLE, TABLES, publish, read_outputs
+from yardbook.plans.publishing import COURSE_TABLE, TABLES, publish, publish_cleaned, read_outputs
 from yardbook.sources import files
 
 OUTPUTS = sorted(f"{table}.{kind}" for table in TABLES for kind in ("csv", "parquet"))
@@ -69,3 +69,16 @@ def test_the_quarantine_holds_faulty_lines_unchanged(spark, tmp_path):
     quarantine = spark.read.parquet(f"{data_dir}/quarantine.parquet")
     found = rows_of(quarantine, "line_no", "line_text", "bad_columns")
     assert found == [(3, faulty, "strokes,season")]
+
+
+# Made-up course names, none of them, and one that spans lines.
+@pytest.mark.parametrize("courses", [["Heath", "Heath", "", None], [], ["Two\nLines", None]])
+def test_a_table_just_published_is_opened_without_running_a_job(spark, tmp_path, courses):
+    cleaned = as_cleaned(spark, [result(None, course=course) for course in courses])
+    written = publish_cleaned(cleaned, str(tmp_path), tables=[COURSE_TABLE])
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    stored, flat = read_outputs(spark, str(tmp_path), [COURSE_TABLE], written).values()
+    assert scheduler.numTotalJobs() == jobs_before
+    assert {course for (course,) in rows_of(flat, "course")} == set(courses)
+    assert_same_table(flat.toArrow(), stored.toArrow())

@@ -17,6 +17,7 @@ from yardbook.sources.exports import read_exports, restore_exports
 from yardbook.sources.published import (
     COURSE_TABLE,
     PLAYER_TABLE,
+    Written,
     publish_table,
     read_published,
     read_published_csv,
@@ -54,14 +55,14 @@ def publish(
         counted = drop_repeated_keys(loaded, RESULT_KEY).observe(unique, F.count("*").alias("rows"))
         reported = tidy(counted, first_season)
         cleaned, kept = scratch.store_with("cleaned", reported, rows=F.count("*"))
-        publish_cleaned(cleaned, output_folder, min_tournaments, tables)
+        written = publish_cleaned(cleaned, output_folder, min_tournaments, tables)
     stages = {
         "loaded": read["rows"],
         "dropped_repeats": read["rows"] - unique.get["rows"],
         "before_season_cut": unique.get["rows"],
         "cleaned": kept["rows"],
     }
-    return _report(spark, stages, read_outputs(spark, output_folder, tables))
+    return _report(spark, stages, read_outputs(spark, output_folder, tables, written))
 
 
 def read_used_columns(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -81,24 +82,31 @@ def publish_cleaned(
     output_folder: str,
     min_tournaments: int = MIN_TOURNAMENTS,
     tables: Sequence[str] = TABLES,
-) -> None:
+) -> dict[str, Written]:
     """Build the named tables from the same cleaned rows and write each in both formats."""
     builders = {
         PLAYER_TABLE: lambda: player_season_table(cleaned, min_tournaments),
         COURSE_TABLE: lambda: course_table(cleaned),
     }
-    for name in tables:
-        publish_table(builders[name](), output_folder, name, _CSV_ORDER[name])
+    return {
+        name: publish_table(builders[name](), output_folder, name, _CSV_ORDER[name])
+        for name in tables
+    }
 
 
 def read_outputs(
-    spark: SparkSession, output_folder: str, tables: Sequence[str] = TABLES
+    spark: SparkSession,
+    output_folder: str,
+    tables: Sequence[str] = TABLES,
+    written: Mapping[str, Written] | None = None,
 ) -> dict[str, DataFrame]:
     """What the outputs of a run hold, by file name. Each CSV gets its Parquet twin's types."""
     outputs = {}
     for name in tables:
-        outputs[f"{name}.parquet"] = stored = read_published(spark, output_folder, name)
-        outputs[f"{name}.csv"] = read_published_csv(spark, output_folder, name, stored.schema)
+        schema, spans_lines = written[name] if written else (None, None)
+        stored = read_published(spark, output_folder, name, schema)
+        flat = read_published_csv(spark, output_folder, name, stored.schema, spans_lines)
+        outputs |= {f"{name}.parquet": stored, f"{name}.csv": flat}
     return outputs
 
 

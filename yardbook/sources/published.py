@@ -3,8 +3,9 @@
 import csv
 import io
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,14 @@ _CSV_FORMAT = {
 _UNUSED_NULL_MARKER = "\ufffe"
 
 
-def publish_table(table: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> None:
+class Written(NamedTuple):
+    """What was learnt of a table while it was published, and its readers need not look up."""
+
+    schema: StructType
+    spans_lines: bool
+
+
+def publish_table(table: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> Written:
     """Write the folder ``name.parquet`` and the headed file ``name.csv`` in place of earlier ones.
 
     The table is computed once: the CSV is a copy of the Parquet output. All tasks sort and format
@@ -36,7 +44,9 @@ def publish_table(table: DataFrame, folder: str, name: str, sort_by: Sequence[st
     spark, target = table.sparkSession, f"{folder}/{name}.csv"
     if files.is_folder(spark, target):
         raise IsADirectoryError(f"{target} is a folder. Move it away to publish a file there.")
-    table.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+    seen = Observation()
+    observed = table.observe(seen, F.count_if(_has_line_break(table)).alias("line_breaks"))
+    observed.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
     stored = spark.read.schema(table.schema).parquet(f"{folder}/{name}.parquet")
     ordered = stored.orderBy(*nulls_last(*sort_by)) if sort_by else stored
 
@@ -48,6 +58,7 @@ def publish_table(table: DataFrame, folder: str, name: str, sort_by: Sequence[st
     whole = files.join(spark, f"{staging}/whole", [f"{staging}/{part}" for part in parts])
     files.move(spark, whole, target, replace=True)
     files.remove(spark, staging)
+    return Written(stored.schema, spans_lines=seen.get["line_breaks"] > 0)
 
 
 def staging_folder(folder: str, name: str) -> str:
@@ -55,19 +66,29 @@ def staging_folder(folder: str, name: str) -> str:
     return f"{folder}/_{name}.csv.staging"
 
 
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_published(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
     """The Parquet output of a published table."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def read_published_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | None = None,
+    spans_lines: bool | None = None,
 ) -> DataFrame:
     """The CSV output of a published table; without a schema, names and types come from the file.
 
-    Many tasks share the file if its Parquet twin shows that no cell spans two lines.
+    Many tasks share the file if no cell spans two lines. Unless ``spans_lines`` says whether one
+    does, finding out costs a scan of its Parquet twin.
     """
-    options = {"nullValue": _UNUSED_NULL_MARKER, "multiLine": _may_span_lines(spark, folder, name)}
+    if spans_lines is None:
+        spans_lines = _may_span_lines(spark, folder, name)
+    options = {"nullValue": _UNUSED_NULL_MARKER, "multiLine": spans_lines}
     reader = spark.read.options(**_CSV_FORMAT, **options, header=True)
     return reader.csv(f"{folder}/{name}.csv", schema=schema, inferSchema=schema is None)
 
@@ -76,8 +97,12 @@ def _may_span_lines(spark: SparkSession, folder: str, name: str) -> bool:
     if not files.exists(spark, f"{folder}/{name}.parquet"):
         return True
     twin = read_published(spark, folder, name)
-    texts = [twin[column] for column, data_type in twin.dtypes if data_type == "string"]
-    return not twin.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
+    return not twin.where(_has_line_break(twin)).isEmpty()
+
+
+def _has_line_break(table: DataFrame) -> Column:
+    texts = [name.replace("`", "``") for name, data_type in table.dtypes if data_type == "string"]
+    return F.concat_ws("", *(f"`{name}`" for name in texts)).rlike(r"[\r\n]")
 
 
 def _header(columns: Sequence[str]) -> bytes:
